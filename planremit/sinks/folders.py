@@ -1,0 +1,98 @@
+"""Folders on whatever file system the cluster shares, reached through Hadoop."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+from planremit.config import MissingSettingError
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short note as one UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them.
+
+    Only a single-process session may fall back on a temporary folder of its machine.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise MissingSettingError(f"set {SHARED_FOLDER_SETTING} to a folder the cluster shares")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="planremit-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/planremit/{label}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in the shared folder, which Hadoop removes when this application ends."""
+    path = fresh_folder(spark, label)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """Where a job writes: its own folder under `output_dir`, or a fresh one for a trial run."""
+    return f"{output_dir}/{job}" if output_dir else fresh_folder(spark, job)
+
+
+class WorkingFolders:
+    """Hands out new folders by label, and can remove those folders and no others."""
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self._spark = spark
+        self._job = job
+        self._made: dict[str, str] = {}
+
+    def folder(self, label: str) -> str:
+        """The folder for `label`, chosen on first use."""
+        return self._made.setdefault(label, fresh_folder(self._spark, self._job))
+
+    def holds(self, label: str) -> bool:
+        """Whether the folder for `label` is on the file system."""
+        return label in self._made and exists(self._spark, self._made[label])
+
+    def remove_all(self, keep: str | None = None) -> None:
+        """Remove the folders handed out so far, but for that of `keep`."""
+        for label, path in self._made.items():
+            file_system, location = _locate(self._spark, path)
+            if label != keep and file_system.exists(location):
+                if not file_system.delete(location, True):
+                    raise OSError(f"could not remove {path}")
