@@ -8,7 +8,14 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
+from planremit.plans.audits import postings, report_figures, runs, sample
+from planremit.plans.compliance import contributions, eligibility, loans
+from planremit.plans.delivery import protected_master, transmission
+from planremit.plans.ledgers import hours, money
+from planremit.plans.loading import exports, profile, snapshot, validation, year_totals
+from planremit.plans.master import history, identity, merge
 from planremit.plans.reports import census, corrected, extract, preaggregated, reruns, weekly
+from planremit.streaming import headcount, limit_watch, loan_spells, totals, unmatched
 
 Job = Callable[..., DataFrame]
 
@@ -26,6 +33,50 @@ JOBS: dict[str, Job] = {
         reruns.weekly_report_backfill,
         census.participant_census,
         census.year_end_census,
+        transmission.weekly_transmission,
+        protected_master.protected_master_export,
+        snapshot.source_snapshot_load,
+        exports.deduction_export_ingest,
+        validation.master_validation,
+        validation.pay_record_validation,
+        profile.source_profile,
+        year_totals.incremental_year_totals,
+        merge.employee_master_merge,
+        history.employee_master_history,
+        history.demographic_change_feed,
+        identity.ssn_conflicts,
+        identity.ssn_typo_pairs,
+        identity.person_linkage,
+        hours.ytd_ledger,
+        hours.trailing_year_hours,
+        hours.eligibility_hours_reached,
+        hours.anniversary_year_hours,
+        money.deductions_by_source,
+        money.remittance_control_totals,
+        money.negative_carry_forward,
+        report_figures.report_overstatement_audit,
+        report_figures.cross_company_deductions,
+        report_figures.ytd_hours_audit,
+        runs.report_windows,
+        runs.run_coverage,
+        runs.unreported_deductions,
+        runs.late_posting_corrections,
+        postings.duplicate_deductions,
+        postings.reversal_matching,
+        postings.deduction_outliers,
+        sample.audit_sample,
+        eligibility.eligibility_as_of_check,
+        eligibility.ineligible_contributions,
+        contributions.contribution_limit_excess,
+        contributions.contribution_changes,
+        contributions.participation_rates,
+        loans.missed_loan_payments,
+        totals.stream_report_figures,
+        totals.stream_remittance_totals,
+        unmatched.stream_unmatched_deductions,
+        limit_watch.stream_limit_watch,
+        loan_spells.stream_loan_spells,
+        headcount.stream_eligible_headcount,
     )
 }
 

@@ -14,32 +14,37 @@ from pyspark.sql import functions as F
 from planremit.window import DateRange
 
 
+def _parts(name: str) -> tuple[str, str, str]:
+    return f"int({name} div 10000)", f"int({name} div 100 % 100)", f"({name} % 100)"
+
+
 def year_of(name: str) -> Column:
     """The yyyy part of a date number."""
-    return (F.col(name) / 10000).cast("int")
+    return F.expr(_parts(name)[0])
 
 
 def year_month_of(name: str) -> Column:
     """The yyyymm part of a date number."""
-    return (F.col(name) / 100).cast("int")
-
-
-def _parts(name: str) -> tuple[Column, Column, Column]:
-    return year_of(name), year_month_of(name) % 100, F.col(name) % 100
+    return F.expr(f"int({name} div 100)")
 
 
 def is_real_date(name: str) -> Column:
-    """Whether a date number names a calendar day; false for null."""
+    """Whether a date number names a calendar day; false for null.
+
+    Nearly every job asks this of every row, so it is arithmetic and parses no text.
+    """
     year, month, day = _parts(name)
-    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    month_length = (
-        F.when(month == 2, 28 + leap.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    )
-    return (
-        F.col(name).isNotNull()
-        & F.col(name).between(10000101, 99991231)
-        & month.between(1, 12)
-        & day.between(1, month_length)
+    return F.expr(
+        f"""
+        {name} IS NOT NULL AND {name} >= 10000101 AND {name} <= 99991231
+        AND {day} >= 1 AND {day} <= CASE
+            WHEN {month} IN (1, 3, 5, 7, 8, 10, 12) THEN 31
+            WHEN {month} IN (4, 6, 9, 11) THEN 30
+            WHEN {month} <> 2 THEN 0
+            WHEN {year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0) THEN 29
+            ELSE 28
+        END
+        """
     )
 
 
@@ -50,7 +55,7 @@ def real_date(name: str) -> Column:
 
 def as_date(name: str) -> Column:
     """A date number as a date; null unless it is real."""
-    return F.when(is_real_date(name), F.make_date(*_parts(name)))
+    return F.when(is_real_date(name), F.make_date(*map(F.expr, _parts(name))))
 
 
 def as_number(day: Column) -> Column:
@@ -73,6 +78,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def epoch_seconds(name: str) -> Column:
+    """Whole wall-clock seconds since the year 1. No time zone can bend their order."""
+    return (F.col(name) - wall_clock(datetime.min)).cast("long")
+
+
 def posted_before(cutoff: Column) -> Column:
     """Whether a row had arrived by `cutoff`. A row without a posting time always had."""
     return F.col("posted_at").isNull() | (F.col("posted_at") < cutoff)
@@ -84,7 +94,7 @@ def count_days_of_year(name: str, where: Column) -> Column:
     Each day sets one bit, two months to a word. Unlike a distinct count this combines on the map
     side together with the group's other aggregates, and so saves a shuffle.
     """
-    _, month, day = _parts(name)
+    _, month, day = map(F.expr, _parts(name))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), month % 2 * 31 + day)
     words = [F.bit_or(F.when(where & month.isin(odd, odd + 1), bit)) for odd in range(1, 13, 2)]
     return sum(F.coalesce(F.bit_count(word), F.lit(0)) for word in words).cast("long")

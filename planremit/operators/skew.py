@@ -55,6 +55,7 @@ def salted_join(
     *,
     spread_by: Sequence[str] | None = None,
     slices: Column | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)`, with the crowded keys of `rows` spread over many tasks.
 
@@ -64,6 +65,7 @@ def salted_join(
     execution can still split that partition.
 
     Pass `slices` from `slice_count` when a cheaper frame than `rows` shows which keys are crowded.
+    `condition` is a further test that a pair of rows must meet.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return repeated lookup rows")
@@ -71,7 +73,11 @@ def salted_join(
     salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), slices).cast("int")
     dealt = rows.withColumn("_slice", F.coalesce(salt, F.lit(0)))
     repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    renamed = {key: f"_lookup_{key}" for key in (*keys, "_slice")}
+    on = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
+    on = on if condition is None else on & condition
+    joined = dealt.join(repeated.withColumnsRenamed(renamed), on, how)
+    return joined.drop("_slice", *renamed.values())
 
 
 def join_records(records: DataFrame, by_employee: DataFrame, how: str = "inner") -> DataFrame:

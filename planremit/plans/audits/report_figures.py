@@ -1,0 +1,153 @@
+"""Where the weekly report's matching departs from what payroll recorded."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from planremit.functions.dates import dated
+from planremit.functions.employee import in_reported_company, is_salaried
+from planremit.functions.measures import (
+    as_total,
+    is_contribution,
+    is_loan_payment,
+    is_plan_deduction,
+    plan_totals,
+    total,
+)
+from planremit.operators.matching import match_checks
+from planremit.operators.skew import join_records
+from planremit.plans.reports.weekly import credit_salaried
+from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
+from planremit.sources.payroll import Payroll
+from planremit.sources.schemas import EMPLOYEE, PAY_DATE
+from planremit.window import ReportWindow
+
+
+def distorted_pay_dates(
+    master: DataFrame, history: DataFrame, deductions: DataFrame, plan: Plan = PLAN
+) -> DataFrame:
+    """Each record and date whose reported money or hours differ from the true ones.
+
+    True figures count every row once and only the money of the record's own company. The causes
+    are several `check_rows`, a code used twice, or `foreign_rows` from other companies.
+    """
+
+    def own_deductions(own: Column) -> list[Column]:
+        return [
+            F.count_if(own & ~F.col("is_check")).alias("own_rows"),
+            total("amount", own & is_contribution(plan)).alias("true_contribution"),
+            total("amount", own & is_loan_payment(plan)).alias("true_loan"),
+        ]
+
+    reported = F.array("contribution", "loan_payment", "period_hours")
+    true = F.array("true_contribution", "true_loan", "hours")
+    distorted = match_checks(history, deductions, plan, own_deductions).where(
+        (F.col("deduction_rows") > 0) & (reported != true)
+    )
+    return join_records(master.where(in_reported_company(plan)), distorted).select(
+        "mst_id",
+        "check_date",
+        "check_rows",
+        (F.col("deduction_rows") - F.col("own_rows")).alias("foreign_rows"),
+        F.col("contribution").alias("reported_contribution"),
+        "true_contribution",
+        F.col("loan_payment").alias("reported_loan"),
+        "true_loan",
+        F.col("period_hours").alias("reported_hours"),
+        F.col("hours").alias("true_hours"),
+    )
+
+
+def leaked_deductions(
+    master: DataFrame, history: DataFrame, deductions: DataFrame, plan: Plan = PLAN
+) -> DataFrame:
+    """Per reported employee and other company: that company's deductions credited to them.
+
+    This happens when both companies use the employee number and pay on the same date. Each
+    deduction counts once per receiving company.
+    """
+    paid_by = [F.max(F.when(F.col("company_no") == n, F.col("company_no"))) for n in plan.companies]
+    payers = (
+        history.where(in_reported_company(plan))
+        .groupBy("employee_no", "check_date")
+        .agg(F.array(*paid_by).alias("payers"))
+    )
+    return (
+        deductions.where(is_plan_deduction(plan))
+        .groupBy(*PAY_DATE)
+        .agg(F.count("*").alias("row_count"), *plan_totals(plan))
+        .withColumnRenamed("company_no", "source_company_no")
+        .join(payers, ["employee_no", "check_date"])
+        .withColumn("company_no", F.explode("payers"))
+        .where(F.col("company_no") != F.col("source_company_no"))
+        .groupBy(*EMPLOYEE, "source_company_no")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("pay_dates"),
+            F.min("check_date").alias("first_date"),
+            F.max("check_date").alias("last_date"),
+            total("contribution").alias("contribution"),
+            total("loan_payment").alias("loan_payment"),
+        )
+        .join(master.select(*EMPLOYEE).distinct(), EMPLOYEE)
+    )
+
+
+def hours_differences(
+    master: DataFrame,
+    history: DataFrame,
+    deductions: DataFrame,
+    window: ReportWindow,
+    plan: Plan = PLAN,
+) -> DataFrame:
+    """Per record paid this year: recorded against reported year-to-date hours.
+
+    `uncounted_hours` fell on dates without a plan deduction. `multiplied_hours` are the extra
+    counts on dates with several.
+    """
+    weight = F.col("deduction_rows")
+    years = (
+        match_checks(history, deductions, plan)
+        .where(dated(window.year_to_date))
+        .groupBy(*EMPLOYEE)
+        .agg(
+            total("hours").alias("recorded_hours"),
+            total("hours", weight == 0).alias("uncounted_hours"),
+            total(F.col("paired_hours") - F.col("hours"), weight > 1).alias("multiplied_hours"),
+            total("paired_hours").alias("ytd_hours"),
+        )
+    )
+    rows = join_records(master.where(in_reported_company(plan)), years)
+    return credit_salaried(rows, window.whole_weeks * plan.salaried_week_hours, plan).select(
+        "mst_id",
+        is_salaried(plan).alias("salaried"),
+        "recorded_hours",
+        "uncounted_hours",
+        "multiplied_hours",
+        F.col("ytd_hours").alias("reported_hours"),
+        as_total(F.col("ytd_hours") - F.col("recorded_hours")).alias("difference"),
+    )
+
+
+def report_overstatement_audit(
+    spark: SparkSession, data_dir: str, *, plan: Plan = PLAN
+) -> DataFrame:
+    """Show every record and pay date whose money or hours the report distorts."""
+    return distorted_pay_dates(*Payroll(spark, data_dir).report_sources(), plan)
+
+
+def cross_company_deductions(spark: SparkSession, data_dir: str, *, plan: Plan = PLAN) -> DataFrame:
+    """Find money credited to the wrong person because two companies share an employee number."""
+    return leaked_deductions(*Payroll(spark, data_dir).report_sources(), plan)
+
+
+def ytd_hours_audit(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, plan: Plan = PLAN
+) -> DataFrame:
+    """Compare the report's year-to-date hours with the recorded ones."""
+    window = ReportWindow.for_run(run_date)
+    sources = Payroll(spark, data_dir).report_sources(window.year_to_date)
+    return hours_differences(*sources, window, plan)

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and without `..`, fit for comparing with another."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
     file_system, location = _locate(spark, pattern)

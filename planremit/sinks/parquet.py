@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from planremit.sinks.folders import matching_paths, temporary_folder
@@ -26,9 +26,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")
 
 
+def write_screened(rows: DataFrame, passed: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """In one pass, store rows under `outcome=accepted` or `outcome=quarantined`; return both."""
+    outcome = F.when(passed, "accepted").otherwise("quarantined")
+    stored = write_table(rows.withColumn("outcome", outcome), path, partition_by="outcome")
+    return (
+        stored.where(F.col("outcome") == "accepted").drop("outcome"),
+        stored.where(F.col("outcome") == "quarantined").drop("outcome"),
+    )
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with a table's schema."""
-    return table.conform(spark.range(0).withColumns(dict.fromkeys(table.columns, F.lit(None))))
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 class WeeklyStore:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 # Employee numbers recur across companies, so only the pair names an employee.
 EMPLOYEE = ["company_no", "employee_no"]
 PAY_DATE = [*EMPLOYEE, "check_date"]
+EMPLOYEE_CODE = [*EMPLOYEE, "ded_no"]
 
 
 class MissingColumnError(ValueError):
