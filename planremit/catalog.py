@@ -11,10 +11,25 @@ from pyspark.sql import DataFrame
 from planremit.plans.audits import postings, report_figures, runs, sample
 from planremit.plans.compliance import contributions, eligibility, loans
 from planremit.plans.delivery import protected_master, transmission
+from planremit.plans.estimates import (
+    employment_type,
+    expected_contribution,
+    forecast,
+    sketches,
+    stop_risk,
+)
 from planremit.plans.ledgers import hours, money
 from planremit.plans.loading import exports, profile, snapshot, validation, year_totals
 from planremit.plans.master import history, identity, merge
-from planremit.plans.reports import census, corrected, extract, preaggregated, reruns, weekly
+from planremit.plans.reports import (
+    census,
+    corrected,
+    extract,
+    preaggregated,
+    reruns,
+    summary,
+    weekly,
+)
 from planremit.streaming import headcount, limit_watch, loan_spells, totals, unmatched
 
 Job = Callable[..., DataFrame]
@@ -29,10 +44,12 @@ JOBS: dict[str, Job] = {
         preaggregated.service_hours_to_date,
         preaggregated.deduction_totals_by_code,
         preaggregated.preaggregated_report_as_written,
+        reruns.weekly_report_amendments,
         reruns.weekly_report_rerun,
         reruns.weekly_report_backfill,
         census.participant_census,
         census.year_end_census,
+        summary.weekly_company_summary,
         transmission.weekly_transmission,
         protected_master.protected_master_export,
         snapshot.source_snapshot_load,
@@ -71,6 +88,12 @@ JOBS: dict[str, Job] = {
         contributions.contribution_changes,
         contributions.participation_rates,
         loans.missed_loan_payments,
+        sketches.approx_contribution_quantiles,
+        sketches.approx_participant_counts,
+        expected_contribution.expected_contribution_model,
+        stop_risk.contribution_stop_risk,
+        forecast.remittance_forecast,
+        employment_type.excluded_type_likelihood,
         totals.stream_report_figures,
         totals.stream_remittance_totals,
         unmatched.stream_unmatched_deductions,

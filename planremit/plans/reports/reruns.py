@@ -1,4 +1,4 @@
-"""The stored figures of past weeks: redoing one week, and rebuilding all of them."""
+"""Past weeks: redoing one, rebuilding all of them, and listing what late postings changed."""
 
 from __future__ import annotations
 
@@ -23,14 +23,10 @@ from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE, Table
 from planremit.window import ReportWindow
 
+FIGURES = ("ytd_hours", *PERIOD_FIGURES)
 STORED_WEEKS = Table(
     "figures",
-    {
-        "period_end": "int",
-        "mst_id": "bigint",
-        "period": "int",
-        **dict.fromkeys(("ytd_hours", *PERIOD_FIGURES), TOTAL_TYPE),
-    },
+    {"period_end": "int", "mst_id": "bigint", "period": "int"} | dict.fromkeys(FIGURES, TOTAL_TYPE),
 )
 
 
@@ -41,12 +37,9 @@ class Run(NamedTuple):
     cutoff: datetime | None = None
 
 
+DEFAULT_RUN = Run(date(2021, 8, 16), datetime(2021, 8, 16, 6))
 # Two weeks as they were sent on Monday morning, then the first again with its late postings.
-DEFAULT_RUNS = (
-    Run(date(2021, 8, 9), datetime(2021, 8, 9, 6)),
-    Run(date(2021, 8, 16), datetime(2021, 8, 16, 6)),
-    Run(date(2021, 8, 9)),
-)
+DEFAULT_RUNS = (Run(date(2021, 8, 9), datetime(2021, 8, 9, 6)), DEFAULT_RUN, Run(date(2021, 8, 9)))
 
 
 def report_store(spark: SparkSession, output_dir: str | None) -> WeeklyStore:
@@ -90,6 +83,40 @@ def figures_of_all_runs(
     return rows.select(*STORED_WEEKS.columns)
 
 
+def amendments(sent: DataFrame, current: DataFrame) -> DataFrame:
+    """Each record and period that was `added`, `removed` or `changed` since a report was sent.
+
+    Both frames hold weekly figures. The result has each figure's change, absent ones being zero.
+    """
+    key = ["mst_id", "period"]
+    both = sent.select(*key, F.struct(*FIGURES).alias("sent")).join(
+        current.select(*key, F.struct(*FIGURES).alias("current")), key, "full"
+    )
+    amendment = (
+        F.when(F.col("sent").isNull(), "added")
+        .when(F.col("current").isNull(), "removed")
+        .otherwise("changed")
+    )
+    changes = [
+        as_total(F.zeroifnull(f"current.{name}") - F.zeroifnull(f"sent.{name}")).alias(
+            f"{name}_change"
+        )
+        for name in FIGURES
+    ]
+    differing = both.where(~F.col("sent").eqNullSafe(F.col("current")))
+    return differing.select(*key, amendment.alias("amendment"), *changes)
+
+
+def weekly_report_amendments(
+    spark: SparkSession, data_dir: str, *, sent: Run = DEFAULT_RUN, plan: Plan = PLAN
+) -> DataFrame:
+    """List what late postings have changed in a week since it was sent, to decide on a rerun."""
+    window = ReportWindow.for_run(sent.run_date)
+    sources = Payroll(spark, data_dir).report_sources(window.year_to_date)
+    current = figures_of_run(*sources, Run(sent.run_date), plan)
+    return amendments(figures_of_run(*sources, sent, plan), current)
+
+
 def weekly_report_rerun(
     spark: SparkSession,
     data_dir: str,

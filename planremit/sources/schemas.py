@@ -120,3 +120,5 @@ COMPANIES = Table(
         "salaried_week_hours": "int",
     },
 )
+
+TABLES = (MASTER, HISTORY, DEDUCTIONS, CHANGES, EXPORT_LINES, RUNS, COMPANIES)
