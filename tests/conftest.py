@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import base64
+import secrets
+
 import pytest
 
 from planremit import build_session
+from planremit.operators import skew
 from tests.hostile import hostile_tables
 from tests.support import write_tables
 
@@ -39,3 +43,33 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def encryption_key(monkeypatch):
+    """A key made up for one test, configured as a deployment would configure its own."""
+    key = secrets.token_bytes(32)
+    monkeypatch.setenv("PLANREMIT_ENCRYPTION_SECRET", base64.b64encode(key).decode())
+    return key
+
+
+@pytest.fixture
+def session_settings(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def tiny_slices(monkeypatch, session_settings):
+    """Make small tables take the path of huge ones: keys count as crowded, nothing is broadcast."""
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -26,3 +26,9 @@ def test_on_hostile_tables(spark, job, hostile_dir):
 @exact_jobs
 def test_on_empty_tables(spark, job, empty_dir):
     assert_matches_sql(job(spark, empty_dir), result_sql(job), empty_dir)
+
+
+@exact_jobs
+@pytest.mark.usefixtures("tiny_slices")
+def test_with_crowded_keys_and_no_broadcasts(spark, job, hostile_dir):
+    assert_matches_sql(job(spark, hostile_dir), result_sql(job), hostile_dir)
