@@ -8,7 +8,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from planremit.plans.audits import postings, report_figures, runs, sample
+from planremit.plans.audits import distortions, postings, runs, sample
 from planremit.plans.compliance import contributions, eligibility, loans
 from planremit.plans.delivery import protected_master, transmission
 from planremit.plans.estimates import (
@@ -30,7 +30,14 @@ from planremit.plans.reports import (
     summary,
     weekly,
 )
-from planremit.streaming import headcount, limit_watch, loan_spells, totals, unmatched
+from planremit.streaming import (
+    headcount,
+    limit_watch,
+    loan_spells,
+    remittances,
+    report_figures,
+    unmatched,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -39,6 +46,7 @@ JOBS: dict[str, Job] = {
     for job in (
         weekly.weekly_report,
         extract.payroll_extract,
+        extract.weekly_report_breakdown,
         corrected.weekly_report_corrected,
         corrected.weekly_report_all_employers,
         preaggregated.service_hours_to_date,
@@ -71,9 +79,9 @@ JOBS: dict[str, Job] = {
         money.deductions_by_source,
         money.remittance_control_totals,
         money.negative_carry_forward,
-        report_figures.report_overstatement_audit,
-        report_figures.cross_company_deductions,
-        report_figures.ytd_hours_audit,
+        distortions.report_overstatement_audit,
+        distortions.cross_company_deductions,
+        distortions.ytd_hours_audit,
         runs.report_windows,
         runs.run_coverage,
         runs.unreported_deductions,
@@ -94,8 +102,8 @@ JOBS: dict[str, Job] = {
         stop_risk.contribution_stop_risk,
         forecast.remittance_forecast,
         employment_type.excluded_type_likelihood,
-        totals.stream_report_figures,
-        totals.stream_remittance_totals,
+        report_figures.stream_report_figures,
+        remittances.stream_remittance_totals,
         unmatched.stream_unmatched_deductions,
         limit_watch.stream_limit_watch,
         loan_spells.stream_loan_spells,

@@ -14,20 +14,13 @@ from planremit.catalog import JOBS, Job
 from planremit.plans.delivery.replies import reconcile_replies
 from planremit.plans.loading.exports import ingest_export_files
 from planremit.plans.loading.year_totals import Load
-from planremit.plans.reports.extract import extract_from_database
 from planremit.plans.reports.reruns import Run
 from planremit.plans.reports.summary import payroll_sql
 from planremit.session import build_session
 from planremit.settings import PLAN, Plan
-from planremit.sources.database import PayrollDatabase
 from planremit.sources.payroll import Payroll
 
 
-def database_extract(spark: SparkSession, *, run_date: date, plan: Plan = PLAN) -> DataFrame:
-    """Pull the year-to-date detail rows from the database that the settings name."""
-    return extract_from_database(PayrollDatabase.from_settings(spark), run_date=run_date, plan=plan)
-
-
 def sql(
     spark: SparkSession, data_dir: str, statement: str, *, run_date: date, plan: Plan = PLAN
 ) -> DataFrame:
@@ -36,7 +29,7 @@ def sql(
 
 
 COMMANDS: dict[str, Job] = JOBS | {
-    job.__name__: job for job in (database_extract, ingest_export_files, reconcile_replies, sql)
+    job.__name__: job for job in (ingest_export_files, reconcile_replies, sql)
 }
 
 
@@ -65,13 +58,12 @@ def _options() -> dict[str, dict]:
         "run_date": dict(**day, default=today, help="default: today"),
         "run_dates": dict(**day, nargs="+", default=[today], help="default: today"),
         "learn_through": dict(**day, required=True, help="the last day that the model may see"),
-        "sent": dict(type=_run, required=True, metavar="DATE,CUTOFF", help="the run as it was sent"),
+        "sent": dict(type=_run, required=True, metavar="DATE,CUTOFF", help="the run as sent"),
         "runs": dict(type=_run, nargs="+", required=True, metavar="DATE[,CUTOFF]"),
         "loads": dict(type=_load, nargs="+", required=True, metavar="NUMBER,[SINCE],[UNTIL]"),
         "output_dir": dict(help="where outputs are kept; without it the run is a trial"),
         "files_per_batch": dict(type=int, help="most new files of a table in one micro-batch"),
         "test_mode": dict(action="store_true", help="deliver to the provider's test inbox"),
-        "keep_last": dict(action="store_true", help="keep the last week's plain working files"),
         "plan": dict(type=_plan, default=PLAN, metavar="FILE", help="plan settings as JSON"),
     }
 

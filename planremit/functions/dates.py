@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from planremit.window import DateRange
 
+# Where a table is divided by year or month, rows without a real check date lie under this value.
+UNDATED = 0
+
 
 def _parts(name: str) -> tuple[str, str, str]:
     return f"int({name} div 10000)", f"int({name} div 100 % 100)", f"({name} % 100)"
@@ -68,6 +71,16 @@ def closing_saturday(name: str) -> Column:
     return F.next_day(F.date_sub(as_date(name), 1), "Saturday")
 
 
+def year_partition() -> Column:
+    """The year under which a check or deduction is stored."""
+    return F.when(is_real_date("check_date"), year_of("check_date")).otherwise(UNDATED)
+
+
+def month_partition() -> Column:
+    """The month under which a check or deduction is stored."""
+    return F.when(is_real_date("check_date"), year_month_of("check_date")).otherwise(UNDATED)
+
+
 def dated(dates: DateRange) -> Column:
     """Whether `check_date` lies in a range. Numbers are compared, so Parquet can skip by them."""
     return F.col("check_date").between(*dates)

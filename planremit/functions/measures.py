@@ -1,4 +1,8 @@
-"""Hours and money. Totals are exact decimals of one type, whatever they were summed from."""
+"""Hours and money. Totals are exact decimals of one type, whatever they were summed from.
+
+Sums run on whole hundredths. Spark would widen a decimal sum beyond what fits a machine word,
+which makes an aggregation with several of them about half as slow again.
+"""
 
 from __future__ import annotations
 
@@ -20,15 +24,25 @@ def check_hours() -> Column:
     return F.col("reg_hours") + F.col("ovt_hours") + F.col("oth_hours")
 
 
+def sum_hundredths(value: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: the sum of a value with two decimals, as a whole number of hundredths."""
+    hundredths = ((F.col(value) if isinstance(value, str) else value) * 100).cast("long")
+    return F.sum(hundredths if where is None else F.when(where, hundredths))
+
+
+def from_hundredths(hundredths: Column) -> Column:
+    """A whole number of hundredths as a total."""
+    return (hundredths.cast("decimal(18,0)") * F.expr("0.01")).cast(TOTAL_TYPE)
+
+
 def total_or_null(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet `where`; null when none of them has a value."""
-    value = F.col(value) if isinstance(value, str) else value
-    return as_total(F.sum(value if where is None else F.when(where, value)))
+    return from_hundredths(sum_hundredths(value, where))
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet `where`; zero when none of them has a value."""
-    return F.coalesce(total_or_null(value, where), as_total(0))
+    return from_hundredths(F.zeroifnull(sum_hundredths(value, where)))
 
 
 def null_if_zero(name: str) -> Column:

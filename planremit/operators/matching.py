@@ -15,26 +15,34 @@ from pyspark.sql import functions as F
 
 from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import (
-    as_total,
+    from_hundredths,
+    is_contribution,
+    is_loan_payment,
     is_plan_deduction,
     null_if_zero,
-    plan_totals,
-    total,
+    sum_hundredths,
 )
 from planremit.operators.postings import stack_postings
 from planremit.settings import Plan
 from planremit.sources.schemas import PAY_DATE
 
+MATCH_KEY = ["employee_no", "check_date"]
 PERIOD_FIGURES = ("period_hours", "contribution", "loan_payment")
 
 
+def report_postings(history: DataFrame, deductions: DataFrame, plan: Plan) -> DataFrame:
+    """What the report matches: its companies' checks stacked on every company's plan deductions."""
+    return stack_postings(
+        history.where(in_reported_company(plan)), deductions.where(is_plan_deduction(plan))
+    )
+
+
 def match_checks(
-    history: DataFrame,
-    deductions: DataFrame,
+    postings: DataFrame,
     plan: Plan,
     company_measures: Callable[[Column], Sequence[Column]] = lambda own: (),
 ) -> DataFrame:
-    """One row per employee of a reported company and date with a check. Works on streams too.
+    """From `report_postings`: one row per employee and date with a check.
 
     - `check_rows`, `hours`: the employee's checks and their hours, each once;
     - `deduction_rows`: the plan deductions they are paired with, which may be none;
@@ -49,43 +57,41 @@ def match_checks(
         return F.struct(
             F.lit(company_no).cast("long").alias("company_no"),
             F.count_if(own & F.col("is_check")).alias("check_rows"),
-            total("hours", own).alias("hours"),
+            F.zeroifnull(sum_hundredths("hours", own)).alias("hours"),
             *company_measures(own),
         )
 
-    postings = stack_postings(
-        history.where(in_reported_company(plan)), deductions.where(is_plan_deduction(plan))
-    )
-    by_number = postings.groupBy("employee_no", "check_date").agg(
+    by_number = postings.groupBy(*MATCH_KEY).agg(
         F.array(*map(of_company, plan.companies)).alias("companies"),
         F.array(*[F.count_if(F.col("ded_no") == code) for code in plan.codes]).alias("code_rows"),
         F.count("ded_no").alias("deduction_rows"),
-        *plan_totals(plan),
+        sum_hundredths("amount", is_contribution(plan)).alias("contribution"),
+        sum_hundredths("amount", is_loan_payment(plan)).alias("loan_payment"),
     )
 
     hours, checks = F.col("hours"), F.col("check_rows")
     # With negative hours, as on a void, the code with the fewest rows gives the largest sum.
     weight = F.when(hours < 0, F.array_min(F.array_remove("code_rows", 0)))
     weight = F.coalesce(weight, F.array_max("code_rows"))
+    figures = {
+        "hours": hours,
+        "contribution": F.zeroifnull("contribution") * checks,
+        "loan_payment": F.zeroifnull("loan_payment") * checks,
+        "paired_hours": hours * F.col("deduction_rows"),
+        "period_hours": hours * weight,
+    }
     return (
         by_number.select("*", F.inline("companies"))
         .where(checks > 0)
-        .withColumns(
-            {
-                "contribution": as_total(F.col("contribution") * checks),
-                "loan_payment": as_total(F.col("loan_payment") * checks),
-                "paired_hours": as_total(hours * F.col("deduction_rows")),
-                "period_hours": as_total(hours * weight),
-            }
-        )
+        .withColumns({name: from_hundredths(figure) for name, figure in figures.items()})
         .drop("companies", "code_rows")
     )
 
 
-def reported_pay_dates(history: DataFrame, deductions: DataFrame, plan: Plan) -> DataFrame:
+def reported_pay_dates(postings: DataFrame, plan: Plan) -> DataFrame:
     """The pay dates that reach the report, with their PERIOD_FIGURES and `paired_hours`."""
     return (
-        match_checks(history, deductions, plan)
+        match_checks(postings, plan)
         .where(F.col("deduction_rows") > 0)
         .withColumn("period_hours", null_if_zero("period_hours"))
         .select(*PAY_DATE, *PERIOD_FIGURES, "paired_hours")

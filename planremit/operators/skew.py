@@ -60,9 +60,8 @@ def salted_join(
     """`rows.join(lookup, keys, how)`, with the crowded keys of `rows` spread over many tasks.
 
     Each row goes to one slice of its key and `lookup` is repeated for every slice. The slice is
-    a hash of the `spread_by` columns (all by default), so a retried task deals its rows the same
-    way. Exact copies share a slice; since both sides come straight from a shuffle, adaptive
-    execution can still split that partition.
+    a hash of the `spread_by` columns (all by default) and of the row's input partition, which parts
+    exact copies. Neither depends on chance or row order, so a retried task deals the same way.
 
     Pass `slices` from `slice_count` when a cheaper frame than `rows` shows which keys are crowded.
     `condition` is a further test that a pair of rows must meet.
@@ -70,8 +69,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return repeated lookup rows")
     slices = slice_count(rows, keys) if slices is None else slices
-    salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), slices).cast("int")
-    dealt = rows.withColumn("_slice", F.coalesce(salt, F.lit(0)))
+    salt = F.pmod(F.xxhash64(*(spread_by or rows.columns), F.spark_partition_id()), slices)
+    dealt = rows.withColumn("_slice", F.coalesce(salt.cast("int"), F.lit(0)))
     repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     renamed = {key: f"_lookup_{key}" for key in (*keys, "_slice")}
     on = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))

@@ -17,11 +17,12 @@ from planremit.functions.measures import (
     plan_totals,
     total,
 )
-from planremit.operators.matching import match_checks
+from planremit.operators.matching import MATCH_KEY, match_checks, report_postings
 from planremit.operators.skew import join_records
 from planremit.plans.reports.weekly import credit_salaried
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sources.payroll import Payroll
+from planremit.sources.reported import read_reported
 from planremit.sources.schemas import EMPLOYEE, PAY_DATE
 from planremit.window import ReportWindow
 
@@ -44,9 +45,8 @@ def distorted_pay_dates(
 
     reported = F.array("contribution", "loan_payment", "period_hours")
     true = F.array("true_contribution", "true_loan", "hours")
-    distorted = match_checks(history, deductions, plan, own_deductions).where(
-        (F.col("deduction_rows") > 0) & (reported != true)
-    )
+    matched = match_checks(report_postings(history, deductions, plan), plan, own_deductions)
+    distorted = matched.where((F.col("deduction_rows") > 0) & (reported != true))
     return join_records(master.where(in_reported_company(plan)), distorted).select(
         "mst_id",
         "check_date",
@@ -72,7 +72,7 @@ def leaked_deductions(
     paid_by = [F.max(F.when(F.col("company_no") == n, F.col("company_no"))) for n in plan.companies]
     payers = (
         history.where(in_reported_company(plan))
-        .groupBy("employee_no", "check_date")
+        .groupBy(*MATCH_KEY)
         .agg(F.array(*paid_by).alias("payers"))
     )
     return (
@@ -80,7 +80,7 @@ def leaked_deductions(
         .groupBy(*PAY_DATE)
         .agg(F.count("*").alias("row_count"), *plan_totals(plan))
         .withColumnRenamed("company_no", "source_company_no")
-        .join(payers, ["employee_no", "check_date"])
+        .join(payers, MATCH_KEY)
         .withColumn("company_no", F.explode("payers"))
         .where(F.col("company_no") != F.col("source_company_no"))
         .groupBy(*EMPLOYEE, "source_company_no")
@@ -110,7 +110,7 @@ def hours_differences(
     """
     weight = F.col("deduction_rows")
     years = (
-        match_checks(history, deductions, plan)
+        match_checks(report_postings(history, deductions, plan), plan)
         .where(dated(window.year_to_date))
         .groupBy(*EMPLOYEE)
         .agg(
@@ -149,5 +149,5 @@ def ytd_hours_audit(
 ) -> DataFrame:
     """Compare the report's year-to-date hours with the recorded ones."""
     window = ReportWindow.for_run(run_date)
-    sources = Payroll(spark, data_dir).report_sources(window.year_to_date)
+    sources = read_reported(spark, data_dir, window.year_to_date, plan)
     return hours_differences(*sources, window, plan)

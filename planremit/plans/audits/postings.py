@@ -27,11 +27,7 @@ def excess_copies(history: DataFrame, deductions: DataFrame, plan: Plan = PLAN)
     Checks with equal hours count as one, since they are most likely copies themselves. One
     deduction is always allowed.
     """
-    checks = history.groupBy(*PAY_DATE).agg(
-        F.count_distinct(F.struct("reg_hours", "ovt_hours", "oth_hours")).alias("checks")
-    )
-    surplus = F.col("copies") - F.greatest("checks", F.lit(1))
-    return (
+    repeated = materialize(
         deductions.where(is_plan_deduction(plan) & (F.col("amount") != 0))
         .groupBy(*PAY_DATE, "ded_no", "amount")
         .agg(
@@ -39,8 +35,18 @@ def excess_copies(history: DataFrame, deductions: DataFrame, plan: Plan = PLAN)
             F.min("posted_at").alias("first_posted"),
             F.max("posted_at").alias("last_posted"),
         )
-        .where(F.col("copies") > 1)
-        .join(checks, PAY_DATE, "left")
+        .where(F.col("copies") > 1),
+        "repeated-deductions",
+    )
+    # Few dates have repeats, so their checks are picked out before the costly distinct count.
+    checks = (
+        salted_join(history, repeated.select(*PAY_DATE).distinct(), PAY_DATE, "left_semi")
+        .groupBy(*PAY_DATE)
+        .agg(F.count_distinct(F.struct("reg_hours", "ovt_hours", "oth_hours")).alias("checks"))
+    )
+    surplus = F.col("copies") - F.greatest("checks", F.lit(1))
+    return (
+        repeated.join(checks, PAY_DATE, "left")
         .where(surplus > 0)
         .select(
             *PAY_DATE,

@@ -22,8 +22,7 @@ def protect(master: DataFrame, cipher: Cipher) -> DataFrame:
 
 def reveal(protected: DataFrame, cipher: Cipher) -> DataFrame:
     """The master exactly as it was before `protect`. Reading it with a wrong key fails."""
-    types = {name: MASTER.columns[name] for name in PERSONAL}
-    return decrypt_columns(protected, types, "mst_id", cipher)
+    return decrypt_columns(protected, MASTER.types(*PERSONAL), "mst_id", cipher)
 
 
 def protected_master_export(
@@ -32,7 +31,11 @@ def protected_master_export(
     """Store the master with its personal columns encrypted; return them decrypted, as proof."""
     cipher = Cipher.from_settings(spark, trial=not output_dir)
     folder = job_folder(spark, output_dir, "protected_master_export")
-    stored = write_table(protect(Payroll(spark, data_dir).master(), cipher), f"{folder}/master")
+    master = Payroll(spark, data_dir).master()
+    # Encrypting a row costs far more than moving it, so a master in few files is spread out first.
+    if len(master.inputFiles()) < (cores := spark.sparkContext.defaultParallelism):
+        master = master.repartition(cores, "mst_id")
+    stored = write_table(protect(master, cipher), f"{folder}/master")
     # Spark wraps long base64 text into lines.
     ssn_cipher = F.translate(F.base64("ssn"), "\r\n", "")
     revealed = reveal(stored.withColumn("ssn_cipher", ssn_cipher), cipher)

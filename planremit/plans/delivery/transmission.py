@@ -21,7 +21,6 @@ from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sinks.encrypted import decrypt_files, encrypt_files
 from planremit.sinks.folders import WorkingFolders, job_folder, write_text
 from planremit.sinks.parquet import write_table
-from planremit.sources.payroll import Payroll
 from planremit.window import ReportWindow
 
 STAGES = ("build", "encrypt", "deliver", "clean_up")
@@ -62,30 +61,30 @@ class Transmitter:
     """Sends weeks to an inbox under `folder`, and writes a note on each to `folder/status`.
 
     Plain text exists only in working folders that this object made. After each delivery it
-    removes those of its other weeks, and with `keep_last=False` that week's own too.
+    removes those of its other weeks; what is left goes when the application ends.
     """
 
     def __init__(
         self,
-        payroll: Payroll,
+        spark: SparkSession,
+        location: str,
         folder: str,
         cipher: Cipher,
         plan: Plan = PLAN,
         *,
         test_mode: bool = False,
-        keep_last: bool = True,
     ) -> None:
-        self._payroll = payroll
+        self._spark = spark
+        self._location = location
         self._folder = folder
         self._cipher = cipher
         self._plan = plan
         self._inbox = TEST_INBOX if test_mode else INBOX
-        self._keep_last = keep_last
-        self._working = WorkingFolders(payroll.spark, "transmission")
+        self._working = WorkingFolders(spark, "transmission")
 
     def send(self, run_date: date) -> Delivery:
         """Run all stages for one week. Sending a week again replaces its delivery."""
-        spark, window = self._payroll.spark, ReportWindow.for_run(run_date)
+        spark, window = self._spark, ReportWindow.for_run(run_date)
         name = window.file_name
         delivered_name = f"{self._inbox}/{self._plan.employer_id}_{name}.aes"
         working = self._working.folder(name)
@@ -93,14 +92,14 @@ class Transmitter:
         started = time.monotonic()
         try:
             with _stage("build", outcomes):
-                report = write_weekly_report(self._payroll, window, working, self._plan)
+                report = write_weekly_report(spark, self._location, window, working, self._plan)
             with _stage("encrypt", outcomes):
                 parts = encrypt_files(spark, report, name, self._cipher)
                 parts = write_table(parts, f"{report}.aes")
             with _stage("deliver", outcomes):
                 parts = write_table(parts, f"{self._folder}/{delivered_name}")
             with _stage("clean_up", outcomes):
-                self._working.remove_all(keep=name if self._keep_last else None)
+                self._working.remove_others(keep=name)
         finally:
             note = {
                 "report_name": name,
@@ -134,18 +133,12 @@ def weekly_transmission(
     run_dates: Sequence[date] = DEFAULT_RUN_DATES,
     output_dir: str | None = None,
     test_mode: bool = False,
-    keep_last: bool = True,
     plan: Plan = PLAN,
 ) -> DataFrame:
     """Build, encrypt and deliver the weekly file of each run date; return a receipt for each."""
-    transmitter = Transmitter(
-        Payroll(spark, data_dir),
-        job_folder(spark, output_dir, "weekly_transmission"),
-        Cipher.from_settings(spark, trial=not output_dir),
-        plan,
-        test_mode=test_mode,
-        keep_last=keep_last,
-    )
+    folder = job_folder(spark, output_dir, "weekly_transmission")
+    cipher = Cipher.from_settings(spark, trial=not output_dir)
+    transmitter = Transmitter(spark, data_dir, folder, cipher, plan, test_mode=test_mode)
     deliveries = [transmitter.send(run_date) for run_date in dict.fromkeys(run_dates)]
     receipts = [transmitter.receipt(delivery) for delivery in deliveries]
     return reduce(DataFrame.unionByName, receipts)

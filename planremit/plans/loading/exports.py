@@ -24,7 +24,7 @@ FIELD_PATTERNS = {
 OK = "ok"
 
 LINE = ["file_name", "line_no"]
-_FIELD_TYPES = {name: DEDUCTIONS.columns[name] for name in FIELD_PATTERNS}
+_FIELD_TYPES = DEDUCTIONS.types(*FIELD_PATTERNS)
 TYPED = Table("typed", {"file_name": "string", "line_no": "bigint", **_FIELD_TYPES})
 QUARANTINE = Table("quarantine", {**EXPORT_LINES.columns, "status": "string"})
 

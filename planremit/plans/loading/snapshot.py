@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.functions.dates import is_real_date, year_of
+from planremit.functions.dates import UNDATED, year_partition
 from planremit.functions.measures import as_total, check_hours, total
 from planremit.sinks.folders import full_path, job_folder
 from planremit.sinks.parquet import write_table
-from planremit.sources.payroll import NO_YEAR, YEAR_PARTITION, Payroll
+from planremit.sources.payroll import YEAR_PARTITION, Payroll
 from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE, HISTORY, MASTER, Table
 
 
@@ -17,10 +17,6 @@ class ControlTotalError(RuntimeError):
     """What was stored does not add up to what was read."""
 
 
-def _check_year() -> Column:
-    return F.when(is_real_date("check_date"), year_of("check_date")).otherwise(NO_YEAR)
-
-
 def source_totals(master: DataFrame, history: DataFrame, deductions: DataFrame) -> DataFrame:
     """Per table and check year: its rows, its employees, and the sum of its hours or amounts."""
 
@@ -37,9 +33,9 @@ def source_totals(master: DataFrame, history: DataFrame, deductions: DataFrame)
         )
 
     return (
-        of_table(MASTER, master, F.lit(NO_YEAR), as_total(0))
-        .union(of_table(HISTORY, history, _check_year(), check_hours()))
-        .union(of_table(DEDUCTIONS, deductions, _check_year(), F.col("amount")))
+        of_table(MASTER, master, F.lit(UNDATED), as_total(0))
+        .union(of_table(HISTORY, history, year_partition(), check_hours()))
+        .union(of_table(DEDUCTIONS, deductions, year_partition(), F.col("amount")))
     )
 
 
@@ -52,7 +48,7 @@ def land_sources(
     """
 
     def by_year(table: Table, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(YEAR_PARTITION, _check_year())
+        rows = rows.withColumn(YEAR_PARTITION, year_partition())
         return write_table(rows, target.path(table), partition_by=YEAR_PARTITION)
 
     stored = source_totals(

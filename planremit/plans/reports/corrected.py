@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planremit.functions.dates import dated
-from planremit.functions.employee import (
-    if_numbered,
-    in_reported_company,
-    location_code,
-    provider_fields,
-)
+from planremit.functions.employee import if_numbered, location_code, provider_fields
 from planremit.functions.measures import as_total, null_if_zero
 from planremit.operators.matching import PERIOD_FIGURES
 from planremit.operators.postings import pay_date_totals
@@ -26,6 +21,7 @@ from planremit.sinks.csv import write_csv
 from planremit.sinks.folders import job_folder
 from planremit.sinks.parquet import materialize
 from planremit.sources.payroll import Payroll
+from planremit.sources.reported import read_reported
 from planremit.sources.schemas import EMPLOYEE
 from planremit.window import ReportWindow
 
@@ -86,9 +82,8 @@ def weekly_report_corrected(
 ) -> DataFrame:
     """Write the weekly file with nothing counted twice and with trailing-year hours."""
     window = ReportWindow.for_run(run_date)
-    sources = Payroll(spark, data_dir).report_sources(window.trailing_year)
-    reported = [table.where(in_reported_company(plan)) for table in sources]
-    rows = materialize(corrected_figures(*reported, window, plan), "corrected-figures")
+    sources = read_reported(spark, data_dir, window.trailing_year, plan)
+    rows = materialize(corrected_figures(*sources, window, plan), "corrected-figures")
 
     folder = job_folder(spark, output_dir, "weekly_report_corrected")
     fields = rows.withColumns(provider_fields(plan))

@@ -20,6 +20,7 @@ from planremit.functions.measures import (
 from planremit.operators.skew import join_records, salted_join
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sources.payroll import Payroll
+from planremit.sources.reported import read_reported
 from planremit.sources.schemas import EMPLOYEE, PAY_DATE
 from planremit.window import ReportWindow
 
@@ -142,5 +143,5 @@ def preaggregated_report_as_written(
 ) -> DataFrame:
     """List this year's checks of employees who both contributed and repaid a loan this week."""
     window = ReportWindow.for_run(run_date)
-    sources = Payroll(spark, data_dir).report_sources(window.trailing_year)
+    sources = read_reported(spark, data_dir, window.trailing_year, plan)
     return borrower_checks(*sources, window, plan)

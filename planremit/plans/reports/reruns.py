@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from planremit.functions.dates import posted_before, wall_clock, year_of
 from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import TOTAL_TYPE, as_total
-from planremit.operators.matching import PERIOD_FIGURES, reported_pay_dates
+from planremit.operators.matching import PERIOD_FIGURES, report_postings, reported_pay_dates
 from planremit.operators.run_calendar import covered_dates, with_windows
 from planremit.operators.skew import join_records
 from planremit.plans.reports.weekly import credit_salaried, weekly_figures
@@ -69,7 +69,7 @@ def figures_of_all_runs(
     so_far = Window.partitionBy(*employee_year).orderBy("check_date")
     same_run = Window.partitionBy(*employee_year, "period_end")
     weeks = (
-        reported_pay_dates(history, deductions, plan)
+        reported_pay_dates(report_postings(history, deductions, plan), plan)
         # Impossible dates such as 20210000 come before 1 January and so belong to no year.
         .where(F.col("check_date") % 10000 >= 101)
         .withColumn("check_year", year_of("check_date"))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from planremit.functions.dates import dated
 from planremit.functions.employee import in_reported_company, is_salaried, provider_fields
 from planremit.functions.measures import as_total, total
-from planremit.operators.matching import PERIOD_FIGURES, reported_pay_dates
+from planremit.operators.matching import PERIOD_FIGURES, report_postings, reported_pay_dates
 from planremit.operators.skew import join_records
 from planremit.plans.reports.layout import read_report, to_layout
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sinks.csv import write_csv
 from planremit.sinks.folders import job_folder
-from planremit.sources.payroll import Payroll
+from planremit.sources.reported import read_reported
 from planremit.sources.schemas import EMPLOYEE
 from planremit.window import ReportWindow
 
@@ -41,7 +41,8 @@ def weekly_figures(
     money, and an hour counts once for each deduction of its date. `corrected_figures` counts
     everything once.
     """
-    pay_dates = reported_pay_dates(history, deductions, plan).where(dated(window.year_to_date))
+    postings = report_postings(history, deductions, plan).where(dated(window.year_to_date))
+    pay_dates = reported_pay_dates(postings, plan)
     # Spark narrows each use separately: the pass over the whole year never reads an amount, and
     # the pass that does reads only the week.
     year = pay_dates.groupBy(*EMPLOYEE).agg(total("paired_hours").alias("ytd_hours"))
@@ -52,9 +53,12 @@ def weekly_figures(
     return credit_salaried(rows, window.whole_weeks * plan.salaried_week_hours, plan)
 
 
-def write_weekly_report(payroll: Payroll, window: ReportWindow, folder: str, plan: Plan) -> str:
+def write_weekly_report(
+    spark: SparkSession, location: str, window: ReportWindow, folder: str, plan: Plan
+) -> str:
     """Write one week's CSV into `folder`, replacing that week alone, and return its path."""
-    figures = weekly_figures(*payroll.report_sources(window.year_to_date), window, plan)
+    sources = read_reported(spark, location, window.year_to_date, plan)
+    figures = weekly_figures(*sources, window, plan)
     path = f"{folder}/{window.file_name}"
     write_csv(to_layout(figures.withColumns(provider_fields(plan)), plan), path)
     return path
@@ -71,4 +75,4 @@ def weekly_report(
     """Write the provider's weekly CSV file and return its 50 fields as written."""
     folder = job_folder(spark, output_dir, "weekly_report")
     window = ReportWindow.for_run(run_date)
-    return read_report(spark, write_weekly_report(Payroll(spark, data_dir), window, folder, plan))
+    return read_report(spark, write_weekly_report(spark, data_dir, window, folder, plan))

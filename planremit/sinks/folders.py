@@ -80,7 +80,7 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 class WorkingFolders:
-    """Hands out new folders by label, and can remove those folders and no others."""
+    """Hands out temporary folders by label, and can remove those folders and no others."""
 
     def __init__(self, spark: SparkSession, job: str) -> None:
         self._spark = spark
@@ -88,14 +88,16 @@ class WorkingFolders:
         self._made: dict[str, str] = {}
 
     def folder(self, label: str) -> str:
-        """The folder for `label`, chosen on first use."""
-        return self._made.setdefault(label, fresh_folder(self._spark, self._job))
+        """The folder for `label`, made on first use."""
+        if label not in self._made:
+            self._made[label] = temporary_folder(self._spark, self._job)
+        return self._made[label]
 
     def holds(self, label: str) -> bool:
         """Whether the folder for `label` is on the file system."""
         return label in self._made and exists(self._spark, self._made[label])
 
-    def remove_all(self, keep: str | None = None) -> None:
+    def remove_others(self, keep: str) -> None:
         """Remove the folders handed out so far, but for that of `keep`."""
         for label, path in self._made.items():
             file_system, location = _locate(self._spark, path)

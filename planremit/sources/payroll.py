@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.functions.dates import dated
+from planremit.functions.dates import UNDATED, dated
 from planremit.sources import schemas
 from planremit.sources.schemas import Table
 from planremit.window import DateRange
 
-# Landed tables are divided by this column; rows without a real check date lie under NO_YEAR.
+# Landed tables are divided by this column.
 YEAR_PARTITION = "check_year"
-NO_YEAR = 0
+
+# Master, history and deductions.
+Sources = tuple[DataFrame, DataFrame, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Payroll:
         if YEAR_PARTITION in rows.columns:
             first, last = (day // 10000 for day in dates)
             year = F.col(YEAR_PARTITION)
-            rows = rows.where(year.between(first, last) | (year == NO_YEAR))
+            rows = rows.where(year.between(first, last) | (year == UNDATED))
         return table.conform(rows).where(dated(dates))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -60,9 +62,7 @@ class Payroll:
         """One row per amount withheld from a check."""
         return self.read(schemas.DEDUCTIONS, dates)
 
-    def report_sources(
-        self, dates: DateRange | None = None
-    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def report_sources(self, dates: DateRange | None = None) -> Sources:
         """Master, history and deductions, in the order in which the jobs take them."""
         return self.master(), self.history(dates), self.deductions(dates)
 

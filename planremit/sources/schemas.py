@@ -29,6 +29,10 @@ class Table:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def types(self, *names: str) -> dict[str, str]:
+        """Some of the columns, for declaring a derived table."""
+        return {name: self.columns[name] for name in names}
+
     def check(self, rows: DataFrame) -> None:
         """Raise if a declared column is absent, which Spark's readers would fill with nulls."""
         present = {name.lower() for name in rows.columns}

@@ -21,10 +21,8 @@ from planremit.streaming.runner import keep_derived
 WARNING_SHARE = Decimal("0.9")
 
 EMPLOYEE_YEAR = [*EMPLOYEE, "plan_year"]
-_KEY_TYPES = {"company_no": "bigint", "employee_no": "bigint", "plan_year": "int"}
-CONTRIBUTIONS = Table(
-    "contributions", {**_KEY_TYPES, "check_date": "int", "amount": "decimal(11,2)"}
-)
+_KEY_TYPES = DEDUCTIONS.types(*EMPLOYEE) | {"plan_year": "int"}
+CONTRIBUTIONS = Table("contributions", _KEY_TYPES | DEDUCTIONS.types("check_date", "amount"))
 WARNINGS = Table(
     "warnings",
     {**_KEY_TYPES, "reached_date": "int", "total_then": TOTAL_TYPE, "year_total": TOTAL_TYPE},

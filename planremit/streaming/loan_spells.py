@@ -17,12 +17,11 @@ from planremit.streaming.runner import keep_derived
 
 MAX_GAP_DAYS = 35
 
-_KEY_TYPES = {name: DEDUCTIONS.columns[name] for name in EMPLOYEE_CODE}
-PAYMENTS = Table("payments", {**_KEY_TYPES, "check_date": "int", "amount": "decimal(11,2)"})
+PAYMENTS = Table("payments", DEDUCTIONS.types(*EMPLOYEE_CODE, "check_date", "amount"))
 SPELLS = Table(
     "spells",
     {
-        **_KEY_TYPES,
+        **DEDUCTIONS.types(*EMPLOYEE_CODE),
         "first_date": "int",
         "last_date": "int",
         "pay_dates": "bigint",

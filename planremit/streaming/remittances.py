@@ -1,4 +1,4 @@
-"""Running sums: the report's figures per pay date, and the remittance per company and week."""
+"""Running totals of the money owed to the plan, per company, week and code."""
 
 from __future__ import annotations
 
@@ -6,31 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planremit.functions.dates import as_number, closing_saturday, posted_before
-from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import TOTAL_TYPE, is_plan_deduction, total
-from planremit.operators.matching import PERIOD_FIGURES, reported_pay_dates
 from planremit.operators.postings import on_real_dates
-from planremit.operators.skew import join_records
 from planremit.settings import PLAN, Plan
 from planremit.sinks.folders import job_folder
 from planremit.sinks.incremental import KeyedTable
 from planremit.sources.payroll import Payroll
-from planremit.sources.schemas import DEDUCTIONS, HISTORY, PAY_DATE, Table
+from planremit.sources.schemas import DEDUCTIONS, Table
 from planremit.streaming.runner import keep_aggregate
 
 # From the start of a week's Saturday to the Monday morning run that reports it.
 UNTIL_WEEKLY_RUN = "INTERVAL '2 06' DAY TO HOUR"
 
-FIGURES = Table(
-    "figures",
-    {
-        "company_no": "bigint",
-        "employee_no": "bigint",
-        "check_date": "int",
-        **dict.fromkeys(PERIOD_FIGURES, TOTAL_TYPE),
-    },
-)
-
 REMITTANCE_KEY = ["company_no", "week_end", "ded_no"]
 REMITTANCES = Table(
     "remittances",
@@ -62,30 +49,6 @@ def weekly_remittances(deductions: DataFrame, plan: Plan = PLAN) -> DataFrame:
     )
 
 
-def stream_report_figures(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    plan: Plan = PLAN,
-) -> DataFrame:
-    """Keep the report's figures per record and pay date current as checks and deductions arrive.
-
-    Both streams feed one aggregation, so either may come first and the state is one row of sums
-    per employee number and date. Figures are stored per employee and given to the records on
-    reading; a record that is added later thus gets its earlier pay dates too.
-    """
-    payroll = Payroll(spark, data_dir)
-    folder = job_folder(spark, output_dir, "stream_report_figures")
-    table = KeyedTable(spark, folder, FIGURES, PAY_DATE)
-    streams = [payroll.stream(source, files_per_batch) for source in (HISTORY, DEDUCTIONS)]
-    keep_aggregate(reported_pay_dates(*streams, plan), folder, table)
-    return join_records(payroll.master().where(in_reported_company(plan)), table.read()).select(
-        "mst_id", F.col("check_date").alias("period"), *PERIOD_FIGURES
-    )
-
-
 def stream_remittance_totals(
     spark: SparkSession,
     data_dir: str,

@@ -35,7 +35,10 @@ def drain(
 
 
 def keep_aggregate(totals: DataFrame, folder: str, table: KeyedTable) -> None:
-    """Store the changing rows of a streaming aggregation, whose sums Spark holds as state."""
+    """Store the changing rows of a streaming aggregation, whose sums Spark holds as state.
+
+    That state is never dropped, so this suits coarse keys only, such as company and week.
+    """
 
     def on_batch(changed: DataFrame, batch_no: int) -> None:
         if not table.upsert(batch_no, changed):

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.functions.dates import epoch_seconds, is_real_date, year_month_of
+from planremit.functions.dates import epoch_seconds, month_partition
 from planremit.functions.measures import TOTAL_TYPE, is_plan_deduction, total
 from planremit.operators.postings import stack_postings
 from planremit.operators.skew import salted_join
@@ -20,25 +20,15 @@ from planremit.streaming.runner import keep_derived
 
 TOLERANCE = timedelta(hours=72)
 
-_PAY_DATE_TYPES = {name: DEDUCTIONS.columns[name] for name in PAY_DATE}
 POSTINGS = Table(
     "postings",
-    {
-        **_PAY_DATE_TYPES,
-        "posted_at": "timestamp_ntz",
-        "is_check": "boolean",
-        "amount": "decimal(11,2)",
-        "pay_month": "int",
-    },
+    DEDUCTIONS.types(*PAY_DATE, "posted_at", "amount")
+    | {"is_check": "boolean", "pay_month": "int"},
 )
 ALERTS = Table(
     "alerts",
-    {
-        **_PAY_DATE_TYPES,
-        "row_count": "bigint",
-        "amount": TOTAL_TYPE,
-        "first_posted": "timestamp_ntz",
-    },
+    DEDUCTIONS.types(*PAY_DATE)
+    | {"row_count": "bigint", "amount": TOTAL_TYPE, "first_posted": "timestamp_ntz"},
 )
 
 
@@ -85,11 +75,10 @@ def stream_unmatched_deductions(
     """
     payroll = Payroll(spark, data_dir)
     deductions = payroll.stream(DEDUCTIONS, files_per_batch).where(is_plan_deduction(plan))
-    pay_month = F.when(is_real_date("check_date"), year_month_of("check_date")).otherwise(0)
     postings = (
         stack_postings(payroll.stream(HISTORY, files_per_batch), deductions)
         .where(F.col("posted_at").isNotNull())
-        .withColumn("pay_month", pay_month)
+        .withColumn("pay_month", month_partition())
     )
     folder = job_folder(spark, output_dir, "stream_unmatched_deductions")
     arrivals = BatchLog(spark, folder, POSTINGS, partition_by="pay_month")

@@ -17,16 +17,15 @@ def test_help_lists_every_job():
     assert all(name in text for name in COMMANDS)
 
 
-def test_scheduled_run_reports_as_of_today_and_keeps_no_plain_text():
+def test_scheduled_run_reports_as_of_today():
     parse = build_parser().parse_args
     assert parse(["weekly_report", "data"]).run_date == date.today()
-    transmission = parse(["weekly_transmission", "data"])
-    assert transmission.run_dates == [date.today()] and not transmission.keep_last
+    assert parse(["weekly_transmission", "data"]).run_dates == [date.today()]
 
 
 def test_runs_and_loads_are_parsed():
     parse = build_parser().parse_args
-    runs = parse(["weekly_report_rerun", "data", "--runs", "2021-08-09,2021-08-09T06", "2021-08-16"])
+    runs = parse("weekly_report_rerun data --runs 2021-08-09,2021-08-09T06 2021-08-16".split())
     assert runs.runs == [Run(date(2021, 8, 9), datetime(2021, 8, 9, 6)), Run(date(2021, 8, 16))]
     loads = parse(["incremental_year_totals", "data", "--loads", "4,2022-01-03,"])
     assert loads.loads == [Load(4, datetime(2022, 1, 3), None)]

@@ -29,7 +29,8 @@ def test_real_dates_are_exactly_the_calendar_days(spark):
     numbers = [y * 10000 + m * 100 + d for y in years for m in range(14) for d in range(33)]
     numbers += [None, 0, -20210101, 2**31 - 1, -(2**31)]
     rows = spark.createDataFrame([(number,) for number in numbers], "day int")
-    for number, real, back in rows.select("day", is_real_date("day"), as_number(as_date("day"))).collect():
+    judged = rows.select("day", is_real_date("day"), as_number(as_date("day")))
+    for number, real, back in judged.collect():
         assert real is (parsed(number) is not None)
         assert back == (number if real else None)
 

@@ -100,7 +100,7 @@ def test_participant_counts_are_exact_while_they_fit_the_summary(spark, data_dir
 
 def test_large_participant_counts_are_close_bounded_and_blind_to_repeats(spark):
     january = spark.range(200_000).selectExpr(
-        "1 AS company_no", "id AS employee_no", "20210115 AS check_date", "401 AS ded_no", "1 amount"
+        "1 company_no", "id employee_no", "20210115 check_date", "401 ded_no", "1 amount"
     )
     moved = {"employee_no": F.col("employee_no") + 100_000, "check_date": F.lit(20210215)}
     rows = january.union(january.withColumns(moved))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -72,9 +73,9 @@ def test_components_equal_a_plain_search_and_take_few_steps(spark, monkeypatch):
         merged = groups[left] | groups[right]
         groups.update(dict.fromkeys(merged, merged))
 
-    steps, large_star = [], components._large_star
-    monkeypatch.setattr(components, "_large_star", lambda links: steps.append(1) or large_star(links))
+    large_star = Mock(wraps=components._large_star)
+    monkeypatch.setattr(components, "_large_star", large_star)
     roots = connected_components(spark.createDataFrame(pairs, "a long, b long"))
     expected = [(node, min(group)) for node, group in sorted(groups.items()) if node != min(group)]
     assert rows_of(roots) == expected
-    assert len(steps) <= 7
+    assert large_star.call_count <= 7

@@ -12,7 +12,7 @@ from tests.support import rows_of
 def test_salted_join_equals_the_plain_join(spark, how):
     keys = [1] * 40 + [None] * 20 + [2] * 10 + [3, 4]
     rows = spark.createDataFrame([(key, n % 7) for n, key in enumerate(keys)], "key int, value int")
-    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (3, None), (None, "c")], "key int, x string")
+    lookup = spark.createDataFrame([(1, 10), (1, 11), (3, None), (None, 12)], "key int, found int")
     joined, plain = salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
     assert joined.columns == plain.columns and rows_of(joined) == rows_of(plain)
 
@@ -22,7 +22,8 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(spark, session_settings):
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "exact copies"])
+def test_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(spark, session_settings, value):
     session_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -30,7 +31,8 @@ def test_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(spark, session
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, 999, id % 50000) AS key", "id")
+    rows = spark.range(900_000, numPartitions=64)
+    rows = rows.selectExpr("if(id % 3 = 0, 999, id % 50000) AS key", f"{value} AS value")
     lookup = spark.range(50_000).selectExpr("id AS key")
     per_task = salted_join(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in per_task.collect()]

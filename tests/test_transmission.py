@@ -27,7 +27,8 @@ def deliveries(output_dir, inbox="incoming") -> list[str]:
 
 
 def decrypted(spark, output_dir, key, label="20210814.csv") -> list[bytes]:
-    sealed = spark.read.parquet(f"{output_dir}/weekly_transmission/incoming/771202_20210814.csv.aes")
+    inbox = f"{output_dir}/weekly_transmission/incoming"
+    sealed = spark.read.parquet(f"{inbox}/771202_20210814.csv.aes")
     return sorted(row.content for row in decrypt_files(sealed, label, Cipher(spark, key)).collect())
 
 
@@ -47,7 +48,9 @@ def test_inbox_gets_only_ciphertext_of_the_exact_file(
     assert last["stages"] == dict.fromkeys(["build", "encrypt", "deliver", "clean_up"], "done")
 
 
-def test_empty_week_delivers_a_header_bound_to_its_name(spark, empty_dir, output_dir, encryption_key):
+def test_empty_week_delivers_a_header_bound_to_its_name(
+    spark, empty_dir, output_dir, encryption_key
+):
     weekly_transmission(spark, empty_dir, run_dates=ONE_WEEK, output_dir=output_dir)
     header = ",".join(HEADINGS.values()).encode() + b"\n"
     assert decrypted(spark, output_dir, encryption_key) == [header]
@@ -75,15 +78,12 @@ def test_failed_stage_stops_the_rest_and_restarts_deliver_once(spark, hostile_di
 
 
 @pytest.mark.usefixtures("encryption_key")
-def test_test_mode_uses_the_test_inbox_and_can_keep_nothing(spark, empty_dir, output_dir):
+def test_test_mode_uses_the_test_inbox(spark, empty_dir, output_dir):
     receipts = weekly_transmission(
-        spark, empty_dir, run_dates=ONE_WEEK, output_dir=output_dir, test_mode=True, keep_last=False
+        spark, empty_dir, run_dates=ONE_WEEK, output_dir=output_dir, test_mode=True
     )
-    assert rows_of(receipts, "delivered_name", "kept_locally") == [
-        ("testin/771202_20210814.csv.aes", False)
-    ]
+    assert rows_of(receipts, "delivered_name") == [("testin/771202_20210814.csv.aes",)]
     assert deliveries(output_dir) == [] and len(deliveries(output_dir, "testin")) == 1
-    assert not Path(note(output_dir, inbox="testin")["working_folder"]).exists()
 
 
 def test_real_delivery_needs_a_configured_key(spark, empty_dir, output_dir):
