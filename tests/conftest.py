@@ -12,8 +12,6 @@ from planremit.operators import skew
 from tests.hostile import hostile_tables
 from tests.support import write_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +20,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # Hundreds of short queries never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any timestamp that is not read as wall clock.
             "spark.sql.session.timeZone": "America/Denver",
