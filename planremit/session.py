@@ -14,9 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site per expression slows down building the wide report plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs add no jars at run time, so their queries can share generated classes.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import base64
 import secrets
+from contextlib import ExitStack
 
 import pytest
 
 from planremit import build_session
-from planremit.operators import skew
 from tests.hostile import hostile_tables
-from tests.support import write_tables
+from tests.support import changed_settings, treated_as_huge, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,20 +56,11 @@ def encryption_key(monkeypatch):
 @pytest.fixture
 def session_settings(spark):
     """Change session settings until the test ends."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def tiny_slices(monkeypatch, session_settings):
-    """Make small tables take the path of huge ones: keys count as crowded, nothing is broadcast."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
-    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def tiny_slices(spark):
+    with treated_as_huge(spark):
+        yield

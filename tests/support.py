@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from planremit.operators import skew
 from planremit.sources import schemas
 
 TABLES = {
@@ -42,6 +45,28 @@ def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def treated_as_huge(spark: SparkSession):
+    """Make small tables take the path of huge ones: keys count as crowded, nothing is broadcast."""
+    with (
+        patch.object(skew, "MIN_SLICE_ROWS", 2),
+        changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 def number(value) -> Decimal | None:
     return None if value is None else Decimal(str(value))
 

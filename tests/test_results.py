@@ -1,34 +1,44 @@
 """Every job with an exact result returns what its SQL statement returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from planremit.catalog import JOBS, result_sql
-from tests.support import assert_matches_sql, run_sql, sample_dir
-
-exact_jobs = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if result_sql(job)]
-)
-
-
-@exact_jobs
-def test_on_sample_tables(spark, job):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(job(spark, data_dir), result_sql(job), data_dir)
-
-
-@exact_jobs
-def test_on_hostile_tables(spark, job, hostile_dir):
-    _, expected = run_sql(result_sql(job), hostile_dir)
-    assert expected, "the hostile tables should give every job something to find"
-    assert_matches_sql(job(spark, hostile_dir), result_sql(job), hostile_dir)
-
-
-@exact_jobs
-def test_on_empty_tables(spark, job, empty_dir):
-    assert_matches_sql(job(spark, empty_dir), result_sql(job), empty_dir)
-
-
-@exact_jobs
-@pytest.mark.usefixtures("tiny_slices")
-def test_with_crowded_keys_and_no_broadcasts(spark, job, hostile_dir):
-    assert_matches_sql(job(spark, hostile_dir), result_sql(job), hostile_dir)
+from tests.support import assert_matches_sql, run_sql, sample_dir, treated_as_huge
+
+EXACT_JOBS = [name for name, job in JOBS.items() if result_sql(job)]
+
+
+@pytest.fixture(scope="module", params=["sample", "hostile", "empty", "crowded"])
+def comparisons(request, spark, hostile_dir, empty_dir) -> dict[str, Future]:
+    """The outcome of each selected job on one set of tables.
+
+    On small tables a job spends its time planning, on one core, so several run side by side.
+    """
+    tables = request.param
+    data_dir = {"sample": sample_dir("sf0.01"), "empty": empty_dir}.get(tables, hostile_dir)
+
+    def compare(name: str) -> None:
+        sql = result_sql(JOBS[name])
+        if tables == "hostile":
+            assert run_sql(sql, data_dir)[1], "these tables should give every job something to find"
+        assert_matches_sql(JOBS[name](spark, data_dir), sql, data_dir)
+
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
+    with (
+        treated_as_huge(spark) if tables == "crowded" else nullcontext(),
+        ThreadPoolExecutor(3) as batches,
+        ThreadPoolExecutor(1) as streams,
+    ):
+        return {
+            name: (streams if name.startswith("stream_") else batches).submit(compare, name)
+            for name in selected
+        }
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
