@@ -25,9 +25,11 @@ def slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     a slice per two average buckets' worth of rows, so all buckets together get at most one and a
     half times KEY_BUCKETS slices.
 
-    The result can be used on any frame that has the key columns with the same types.
+    The result can be used on any frame that has the key columns.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    # Equal values of different types hash differently, so every frame hashes them as `rows` does.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
     slice_rows = F.greatest(F.col("all_rows") * 2 / KEY_BUCKETS, F.lit(MIN_SLICE_ROWS))
 
     def slices_of(number: Column) -> Column:

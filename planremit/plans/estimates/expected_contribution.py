@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planremit.functions.measures import check_hours, is_contribution, total
@@ -19,6 +19,8 @@ MIN_CASES = 4
 RECENT_CASES = 7
 # An overtime hour pays half as much again, and so does a contribution that is a share of pay.
 OVERTIME_PREMIUM = 0.5
+# A flat amount is assumed only if its error is below this share of the other fit's.
+FLAT_ADVANTAGE = 0.75
 
 
 def _cases(history: DataFrame, deductions: DataFrame, plan: Plan) -> DataFrame:
@@ -46,32 +48,37 @@ def expected_contributions(
 ) -> DataFrame:
     """Each later pay date's contribution beside the `predicted` one and the earlier mean.
 
-    The model is one number per employee, the contribution per paid hour, fitted as the median over
-    their last RECENT_CASES pay dates up to `learn_through`. Recent dates follow raises and new
-    elections; the median ignores doubled and mistyped deductions. Employees with fewer than
-    MIN_CASES earlier pay dates are left out.
+    People elect either a share of their pay or a flat amount. Both are fitted to each employee's
+    last RECENT_CASES pay dates up to `learn_through`, and the one that errs less there predicts.
+    Recent dates follow raises and new elections; medians ignore doubled and mistyped deductions.
+    Employees with fewer than MIN_CASES earlier pay dates are left out.
     """
     employee = Window.partitionBy(*EMPLOYEE)
-    earlier = F.col("check_date") <= date_number(learn_through)
     newest_first = employee.orderBy(F.desc("check_date"))
+    earlier = F.col("check_date") <= date_number(learn_through)
     recent = earlier & (F.count_if(earlier).over(newest_first) <= RECENT_CASES)
+    by_pay, flat = F.col("rate") * F.col("paid_hours"), F.col("flat")
+
+    def error(estimate: Column) -> Column:
+        return F.sum(F.abs(F.col("recent") - estimate)).over(employee)
+
+    # With constant hours both fit alike, and a share of pay is by far the more common election.
+    prefers_flat = error(flat) < error(by_pay) * FLAT_ADVANTAGE - 0.01
     return (
         _cases(history, deductions, plan)
-        .withColumn("recent_rate", F.when(recent, F.col("contribution") / F.col("paid_hours")))
+        .withColumn("recent", F.when(recent, F.col("contribution").cast("double")))
         .withColumns(
             {
                 "cases": F.count_if(earlier).over(employee),
                 "saved": F.sum(F.when(earlier, F.col("contribution"))).over(employee),
-                "rate": F.median("recent_rate").over(employee),
+                "rate": F.median(F.col("recent") / F.col("paid_hours")).over(employee),
+                "flat": F.median("recent").over(employee),
             }
         )
+        .withColumn("predicted", F.when(prefers_flat, flat).otherwise(by_pay))
         .where(~earlier & (F.col("cases") >= MIN_CASES))
-        .select(
-            *PAY_DATE,
-            "contribution",
-            (F.col("saved").cast("double") / F.col("cases")).alias("baseline"),
-            (F.col("rate") * F.col("paid_hours")).alias("predicted"),
-        )
+        .withColumn("baseline", F.col("saved").cast("double") / F.col("cases"))
+        .select(*PAY_DATE, "contribution", "baseline", "predicted")
     )
 
 

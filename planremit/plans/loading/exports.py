@@ -48,18 +48,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     content = F.regexp_replace("line_text", r"\r\z", "")
     texts = {name: F.trim(F.get("fields", index)) for index, name in enumerate(FIELD_PATTERNS)}
     ok = F.col("status") == OK
+    typed = {name: F.when(ok, texts[name].try_cast(kind)) for name, kind in _FIELD_TYPES.items()}
     return (
         lines.where((F.col("line_no") != 1) & (F.trim(content) != ""))
         .distinct()
         .withColumn("fields", F.split(content, ","))
-        .withColumns({name: texts[name].try_cast(kind) for name, kind in _FIELD_TYPES.items()})
+        .withColumn("check_date", texts["check_date"].try_cast("int"))
         .withColumn("status", _status(texts))
-        .select(
-            *LINE,
-            "status",
-            *[F.when(ok, F.col(name)).alias(name) for name in FIELD_PATTERNS],
-            F.when(~ok, F.col("line_text")).alias("line_text"),
-        )
+        .withColumns(typed)
+        .select(*LINE, "status", *typed, F.when(~ok, F.col("line_text")).alias("line_text"))
     )
 
 

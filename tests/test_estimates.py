@@ -20,6 +20,7 @@ from planremit.plans.estimates.sketches import (
 from planremit.sources.payroll import Payroll
 from tests.support import (
     assert_matches_sql,
+    check,
     deduction,
     rows_of,
     run_sql,
@@ -143,6 +144,18 @@ def test_expected_contribution_beats_the_mean_without_seeing_later_amounts(sampl
     assert_same_numbers(result, other_future, *result.columns[:3], "predicted")
 
 
+def test_expected_contribution_tells_flat_amounts_from_shares_of_pay(spark, tmp_path):
+    hours = {20210604: 40, 20210611: 30, 20210618: 35, 20210625: 20, 20210702: 10}
+    data_dir = write_tables(
+        tmp_path,
+        history=[check(1, employee, day, hours[day]) for day in hours for employee in (1, 2)],
+        deductions=[deduction(1, 1, day, 401, 50) for day in hours]
+        + [deduction(1, 2, day, 401, 2 * hours[day]) for day in hours],
+    )
+    result = expected_contribution.expected_contribution_model(spark, data_dir)
+    assert rows_of(result, "employee_no", "predicted") == [(1, 50), (2, 20)]
+
+
 def test_stop_risk_covers_the_contributors_of_june(spark, data_dir):
     sql = """
         SELECT company_no, employee_no,

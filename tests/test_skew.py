@@ -17,6 +17,14 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert joined.columns == plain.columns and rows_of(joined) == rows_of(plain)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("left, right", [("int", "bigint"), ("bigint", "int")])
+def test_keys_of_different_widths_still_meet(spark, left, right):
+    rows = spark.range(50).selectExpr(f"{left}(1) AS key", "id")
+    lookup = spark.range(3).selectExpr(f"{right}(id) AS key")
+    assert salted_join(rows, lookup, ["key"]).count() == 50
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
