@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planremit.functions.dates import as_number
+from planremit.operators.skew import salted_join
 from planremit.window import END_DAYS_BEFORE_RUN, START_DAYS_BEFORE_RUN, TRAILING_DAYS
 
+# Two centuries of weekly runs; their covered dates take a few megabytes.
+MAX_BROADCAST_RUNS = 10_000
+
 
 def with_windows(runs: DataFrame) -> DataFrame:
     """Add `window_start`, `window_end`, `year_start`, `trailing_start` and `whole_weeks`."""
@@ -43,3 +47,18 @@ def covered_dates(runs: DataFrame) -> DataFrame:
             F.explode(F.sequence(first, "window_end")).alias("check_date"),
         )
     )
+
+
+def join_covered(rows: DataFrame, runs: DataFrame, *, last_only: bool = False) -> DataFrame:
+    """Pair each row with the `covered_dates` of its check date.
+
+    With `last_only`, every row is kept once and gets the `cutoff` of the last run that covers it,
+    null if none does. A payroll has few pay dates, so a shuffle by date would be lopsided: the
+    dates are broadcast once the log is known to be short, and the join is salted otherwise.
+    """
+    dates, how = covered_dates(runs), "inner"
+    if last_only:
+        dates, how = dates.groupBy("check_date").agg(F.max("cutoff").alias("cutoff")), "left"
+    if runs.count() <= MAX_BROADCAST_RUNS:
+        return rows.join(F.broadcast(dates), "check_date", how)
+    return salted_join(rows, dates, ["check_date"], how)

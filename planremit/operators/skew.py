@@ -17,6 +17,27 @@ KEY_BUCKETS = 16_384
 MIN_SLICE_ROWS = 10_000
 
 
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal values of different types hash differently, so every frame hashes them as `rows` does.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    return F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _slices_per_bucket(rows: DataFrame, bucket: Column) -> DataFrame:
+    """A single row with the array `slices`, which holds one number per bucket."""
+    large = F.collect_list(F.when(F.col("count") > MIN_SLICE_ROWS, F.struct("bucket", "count")))
+    slice_rows = F.greatest(F.sum("count") * 2 / KEY_BUCKETS, F.lit(MIN_SLICE_ROWS))
+    slices = "int(ceil(coalesce(try_element_at(large, bucket), 1) / slice_rows))"
+    return (
+        rows.groupBy(bucket.alias("bucket"))
+        .count()
+        .agg(slice_rows.alias("slice_rows"), F.map_from_entries(large).alias("large"))
+        .selectExpr(
+            f"transform(array_repeat(slice_rows, {KEY_BUCKETS}), (_, bucket) -> {slices}) AS slices"
+        )
+    )
+
+
 def slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many slices a row's key should be cut; 1 for all but the crowded keys of `rows`.
 
@@ -27,26 +48,14 @@ def slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     The result can be used on any frame that has the key columns.
     """
-    # Equal values of different types hash differently, so every frame hashes them as `rows` does.
-    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
-    slice_rows = F.greatest(F.col("all_rows") * 2 / KEY_BUCKETS, F.lit(MIN_SLICE_ROWS))
+    bucket = _bucket(rows, keys)
+    return F.coalesce(F.get(_slices_per_bucket(rows, bucket).scalar(), bucket), F.lit(1))
 
-    def slices_of(number: Column) -> Column:
-        size = F.coalesce(F.try_element_at("large", number), F.lit(1))
-        return F.ceil(size / slice_rows).cast("int")
 
-    large = F.when(F.col("count") > MIN_SLICE_ROWS, F.struct("bucket", "count"))
-    slices = (
-        rows.groupBy(bucket.alias("bucket"))
-        .count()
-        .agg(
-            F.sum("count").alias("all_rows"),
-            F.map_from_entries(F.collect_list(large)).alias("large"),
-        )
-        .select(F.transform(F.array_repeat("all_rows", KEY_BUCKETS), lambda _, i: slices_of(i)))
-    )
-    return F.coalesce(F.get(slices.scalar(), bucket), F.lit(1))
+def has_crowded_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Count now, and say whether `slice_count` would cut any key."""
+    slices = _slices_per_bucket(rows, _bucket(rows, keys))
+    return slices.select(F.array_max("slices") > 1).first()[0]
 
 
 def salted_join(

@@ -1,45 +1,50 @@
-"""Neighbouring rows in time, for keys that may have too many rows for one task."""
+"""Neighbouring rows in an order, for keys that may have too many rows for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planremit.functions.dates import epoch_seconds
-from planremit.operators.skew import slice_count
-
-CHUNK_SECONDS = 600
+from planremit.operators.skew import has_crowded_keys, slice_count
+from planremit.sinks.parquet import materialize
 
 
+@dataclass(frozen=True)
 class Timeline:
-    """`lag`, `lead` and a running count per key, ordered by a timestamp and tie-breakers.
+    """`lag`, `lead` and a running count per key, in an `order` that is strict within a key.
 
-    Unlike pay dates, timestamps put no bound on a key's rows. The crowded keys of `rows` are
-    therefore cut into short chunks of time. Windows run within a chunk, and only each chunk's
-    first value, last value and count pass between chunks. All other keys stay in one piece.
+    Unlike pay dates, timestamps put no bound on a key's rows. Crowded keys are therefore cut into
+    chunks of consecutive rows. Windows run within a chunk, and only each chunk's first value, last
+    value and count pass between chunks. All other keys stay in one piece.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._order = list(order)
-        chunk = F.floor(epoch_seconds(order[0]) / CHUNK_SECONDS)
-        self._chunk = F.when(slice_count(rows, keys) > 1, chunk)
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def in_chunks(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Add `chunk`, null unless the key is crowded in `source`, from which `rows` derive."""
+        whole = rows.withColumn("chunk", F.lit(None).cast("int"))
+        if not has_crowded_keys(source, self.keys):
+            return whole
+        crowded = slice_count(source, self.keys) > 1
+        ranges = rows.where(crowded).repartitionByRange(*self.keys, *self.order)
+        # Spark finds the ranges by sampling, so their numbers hold only once they are written.
+        chunks = materialize(ranges.withColumn("chunk", F.spark_partition_id()), "chunks")
+        return whole.where(~crowded).unionByName(chunks)
 
     def with_neighbours(
         self, rows: DataFrame, value: Column, counted: Column | None = None
     ) -> DataFrame:
         """Add the `previous` and the `following` row's value, and the `running_count` of `counted`.
 
-        `value` must never be null, and the order must be strict within a key.
+        `rows` come from `in_chunks` and may have been filtered since. `value` must never be null.
         """
         counted = F.lit(True) if counted is None else counted
-        # Rows that come from an earlier call keep their chunk, and so their partitioning.
-        rows = rows if "chunk" in rows.columns else rows.withColumn("chunk", self._chunk)
-        chunk, order = [*self._keys, "chunk"], F.struct(*self._order)
-
-        across = Window.partitionBy(*self._keys).orderBy("chunk")
+        chunk, order = [*self.keys, "chunk"], F.struct(*self.order)
+        across = Window.partitionBy(*self.keys).orderBy("chunk")
         borders = (
             rows.where(F.col("chunk").isNotNull())
             .groupBy(*chunk)
@@ -55,7 +60,7 @@ class Timeline:
                 (F.sum("count").over(across) - F.col("count")).alias("count_before"),
             )
         )
-        within = Window.partitionBy(*chunk).orderBy(*self._order)
+        within = Window.partitionBy(*chunk).orderBy(*self.order)
         in_chunk = {
             "previous": F.lag(value).over(within),
             "following": F.lead(value).over(within),
@@ -64,7 +69,7 @@ class Timeline:
         overall = {
             "previous": F.coalesce("previous", "before_chunk"),
             "following": F.coalesce("following", "after_chunk"),
-            "running_count": F.col("running_count") + F.coalesce("count_before", F.lit(0)),
+            "running_count": F.col("running_count") + F.zeroifnull("count_before"),
         }
         return (
             rows.withColumns(in_chunk)

@@ -1,8 +1,4 @@
-"""The log of weekly runs against the payroll: what each run covered, missed or saw too late.
-
-The run log holds a row or two per week, so the covered dates number a few hundred per year and
-Spark broadcasts them once it has checked their size.
-"""
+"""The log of weekly runs against the payroll: what each run covered, missed or saw too late."""
 
 from __future__ import annotations
 
@@ -13,7 +9,7 @@ from planremit.functions.dates import posted_before
 from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import is_contribution, is_loan_payment, is_plan_deduction, total
 from planremit.operators.postings import stack_postings
-from planremit.operators.run_calendar import covered_dates, with_windows
+from planremit.operators.run_calendar import covered_dates, join_covered, with_windows
 from planremit.settings import PLAN, Plan
 from planremit.sinks.csv import write_csv
 from planremit.sinks.folders import job_folder
@@ -89,13 +85,12 @@ def never_reported(
     covers the date. `posted_late`: no covering run saw both the deduction and a check. A later
     run sees all that an earlier one saw, so only a date's last covering run matters.
     """
-    cutoffs = covered_dates(runs).groupBy("check_date").agg(F.max("cutoff").alias("cutoff"))
     postings = stack_postings(
         history.where(in_reported_company(plan)), _reportable(deductions, plan)
     )
     is_check, seen = F.col("is_check"), posted_before(F.col("cutoff"))
     pay_dates = (
-        postings.join(cutoffs, "check_date", "left")
+        join_covered(postings, runs, last_only=True)
         .groupBy(*PAY_DATE)
         .agg(
             F.bool_or(F.col("cutoff").isNotNull()).alias("has_run"),
@@ -132,8 +127,7 @@ def late_postings(deductions: DataFrame, runs: DataFrame, plan: Plan = PLAN) ->
     """Per reported week, employee and date: money posted after the week's last run, and before."""
     known = posted_before(F.col("cutoff"))
     return (
-        _reportable(deductions, plan)
-        .join(covered_dates(runs), "check_date")
+        join_covered(_reportable(deductions, plan), runs)
         .groupBy("period_end", *PAY_DATE)
         .agg(
             F.count_if(~known).alias("late_rows"),

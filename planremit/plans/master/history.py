@@ -27,8 +27,8 @@ def attribute_versions(changes: DataFrame) -> DataFrame:
     """
     state = F.struct(is_delete().alias("deleted"), *PLAN_ATTRIBUTES).alias("state")
     saves = latest_entries(changes.select("mst_id", *CHANGE_ORDER, state), ["mst_id", "changed_at"])
-    timeline = Timeline(changes, ["mst_id"], ["changed_at"])
-    turns = timeline.with_neighbours(saves, F.col("state"))
+    timeline = Timeline(["mst_id"], ["changed_at"])
+    turns = timeline.with_neighbours(timeline.in_chunks(saves, changes), F.col("state"))
     turns = turns.where(~F.col("state").eqNullSafe(F.col("previous")))
     opens = ~F.col("state.deleted")
     return (
@@ -59,9 +59,9 @@ def field_changes(changes: DataFrame) -> DataFrame:
         )
         for name in DEMOGRAPHICS
     ]
+    timeline = Timeline(["mst_id"], CHANGE_ORDER)
     return (
-        Timeline(changes, ["mst_id"], CHANGE_ORDER)
-        .with_neighbours(entries, F.struct(*DEMOGRAPHICS))
+        timeline.with_neighbours(timeline.in_chunks(entries, changes), F.struct(*DEMOGRAPHICS))
         .select("mst_id", *CHANGE_ORDER, F.inline(F.array(*comparisons)))
         .where(F.col("old_value") != F.col("new_value"))
         .select("change_id", "field_name", "mst_id", "changed_at", "old_value", "new_value")

@@ -13,7 +13,7 @@ from planremit.functions.dates import posted_before, wall_clock, year_of
 from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import TOTAL_TYPE, as_total
 from planremit.operators.matching import PERIOD_FIGURES, report_postings, reported_pay_dates
-from planremit.operators.run_calendar import covered_dates, with_windows
+from planremit.operators.run_calendar import join_covered, with_windows
 from planremit.operators.skew import join_records
 from planremit.plans.reports.weekly import credit_salaried, weekly_figures
 from planremit.settings import PLAN, Plan
@@ -68,13 +68,15 @@ def figures_of_all_runs(
     employee_year = [*EMPLOYEE, "check_year"]
     so_far = Window.partitionBy(*employee_year).orderBy("check_date")
     same_run = Window.partitionBy(*employee_year, "period_end")
-    weeks = (
+    pay_dates = (
         reported_pay_dates(report_postings(history, deductions, plan), plan)
         # Impossible dates such as 20210000 come before 1 January and so belong to no year.
         .where(F.col("check_date") % 10000 >= 101)
         .withColumn("check_year", year_of("check_date"))
         .withColumn("hours_so_far", as_total(F.sum("paired_hours").over(so_far)))
-        .join(covered_dates(runs), "check_date")
+    )
+    weeks = (
+        join_covered(pay_dates, runs)
         .withColumn("ytd_hours", F.max_by("hours_so_far", "check_date").over(same_run))
         .withColumnRenamed("check_date", "period")
     )

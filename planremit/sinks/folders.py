@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path that exists is a single file and not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with its scheme and without `..`, fit for comparing with another."""
     file_system, location = _locate(spark, path)

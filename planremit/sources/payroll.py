@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planremit.functions.dates import UNDATED, dated
+from planremit.sinks.folders import is_file
 from planremit.sources import schemas
 from planremit.sources.schemas import Table
 from planremit.window import DateRange
@@ -43,12 +44,15 @@ class Payroll:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, in which every new file is an arrival."""
-        table.check(self.spark.read.parquet(self.path(table)))
+        path = self.path(table)
+        table.check(self.spark.read.parquet(path))
         reader = self.spark.readStream.schema(table.ddl)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a plain path for a folder; a pattern may also match a single file.
-        return reader.parquet(f"{self.data_dir}/{{{table.name}}}.parquet")
+        if is_file(self.spark, path):
+            # The file source takes a plain path for a folder, but lets a pattern match one file.
+            path = f"{self.data_dir}/{{{table.name}}}.parquet"
+        return table.conform(reader.parquet(path))
 
     def master(self) -> DataFrame:
         """One row per employee record."""

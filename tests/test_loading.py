@@ -15,6 +15,7 @@ from planremit.plans.reports.weekly import weekly_report
 from planremit.sources.export_files import read_export_files
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, HISTORY, MASTER, MissingColumnError
+from planremit.streaming.remittances import stream_remittance_totals
 from tests.support import assert_matches_sql, files_under, rows_of, run_sql
 
 
@@ -26,9 +27,7 @@ def test_missing_column_is_an_error(spark, hostile_dir, tmp_path, read):
         read(payroll, DEDUCTIONS)
 
 
-def test_snapshot_loaded_twice_equals_its_source_and_feeds_the_report(
-    spark, hostile_dir, output_dir
-):
+def test_snapshot_loaded_twice_equals_its_source_and_feeds_the_jobs(spark, hostile_dir, output_dir):
     for _ in range(2):
         source_snapshot_load(spark, hostile_dir, output_dir=output_dir)
     landed = Payroll(spark, f"{output_dir}/source_snapshot_load")
@@ -37,8 +36,8 @@ def test_snapshot_loaded_twice_equals_its_source_and_feeds_the_report(
 
     years = {path.name for path in Path(landed.path(HISTORY)).glob("check_year=*")}
     assert years == {f"check_year={year}" for year in (0, 2020, 2021, 2022)}
-    report = weekly_report(spark, landed.data_dir)
-    assert_matches_sql(report, result_sql(weekly_report), hostile_dir)
+    for job in (weekly_report, stream_remittance_totals):
+        assert_matches_sql(job(spark, landed.data_dir), result_sql(job), hostile_dir)
 
     with pytest.raises(ValueError, match="its own source"):
         source_snapshot_load(spark, f"file:{landed.data_dir}/", output_dir=output_dir)

@@ -28,14 +28,15 @@ def test_merge_ignores_order_repeats_and_batching(spark, hostile_dir, output_dir
 
 @pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("job", [employee_master_history, demographic_change_feed])
-def test_busy_record_gives_the_same_result_in_chunks(spark, tmp_path, job):
+@pytest.mark.parametrize("minutes", [2, 600])
+def test_busy_record_gives_the_same_result_in_chunks(spark, tmp_path, job, minutes):
     rng = random.Random(3)
     night_of_clock_change = datetime(2021, 3, 14)
     changes = [
         change(
             change_id,
             rng.choice("UUUUD"),
-            night_of_clock_change + timedelta(minutes=rng.randrange(600)),
+            night_of_clock_change + timedelta(minutes=rng.randrange(minutes)),
             mst_id=1 if change_id > 20 else change_id,
             status_code=rng.choice("AAAAI"),
         )

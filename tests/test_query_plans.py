@@ -8,6 +8,7 @@ import pytest
 
 from planremit import ReportWindow
 from planremit.catalog import JOBS
+from planremit.plans.audits.runs import unreported_deductions
 from planremit.plans.audits.sample import audit_sample
 from planremit.plans.ledgers.hours import eligibility_hours_reached, ytd_ledger
 from planremit.plans.loading.snapshot import source_snapshot_load
@@ -39,7 +40,8 @@ def plan_of(session_settings, capsys):
 
 
 @pytest.mark.parametrize("job", READ_ONLY_JOBS)
-def test_no_cross_join_forced_broadcast_or_python(spark, hostile_dir, plan_of, job):
+@pytest.mark.usefixtures("tiny_slices")
+def test_no_cross_join_unchecked_broadcast_or_python(spark, hostile_dir, plan_of, job):
     plan = plan_of(job(spark, hostile_dir))
     assert not re.search("CartesianProduct|Broadcast|EvalPython|InPandas", plan)
 
@@ -66,5 +68,10 @@ def test_two_tables_and_their_windows_take_two_shuffles(spark, hostile_dir, plan
     assert plan.count("Exchange") == 2 and "Join" not in plan
 
 
+def test_short_run_log_is_broadcast_so_nothing_is_shuffled_by_date(spark, hostile_dir, plan_of):
+    plan = plan_of(unreported_deductions(spark, hostile_dir))
+    assert plan.count("BroadcastExchange") == 1 and "BroadcastHashJoin [check_date" in plan
+
+
 def test_sample_is_cut_before_a_stratum_is_gathered(spark, hostile_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 60, Partial", plan_of(audit_sample(spark, hostile_dir)))
