@@ -58,6 +58,15 @@ def has_crowded_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     return slices.select(F.array_max("slices") > 1).first()[0]
 
 
+def _deal(rows: DataFrame, name: str, slices: Column, spread_by: Sequence[str]) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), slices)
+    return rows.withColumn(name, F.coalesce(salt.cast("int"), F.lit(0)))
+
+
+def _repeat(rows: DataFrame, name: str, slices: Column) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -80,16 +89,28 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return repeated lookup rows")
     slices = slice_count(rows, keys) if slices is None else slices
-    salt = F.pmod(F.xxhash64(*(spread_by or rows.columns), F.spark_partition_id()), slices)
-    dealt = rows.withColumn("_slice", F.coalesce(salt.cast("int"), F.lit(0)))
-    repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt = _deal(rows, "_slice", slices, spread_by or rows.columns)
     renamed = {key: f"_lookup_{key}" for key in (*keys, "_slice")}
+    repeated = _repeat(lookup, "_slice", slices).withColumnsRenamed(renamed)
     on = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
-    on = on if condition is None else on & condition
-    joined = dealt.join(repeated.withColumnsRenamed(renamed), on, how)
+    joined = dealt.join(repeated, on if condition is None else on & condition, how)
     return joined.drop("_slice", *renamed.values())
 
 
+def salted_both_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_slices: Column,
+    right_slices: Column,
+) -> DataFrame:
+    """An inner `salted_join` in which a key may be crowded on either side, or on both."""
+    repeated = _repeat(left, "_right_slice", right_slices)
+    dealt = _deal(right, "_right_slice", right_slices, right.columns)
+    joined = salted_join(repeated, dealt, [*keys, "_right_slice"], slices=left_slices)
+    return joined.drop("_right_slice")
+
+
 def join_records(records: DataFrame, by_employee: DataFrame, how: str = "inner") -> DataFrame:
     """Give every employee record its employee's rows. Any number of records may share one."""
     return salted_join(records, by_employee, EMPLOYEE, how, spread_by=["mst_id"])

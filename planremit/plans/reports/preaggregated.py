@@ -17,7 +17,7 @@ from planremit.functions.measures import (
     is_plan_deduction,
     total_or_null,
 )
-from planremit.operators.skew import join_records, salted_join
+from planremit.operators.skew import join_records, salted_both_join, slice_count
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sources.payroll import Payroll
 from planremit.sources.reported import read_reported
@@ -95,7 +95,7 @@ def borrower_checks(
             F.collect_list(F.when(is_loan_payment(plan), loan_payment)).alias("loan_payments"),
         )
         .where((F.size("contributions") > 0) & (F.size("loan_payments") > 0))
-        .join(service_hours(history, window), EMPLOYEE)
+        .join(service_hours(history, window).drop("check_rows", "null_hour_rows"), EMPLOYEE)
     )
     records = master.where(in_reported_company(plan)).select("mst_id", *EMPLOYEE)
     checks = history.where(dated(window.year_to_date)).select(
@@ -103,8 +103,9 @@ def borrower_checks(
         F.col("check_date").alias("period"),
         as_total(check_hours()).alias("period_hours"),
     )
+    slices = slice_count(checks, EMPLOYEE), slice_count(records, EMPLOYEE)
     return (
-        salted_join(checks, join_records(records, borrowers), EMPLOYEE)
+        salted_both_join(checks, join_records(records, borrowers), EMPLOYEE, *slices)
         .select("*", F.inline("contributions"))
         .select(
             "mst_id",

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from planremit.operators.skew import KEY_BUCKETS, salted_join, slice_count
+from planremit.operators.skew import KEY_BUCKETS, salted_both_join, salted_join, slice_count
 from tests.support import rows_of
 
 
@@ -25,6 +25,15 @@ def test_keys_of_different_widths_still_meet(spark, left, right):
     assert salted_join(rows, lookup, ["key"]).count() == 50
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_salting_both_sides_gives_each_pair_once(spark):
+    left = spark.createDataFrame(enumerate([1] * 9 + [2] * 9 + [3, 4]), "a int, key int")
+    right = spark.createDataFrame(enumerate([1] * 7 + [3] * 7 + [2, 5]), "b int, key int")
+    slices = slice_count(left, ["key"]), slice_count(right, ["key"])
+    joined = salted_both_join(left, right, ["key"], *slices)
+    assert rows_of(joined) == rows_of(left.join(right, "key"), "a", "key", "b")
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
