@@ -1,7 +1,7 @@
 """Hours and money. Totals are exact decimals of one type, whatever they were summed from.
 
 Sums run on whole hundredths. Spark would widen a decimal sum beyond what fits a machine word,
-which makes an aggregation with several of them about half as slow again.
+and an aggregation with several such sums takes half as long again.
 """
 
 from __future__ import annotations

@@ -32,7 +32,10 @@ def sampled_pay_dates(
         .agg(*plan_totals(plan))
         .withColumn("plan_year", year_of("check_date"))
     )
-    strata = units.groupBy(*STRATUM).agg(F.count("*").alias("stratum_units"))
+    # The totals are never null. Counting them keeps this use of `units` equal to the one below,
+    # so that Spark scans and shuffles the deductions once for both.
+    unit_count = F.count(F.col("contribution") + F.col("loan_payment"))
+    strata = units.groupBy(*STRATUM).agg(unit_count.alias("stratum_units"))
     return (
         units.withColumn("ticket", F.sha2(F.concat_ws("|", F.lit(seed), *PAY_DATE), 256))
         .withColumn("draw", F.row_number().over(Window.partitionBy(*STRATUM).orderBy("ticket")))
