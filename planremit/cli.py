@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -90,6 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job. Rows hold personal data, so they are printed only on request."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("planremit").setLevel(logging.INFO)
     name, path, show = (arguments.pop(key) for key in ("command", "result", "show"))
     result = COMMANDS[name](spark or build_session(), **arguments)
     if path:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from planremit.config import MissingSettingError
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -55,12 +57,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    Only a single-process session may fall back on a temporary folder of its machine.
+    Only a session on a single machine may fall back on a temporary folder of that machine.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise MissingSettingError(f"set {SHARED_FOLDER_SETTING} to a folder the cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="planremit-"))
     return context.getCheckpointDir()
@@ -82,7 +84,9 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: its own folder under `output_dir`, or a fresh one for a trial run."""
-    return f"{output_dir}/{job}" if output_dir else fresh_folder(spark, job)
+    folder = f"{output_dir}/{job}" if output_dir else fresh_folder(spark, job)
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 class WorkingFolders:

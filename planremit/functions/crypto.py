@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import logging
 import secrets
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from planremit.config import required_setting, setting
 
+log = logging.getLogger(__name__)
+
 # Base64 of 16, 24 or 32 bytes. Spark hides settings named "secret" in its logs.
 KEY_SETTING = "encryption.secret"
 
@@ -32,6 +35,7 @@ class Cipher:
     def from_settings(cls, spark: SparkSession, *, trial: bool = False) -> Cipher:
         """Use the configured key. Only a trial run, whose output nobody keeps, may go without."""
         if trial and not setting(spark, KEY_SETTING):
+            log.info("no key is configured; this trial's output is unreadable once it ends")
             return cls(spark, secrets.token_bytes(32))
         return cls(spark, base64.b64decode(required_setting(spark, KEY_SETTING), validate=True))
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planremit.operators.lineage import materialize
 from planremit.operators.skew import salted_join
-from planremit.sinks.parquet import materialize
 
 
 def _stored(pairs: DataFrame) -> DataFrame:

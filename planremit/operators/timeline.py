@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planremit.operators.lineage import materialize
 from planremit.operators.skew import has_crowded_keys, slice_count
-from planremit.sinks.parquet import materialize
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from planremit.functions.dates import as_date
 from planremit.functions.measures import as_total, is_plan_deduction
+from planremit.operators.lineage import materialize
 from planremit.operators.postings import on_real_dates
 from planremit.operators.skew import salted_join
 from planremit.settings import PLAN, Plan
-from planremit.sinks.parquet import materialize
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE_CODE, PAY_DATE
 

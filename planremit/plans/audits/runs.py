@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import posted_before
 from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import is_contribution, is_loan_payment, is_plan_deduction, total
+from planremit.operators.lineage import materialize
 from planremit.operators.postings import stack_postings
 from planremit.operators.run_calendar import covered_dates, join_covered, with_windows
 from planremit.settings import PLAN, Plan
 from planremit.sinks.csv import write_csv
-from planremit.sinks.folders import job_folder
-from planremit.sinks.parquet import materialize
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE, PAY_DATE
 

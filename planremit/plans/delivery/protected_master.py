@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.crypto import Cipher
 from planremit.sinks.encrypted import decrypt_columns, encrypt_columns
-from planremit.sinks.folders import job_folder
 from planremit.sinks.parquet import write_table
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE, MASTER

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.measures import TOTAL_TYPE, total
 from planremit.operators.skew import salted_join
 from planremit.plans.reports.layout import HEADINGS, read_report
 from planremit.sinks.csv import read_csv, write_csv
-from planremit.sinks.folders import job_folder
 from planremit.sinks.parquet import write_table
 
 REPLY_HEADINGS = {

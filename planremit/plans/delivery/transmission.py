@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,16 +14,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import WorkingFolders, job_folder, write_text
 from planremit.functions.crypto import Cipher
 from planremit.functions.measures import as_total, total
 from planremit.plans.reports.layout import parse_report
 from planremit.plans.reports.weekly import write_weekly_report
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sinks.encrypted import decrypt_files, encrypt_files
-from planremit.sinks.folders import WorkingFolders, job_folder, write_text
 from planremit.sinks.parquet import write_table
 from planremit.window import ReportWindow
 
+log = logging.getLogger(__name__)
+
 STAGES = ("build", "encrypt", "deliver", "clean_up")
 
 # The provider's folders for real files and for test files.
@@ -109,6 +112,7 @@ class Transmitter:
                 "elapsed_seconds": round(time.monotonic() - started, 3),
             }
             path = f"{self._folder}/status/{self._inbox}/{window.end}.json"
+            log.info("%s: %s", name, outcomes)
             write_text(spark, path, json.dumps(note) + "\n")
         return Delivery(run_date, name, delivered_name, parts)
 

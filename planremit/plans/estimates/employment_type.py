@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from planremit.functions.dates import as_date
 from planremit.functions.employee import has_excluded_type, is_blank
+from planremit.operators.lineage import materialize
 from planremit.operators.logistic import fit_probability
 from planremit.operators.skew import join_records
 from planremit.settings import PLAN, Plan
-from planremit.sinks.parquet import materialize
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import year_month_of
 from planremit.functions.measures import is_contribution, is_plan_deduction
 from planremit.operators.postings import on_real_dates
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
 from planremit.sinks.parquet import write_table
 from planremit.sources.payroll import Payroll
 

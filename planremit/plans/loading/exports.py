@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import is_real_date
-from planremit.sinks.folders import job_folder
+from planremit.operators.lineage import materialize
 from planremit.sinks.incremental import BatchLog
-from planremit.sinks.parquet import materialize
 from planremit.sources.export_files import read_export_files
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, EXPORT_LINES, Table

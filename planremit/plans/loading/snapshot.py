@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import full_path, job_folder
 from planremit.functions.dates import UNDATED, year_partition
 from planremit.functions.measures import as_total, check_hours, total
-from planremit.sinks.folders import full_path, job_folder
 from planremit.sinks.parquet import write_table
 from planremit.sources.payroll import YEAR_PARTITION, Payroll
 from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE, HISTORY, MASTER, Table

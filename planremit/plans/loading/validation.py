@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import is_real_date, real_date
 from planremit.functions.employee import is_blank, provider_status, text_or_empty, usable_ssn
+from planremit.operators.lineage import materialize
 from planremit.operators.postings import on_real_dates, stack_postings
 from planremit.operators.skew import join_records, salted_join
 from planremit.plans.loading.snapshot import ControlTotalError
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
-from planremit.sinks.parquet import materialize, write_screened
+from planremit.sinks.parquet import write_screened
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE, HISTORY, MASTER, PAY_DATE, Table
 

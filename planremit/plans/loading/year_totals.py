@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import posted_before, wall_clock, year_of
 from planremit.functions.measures import (
     TOTAL_TYPE,
@@ -19,7 +20,6 @@ from planremit.functions.measures import (
 )
 from planremit.operators.postings import on_real_dates, stack_postings
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
 from planremit.sinks.incremental import KeyedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE, Table

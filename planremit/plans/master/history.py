@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.employee import text_or_empty
 from planremit.operators.journal import CHANGE_ORDER, is_delete, latest_entries
 from planremit.operators.timeline import Timeline
-from planremit.sinks.folders import job_folder
 from planremit.sinks.parquet import write_table
 from planremit.sources.payroll import Payroll
 

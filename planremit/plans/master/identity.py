@@ -13,8 +13,8 @@ from planremit.functions.dates import real_date
 from planremit.functions.employee import SSN_DIGITS, comparable_name, nine_digits, usable_ssn
 from planremit.functions.measures import check_hours, total
 from planremit.operators.components import connected_components
+from planremit.operators.lineage import materialize
 from planremit.operators.skew import salted_join, slice_count
-from planremit.sinks.parquet import materialize
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.operators.journal import as_first_entries, is_delete, superseding_entries
-from planremit.sinks.folders import job_folder
 from planremit.sinks.incremental import KeyedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import CHANGES, MASTER, Table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import count_days_of_year, is_real_date, year_of
 from planremit.functions.employee import (
     PERSON_FIELDS,
@@ -20,7 +21,6 @@ from planremit.operators.postings import on_real_dates, stack_postings
 from planremit.operators.skew import join_records
 from planremit.settings import PLAN, Plan
 from planremit.sinks.csv import write_csv
-from planremit.sinks.folders import job_folder
 from planremit.sinks.parquet import write_table
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE

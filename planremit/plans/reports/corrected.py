@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import dated
 from planremit.functions.employee import if_numbered, location_code, provider_fields
 from planremit.functions.measures import as_total, null_if_zero
+from planremit.operators.lineage import materialize
 from planremit.operators.matching import PERIOD_FIGURES
 from planremit.operators.postings import pay_date_totals
 from planremit.operators.skew import join_records
@@ -18,8 +20,6 @@ from planremit.plans.reports.preaggregated import service_hours
 from planremit.plans.reports.weekly import credit_salaried
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sinks.csv import write_csv
-from planremit.sinks.folders import job_folder
-from planremit.sinks.parquet import materialize
 from planremit.sources.payroll import Payroll
 from planremit.sources.reported import read_reported
 from planremit.sources.schemas import EMPLOYEE

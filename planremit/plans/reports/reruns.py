@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import posted_before, wall_clock, year_of
 from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import TOTAL_TYPE, as_total
@@ -17,7 +18,6 @@ from planremit.operators.run_calendar import join_covered, with_windows
 from planremit.operators.skew import join_records
 from planremit.plans.reports.weekly import credit_salaried, weekly_figures
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
 from planremit.sinks.parquet import WeeklyStore
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE, Table

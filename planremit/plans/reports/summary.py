@@ -49,7 +49,7 @@ def payroll_sql(payroll: Payroll, text: str, run_date: date, plan: Plan = PLAN)
 
     It may use the numbers `:window_start`, `:window_end`, `:year_start`, `:trailing_start` and
     `:whole_weeks`, and the arrays `:companies`, `:plan_codes`, `:contribution_codes` and
-    `:loan_codes`. They are bound as values and never pasted into the text.
+    `:loan_codes`. They are bound as values and never pasted into the text. Double other braces.
     """
     window = ReportWindow.for_run(run_date)
     lists = {

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import dated
 from planremit.functions.employee import in_reported_company, is_salaried, provider_fields
 from planremit.functions.measures import as_total, total
@@ -15,7 +16,6 @@ from planremit.operators.skew import join_records
 from planremit.plans.reports.layout import read_report, to_layout
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sinks.csv import write_csv
-from planremit.sinks.folders import job_folder
 from planremit.sources.reported import read_reported
 from planremit.sources.schemas import EMPLOYEE
 from planremit.window import ReportWindow

@@ -7,16 +7,19 @@ recognised by its number. One application writes a table at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planremit.sinks.folders import matching_paths
+from planremit.folders import matching_paths
 from planremit.sinks.parquet import empty_table
 from planremit.sources.schemas import Table
 
+log = logging.getLogger(__name__)
+
 BATCHES_PER_SNAPSHOT = 32
 
 
@@ -45,6 +48,7 @@ class BatchLog:
         writer = self._table.conform(rows).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._path}/batch_no={batch_no}", partitionBy=self.partition_by)
+        log.info("stored batch %d in %s", batch_no, self._path)
         return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -109,6 +113,7 @@ class KeyedTable:
         snapshot = max(self._snapshots.batches(), default=-1)
         recent = [number for number in self._changes.batches() if number > snapshot]
         if batch_no <= snapshot or batch_no in recent:
+            log.info("%s already holds batch %d", self._table.name, batch_no)
             return False
         if recent and batch_no < recent[-1]:
             raise ValueError(f"{self._table.name}: batch {batch_no} comes after batch {recent[-1]}")

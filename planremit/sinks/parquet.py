@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.sinks.folders import matching_paths, temporary_folder
+from planremit.folders import matching_paths
 from planremit.sources.schemas import Table
 
 
@@ -17,15 +17,6 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once for several uses.
-
-    They go to the shared folder, so their lineage is cut, a lost executor loses none of them, and
-    Spark knows their true size when it plans a join with them.
-    """
-    return write_table(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")
-
-
 def write_screened(rows: DataFrame, passed: Column, path: str) -> tuple[DataFrame, DataFrame]:
     """In one pass, store rows under `outcome=accepted` or `outcome=quarantined`; return both."""
     outcome = F.when(passed, "accepted").otherwise("quarantined")

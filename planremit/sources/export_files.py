@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planremit.sinks.parquet import materialize
+from planremit.operators.lineage import materialize
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:

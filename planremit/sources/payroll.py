@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import is_file
 from planremit.functions.dates import UNDATED, dated
-from planremit.sinks.folders import is_file
 from planremit.sources import schemas
 from planremit.sources.schemas import Table
 from planremit.window import DateRange

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import year_of
 from planremit.functions.measures import TOTAL_TYPE, as_total, is_contribution, total
 from planremit.operators.postings import on_real_dates
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
 from planremit.sinks.incremental import BatchLog, KeyedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE, Table

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import as_number, closing_saturday, posted_before
 from planremit.functions.measures import TOTAL_TYPE, is_plan_deduction, total
 from planremit.operators.postings import on_real_dates
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
 from planremit.sinks.incremental import KeyedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, Table

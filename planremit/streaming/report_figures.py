@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import month_partition
 from planremit.functions.employee import in_reported_company
 from planremit.functions.measures import TOTAL_TYPE
@@ -18,7 +19,6 @@ from planremit.operators.matching import (
 )
 from planremit.operators.skew import join_records
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
 from planremit.sinks.incremental import BatchLog, KeyedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, HISTORY, PAY_DATE, Table

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planremit.folders import job_folder
 from planremit.functions.dates import epoch_seconds, month_partition
 from planremit.functions.measures import TOTAL_TYPE, is_plan_deduction, total
 from planremit.operators.postings import stack_postings
 from planremit.operators.skew import salted_join
 from planremit.settings import PLAN, Plan
-from planremit.sinks.folders import job_folder
 from planremit.sinks.incremental import BatchLog, KeyedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, HISTORY, PAY_DATE, Table

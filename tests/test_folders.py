@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from planremit.config import MissingSettingError
-from planremit.sinks.folders import WorkingFolders, shared_folder
-from planremit.sinks.parquet import materialize
+from planremit.folders import WorkingFolders, shared_folder
+from planremit.operators.lineage import materialize
 
 
 def session_without_shared_folder(master: str):
@@ -26,13 +26,13 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://cluster:7077"])
 def test_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(MissingSettingError, match="spark.checkpoint.dir"):
         shared_folder(session_without_shared_folder(master))
 
 
-def test_single_process_picks_one_temporary_folder(monkeypatch, tmp_path):
+def test_single_machine_picks_one_temporary_folder(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     session = session_without_shared_folder("local[8]")
     assert Path(shared_folder(session)).parent == tmp_path
