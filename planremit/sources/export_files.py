@@ -15,18 +15,19 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     the lines of the blocks before, so no file has to pass through a single task.
     """
     lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
     lines = materialize(lines, "export-lines")
-    through_block = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     blocks = (
-        lines.groupBy("file_name", "block")
+        lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
-        .select("file_name", "block", (through_block - F.col("last_read")).alias("shift"))
+        .select("file_path", "block", (through_block - F.col("last_read")).alias("shift"))
     )
-    return lines.join(blocks, ["file_name", "block"]).select(
+    return lines.join(blocks, ["file_path", "block"]).select(
         "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -52,7 +52,7 @@ def stream_report_figures(
     arrivals = BatchLog(spark, folder, POSTINGS, partition_by="pay_month")
     figures = KeyedTable(spark, folder, FIGURES, PAY_DATE)
     derive = partial(reported_pay_dates, plan=plan)
-    keep_derived(postings, folder, arrivals, figures, MATCH_KEY, derive)
+    keep_derived(postings, folder, arrivals, figures, MATCH_KEY, derive, withdraws=False)
     return join_records(payroll.master().where(in_reported_company(plan)), figures.read()).select(
         "mst_id", F.col("check_date").alias("period"), *PERIOD_FIGURES
     )

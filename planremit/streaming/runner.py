@@ -55,11 +55,14 @@ def keep_derived(
     table: KeyedTable,
     group: Sequence[str],
     derive: Callable[[DataFrame], DataFrame],
+    *,
+    withdraws: bool = True,
 ) -> None:
     """Keep `table` equal to `derive(all rows so far)`, where one late row can rewrite a result.
 
     `derive` must treat each `group` on its own. A batch is added to `arrivals`, and only the groups
     that it touches are derived again, from those partitions of `arrivals` that it touches.
+    If new rows can never take a result away, `withdraws=False` saves looking for stale ones.
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
@@ -73,6 +76,9 @@ def keep_derived(
                 periods = rows.agg(F.collect_set(period)).first()[0]
                 earlier = earlier.where(F.col(period).isin(periods))
             rows = rows.unionByName(salted_join(earlier, touched, group, "left_semi"))
-        table.replace(batch_no, touched, derive(rows))
+        if withdraws:
+            table.replace(batch_no, touched, derive(rows))
+        else:
+            table.upsert(batch_no, derive(rows))
 
     drain(stream, folder, on_batch)
