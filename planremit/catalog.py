@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from planremit.plans.audits import distortions, postings, runs, sample
 from planremit.plans.compliance import contributions, eligibility, loans
-from planremit.plans.delivery import protected_master, transmission
+from planremit.plans.delivery import preflight, protected_master, transmission
 from planremit.plans.estimates import (
     employment_type,
     expected_contribution,
@@ -58,6 +58,7 @@ JOBS: dict[str, Job] = {
         census.participant_census,
         census.year_end_census,
         summary.weekly_company_summary,
+        preflight.weekly_report_preflight,
         transmission.weekly_transmission,
         protected_master.protected_master_export,
         snapshot.source_snapshot_load,
