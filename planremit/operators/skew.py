@@ -15,6 +15,8 @@ from planremit.sources.schemas import EMPLOYEE
 
 KEY_BUCKETS = 16_384
 MIN_SLICE_ROWS = 10_000
+MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -97,6 +99,23 @@ def salted_join(
     return joined.drop("_slice", *renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count and measure a table now, and say whether every task may hold a copy of it."""
+    if table.count() > MAX_BROADCAST_ROWS:
+        return False
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table: broadcast if it is measured to be small, and salted if it is not."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def salted_both_join(
     left: DataFrame,
     right: DataFrame,

@@ -62,6 +62,7 @@ def treated_as_huge(spark: SparkSession):
     """Make small tables take the path of huge ones: keys count as crowded, nothing is broadcast."""
     with (
         patch.object(skew, "MIN_SLICE_ROWS", 2),
+        patch.object(skew, "MAX_BROADCAST_ROWS", -1),
         patch.object(run_calendar, "MAX_BROADCAST_RUNS", 0),
         changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     ):

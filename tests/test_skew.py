@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from planremit.operators.skew import KEY_BUCKETS, salted_both_join, salted_join, slice_count
+from planremit.operators.skew import (
+    KEY_BUCKETS,
+    MAX_BROADCAST_ROWS,
+    fits_broadcast,
+    salted_both_join,
+    salted_join,
+    slice_count,
+)
 from tests.support import rows_of
 
 
@@ -34,6 +41,12 @@ def test_salting_both_sides_gives_each_pair_once(spark):
     assert rows_of(joined) == rows_of(left.join(right, "key"), "a", "key", "b")
 
 
+def test_broadcast_is_refused_for_many_rows_and_for_wide_ones(spark):
+    assert fits_broadcast(spark.range(0)) and fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(MAX_BROADCAST_ROWS + 1))
+    assert not fits_broadcast(spark.range(20).select(F.repeat(F.lit("x"), 1 << 20)))
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
