@@ -21,18 +21,22 @@ _LONG_WORD_BYTES = 64
 
 
 class Words(NamedTuple):
-    """The words of several texts, end to end. Text `i` has words `bounds[i]:bounds[i + 1]`."""
+    """The words of several texts, end to end. Text `i` has words `bounds[i]:bounds[i + 1]`.
+
+    `starts` and `ends` point into `data`, the lower-cased texts with a blank on either side.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
     data: np.ndarray
+    starts: np.ndarray
     ends: np.ndarray
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the bytes of their `text`, so that working arrays stay small."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches by the bytes of a column, so that working arrays stay small."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         chunk = np.cumsum(np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS)) // CHUNK_BYTES
         for start, end in pairwise(run_bounds(chunk)):
             yield batch.slice(start, end - start)
@@ -121,7 +125,7 @@ def split_words(texts: pa.Array) -> Words:
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
-    return Words(hashes, np.searchsorted(starts, text_bounds), data, ends)
+    return Words(hashes, np.searchsorted(starts, text_bounds), data, starts, ends)
 
 
 def phrase_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from planremit.operators.lineage import materialize
 from planremit.operators.skew import fits_broadcast
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RECORDS_PER_BATCH = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,10 +24,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """Just `doc_id` as a long and `text` as a string that is never null."""
+def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
+    """Just `doc_id` as a long, `text` as a string that is never null, and the `more` columns."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
 def row_key() -> Column:
@@ -48,6 +54,20 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def map_records(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]], layout: str
+) -> DataFrame:
+    """`mapInArrow` for a function that turns each batch into any number of dictionaries."""
+    schema = to_arrow_schema(StructType.fromDDL(layout))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in map(function, batches):
+            while some := list(islice(records, RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(mapped, layout)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it is measured to be small."""
     return F.broadcast(table) if fits_broadcast(table) else table

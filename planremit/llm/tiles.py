@@ -12,7 +12,7 @@ from planremit.llm.frames import store
 from planremit.operators.skew import lookup_join
 
 
-def block_counts(
+def _block_counts(
     left: DataFrame, right: DataFrame, key: str, left_load: Column, right_load: Column
 ) -> DataFrame:
     """For each key on both sides, its `left_blocks` and `right_blocks`.
@@ -28,14 +28,14 @@ def block_counts(
     return store(blocks.where("left_blocks > 0 AND right_blocks > 0"), "blocks")
 
 
-def deal(rows: DataFrame, blocks: DataFrame, key: str, side: str) -> DataFrame:
+def _deal(rows: DataFrame, blocks: DataFrame, key: str, side: str) -> DataFrame:
     """Put each row in one block of its side, and repeat it for every block of the other side."""
     other = "right" if side == "left" else "left"
     own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{side}_blocks")).cast("int")
     other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-    return lookup_join(rows, blocks, [key]).select(
-        *rows.columns, own_block.alias(f"{side}_block"), other_blocks.alias(f"{other}_block")
-    )
+    dealt = lookup_join(rows, blocks, [key]).select(*rows.columns, own_block, other_blocks)
+    # Naming every column anew lets both sides come from one table.
+    return dealt.toDF(*rows.columns, f"{side}_block", f"{other}_block")
 
 
 def apply_in_tiles(
@@ -51,7 +51,7 @@ def apply_in_tiles(
 
     However crowded a key, a call gets about one block of either side, and never an empty one.
     """
-    blocks = block_counts(left, right, key, left_load, right_load)
+    blocks = _block_counts(left, right, key, left_load, right_load)
     tile = [key, "left_block", "right_block"]
 
     def unless_empty(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
@@ -59,8 +59,8 @@ def apply_in_tiles(
         return function(left_rows, right_rows) if both else pa.table({})
 
     return (
-        deal(left, blocks, key, "left")
+        _deal(left, blocks, key, "left")
         .groupBy(*tile)
-        .cogroup(deal(right, blocks, key, "right").groupBy(*tile))
+        .cogroup(_deal(right, blocks, key, "right").groupBy(*tile))
         .applyInArrow(unless_empty, schema)
     )
