@@ -14,11 +14,17 @@ from planremit.llm.frames import read_table
 from planremit.llm.language import fit_classifier, identify_languages
 from planremit.llm.licenses import scan_licenses
 from planremit.llm.lines import drop_repeated_lines
+from planremit.llm.near_duplicates import near_duplicate_components
+from planremit.llm.neighbours import nearest_neighbours
 from planremit.llm.packing import cut_documents, pack_pieces, shard_count
+from planremit.llm.passages import remove_repeated_passages
+from planremit.llm.scoring import score_documents
 from planremit.llm.secret_scan import SHAPES, scan_secrets
 
 HELD_OUT_FOLD = 2
 LANGUAGE_FOLDS = 4
+SCORING_FOLDS = 7
+QUERY_EVERY = 50
 
 
 def held_out(folds: int) -> Column:
@@ -40,6 +46,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces, shard_count(documents))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that each document repeats from earlier ones, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.size("passages").cast("long").alias("n_passages"),
+        (F.col("n_removed") > 0).alias("has_repeat"),
+        _listed("passages", "start", "end", "source_id").alias("spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     documents = read_table(spark, data_dir, "documents")
@@ -61,6 +80,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out(LANGUAGE_FOLDS), "lang_pred", "score")
 
 
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of those that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = score_documents(documents, training=~held_out(SCORING_FOLDS))
+    return scores.select("doc_id", held_out(SCORING_FOLDS), *scores.columns[1:])
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of the rest."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -82,6 +108,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, and where."""
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
@@ -91,3 +122,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
         _listed("matches", "license", "start", "end").alias("spans"),
     )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is a multiple of QUERY_EVERY."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings)
