@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,60 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read what `write_text` wrote."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def largest_file(spark: SparkSession, folder: str) -> int:
+    """The size in bytes of the largest file directly in a folder."""
+    file_system, location = _locate(spark, folder)
+    return max((status.getLen() for status in file_system.listStatus(location)), default=0)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made under a random name."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and not file_system.delete(location, True):
+        raise OSError(f"could not remove {path}")
+
+
+@contextmanager
+def published(spark: SparkSession, path: str, aside: str | None = None) -> Iterator[str]:
+    """A new folder to write to, which takes the place of `path` only if the block succeeds.
+
+    An earlier output is never deleted: it moves to `_superseded`. That and the unfinished output
+    lie under `aside`, by default the parent of `path`, which must be on the same file system.
+    """
+    parent, _, name = full_path(spark, path).rpartition("/")
+    aside, token = aside or parent, uuid.uuid4().hex
+    staged, earlier = f"{aside}/_new-{token}", f"{aside}/_superseded/{name}-{token}"
+    try:
+        yield staged
+        if replaces := exists(spark, path):
+            _move(spark, path, earlier)
+        try:
+            _move(spark, staged, path)
+        except Exception:
+            if replaces:
+                _move(spark, earlier, path)
+            raise
+    finally:
+        _remove_own(spark, staged)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -62,7 +118,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise MissingSettingError(f"set {SHARED_FOLDER_SETTING} to a folder the cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="planremit-"))
     return context.getCheckpointDir()
@@ -90,27 +146,26 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 class WorkingFolders:
-    """Hands out temporary folders by label, and can remove those folders and no others."""
+    """Hands out folders under `parent` by label, and can remove those folders and no others."""
 
-    def __init__(self, spark: SparkSession, job: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
-        self._job = job
+        self._parent = parent
         self._made: dict[str, str] = {}
 
     def folder(self, label: str) -> str:
-        """The folder for `label`, made on first use."""
-        if label not in self._made:
-            self._made[label] = temporary_folder(self._spark, self._job)
-        return self._made[label]
+        """This object's own folder for `label`."""
+        return self._made.setdefault(label, f"{self._parent}/{label}-{uuid.uuid4().hex}")
 
     def holds(self, label: str) -> bool:
-        """Whether the folder for `label` is on the file system."""
-        return label in self._made and exists(self._spark, self._made[label])
+        """Whether a folder for `label`, of this run or another, is on the file system."""
+        return bool(matching_paths(self._spark, f"{self._parent}/{label}-*"))
 
-    def remove_others(self, keep: str) -> None:
-        """Remove the folders handed out so far, but for that of `keep`."""
+    def remove_others(self, keep: str) -> list[str]:
+        """Remove the folders handed out but for that of `keep`; list those that other runs left."""
         for label, path in self._made.items():
-            file_system, location = _locate(self._spark, path)
-            if label != keep and file_system.exists(location):
-                if not file_system.delete(location, True):
-                    raise OSError(f"could not remove {path}")
+            if label != keep:
+                _remove_own(self._spark, path)
+        found = matching_paths(self._spark, f"{self._parent}/*")
+        left = {f"{self._parent}/{path.rpartition('/')[2]}" for path in found}
+        return sorted(left - {self.folder(keep)})

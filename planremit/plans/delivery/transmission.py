@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.folders import WorkingFolders, job_folder, write_text
+from planremit.folders import WorkingFolders, job_folder, matching_paths, write_text
 from planremit.functions.crypto import Cipher
 from planremit.functions.measures import as_total, total
-from planremit.plans.reports.layout import parse_report
+from planremit.plans.reports.layout import HEADINGS, parse_report
 from planremit.plans.reports.weekly import write_weekly_report
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
+from planremit.sinks.csv import in_small_parts
 from planremit.sinks.encrypted import decrypt_files, encrypt_files
 from planremit.sinks.parquet import write_table
 from planremit.window import ReportWindow
@@ -61,53 +63,65 @@ def _stage(name: str, outcomes: dict[str, str]) -> Iterator[None]:
 
 
 class Transmitter:
-    """Sends weeks to an inbox under `folder`, and writes a note on each to `folder/status`.
+    """Sends weeks to an inbox in the job's folder, and writes a note on each to `status` there.
 
-    Plain text exists only in working folders that this object made. After each delivery it
-    removes those of its other weeks; what is left goes when the application ends.
+    Plain text exists only in `working`, which keeps the last week's files. After each delivery this
+    object removes the other weeks that it made. It never deletes what an earlier run left; the note
+    lists those folders under `left_behind`, and the clean-up then counts as incomplete.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        folder: str,
-        cipher: Cipher,
+        output_dir: str | None,
         plan: Plan = PLAN,
         *,
         test_mode: bool = False,
     ) -> None:
         self._spark = spark
         self._location = location
-        self._folder = folder
-        self._cipher = cipher
+        self._trial = not output_dir
+        self._folder = job_folder(spark, output_dir, "weekly_transmission")
         self._plan = plan
         self._inbox = TEST_INBOX if test_mode else INBOX
-        self._working = WorkingFolders(spark, "transmission")
+        self._working = WorkingFolders(spark, f"{self._folder}/working")
+
+    @cached_property
+    def _cipher(self) -> Cipher:
+        return Cipher.from_settings(self._spark, trial=self._trial)
+
+    def _delivered_name(self, report_name: str) -> str:
+        return f"{self._inbox}/{self._plan.employer_id}_{report_name}.aes"
 
     def send(self, run_date: date) -> Delivery:
         """Run all stages for one week. Sending a week again replaces its delivery."""
         spark, window = self._spark, ReportWindow.for_run(run_date)
         name = window.file_name
-        delivered_name = f"{self._inbox}/{self._plan.employer_id}_{name}.aes"
+        delivered_name = self._delivered_name(name)
         working = self._working.folder(name)
-        outcomes = dict.fromkeys(STAGES, "not run")
+        outcomes, left_behind = dict.fromkeys(STAGES, "not run"), []
         started = time.monotonic()
         try:
             with _stage("build", outcomes):
                 report = write_weekly_report(spark, self._location, window, working, self._plan)
             with _stage("encrypt", outcomes):
-                parts = encrypt_files(spark, report, name, self._cipher)
+                plain = in_small_parts(spark, report, HEADINGS.values())
+                parts = encrypt_files(spark, plain, name, self._cipher)
                 parts = write_table(parts, f"{report}.aes")
             with _stage("deliver", outcomes):
-                parts = write_table(parts, f"{self._folder}/{delivered_name}")
+                parts = write_table(parts, f"{self._folder}/{delivered_name}", aside=self._folder)
             with _stage("clean_up", outcomes):
-                self._working.remove_others(keep=name)
+                left_behind = self._working.remove_others(keep=name)
+            if left_behind:
+                outcomes["clean_up"] = "incomplete"
+                log.warning("plain reports of earlier runs remain in %s", ", ".join(left_behind))
         finally:
             note = {
                 "report_name": name,
                 "delivered_name": delivered_name,
                 "working_folder": working,
+                "left_behind": left_behind,
                 "stages": outcomes,
                 "elapsed_seconds": round(time.monotonic() - started, 3),
             }
@@ -116,6 +130,15 @@ class Transmitter:
             write_text(spark, path, json.dumps(note) + "\n")
         return Delivery(run_date, name, delivered_name, parts)
 
+    def delivered_files(self) -> dict[int, DataFrame]:
+        """The decrypted parts of every report in the inbox, by the end of its window."""
+        files = {}
+        for path in matching_paths(self._spark, f"{self._folder}/{self._delivered_name('*')}"):
+            if named := re.search(r"_(([0-9]{8})\.csv)\.aes$", path):
+                parts = self._spark.read.schema("part string, ciphertext binary").parquet(path)
+                files[int(named[2])] = decrypt_files(parts, named[1], self._cipher)
+        return files
+
     def receipt(self, delivery: Delivery) -> DataFrame:
         """One row with the totals of a delivery, taken from the inbox's own decrypted copy."""
         report = parse_report(decrypt_files(delivery.parts, delivery.report_name, self._cipher))
@@ -140,9 +163,7 @@ def weekly_transmission(
     plan: Plan = PLAN,
 ) -> DataFrame:
     """Build, encrypt and deliver the weekly file of each run date; return a receipt for each."""
-    folder = job_folder(spark, output_dir, "weekly_transmission")
-    cipher = Cipher.from_settings(spark, trial=not output_dir)
-    transmitter = Transmitter(spark, data_dir, folder, cipher, plan, test_mode=test_mode)
+    transmitter = Transmitter(spark, data_dir, output_dir, plan, test_mode=test_mode)
     deliveries = [transmitter.send(run_date) for run_date in dict.fromkeys(run_dates)]
     receipts = [transmitter.receipt(delivery) for delivery in deliveries]
     return reduce(DataFrame.unionByName, receipts)

@@ -74,6 +74,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, HEADINGS.values()).toDF(*HEADINGS)
 
 
-def parse_report(files: DataFrame) -> DataFrame:
-    """Like `read_report`, for decrypted files held in the column `content`."""
-    return parse_csv_files(files, HEADINGS.values()).toDF(*HEADINGS)
+def parse_report(files: DataFrame, *keep: str) -> DataFrame:
+    """Like `read_report`, for decrypted files held in the column `content`, followed by `keep`."""
+    return parse_csv_files(files, HEADINGS.values(), *keep).toDF(*HEADINGS, *keep)

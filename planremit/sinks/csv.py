@@ -6,13 +6,16 @@ single task has to write the whole of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Keeps every part small enough to be read or encrypted in one piece.
+from planremit.folders import exists, largest_file, published, write_text
+
+# These keep every part small enough to be read or encrypted in one piece.
 ROWS_PER_PART = 100_000
+BYTES_PER_PART = 64 << 20
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -30,12 +33,35 @@ def _text_schema(header: Iterable[str]) -> str:
     return ", ".join(f"`{name}` string" for name in header)
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write rows in place of the job's earlier output at `path`. No rows still give a header."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_PART)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.csv(path, mode="overwrite", header=True, emptyValue="")
+def _write(rows: DataFrame, path: str, rows_per_part: int, *partition_by: str) -> None:
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_part)
+    writer.partitionBy(*partition_by).csv(path, header=True, emptyValue="")
+
+
+def write_csv(
+    rows: DataFrame, path: str, partition_by: str | None = None, expected: Iterable[int] = ()
+) -> None:
+    """Write rows in place of the job's earlier output at `path`, which a failure leaves as it was.
+
+    No rows still give a header; with `partition_by`, one for each of its `expected` values.
+    """
+    spark = rows.sparkSession
+    with published(spark, path) as staged:
+        _write(rows, staged, ROWS_PER_PART, *filter(None, [partition_by]))
+        header = ",".join(name for name in rows.columns if name != partition_by) + "\n"
+        for value in expected:
+            if not exists(spark, folder := f"{staged}/{partition_by}={value}"):
+                write_text(spark, f"{folder}/part-00000.csv", header)
+
+
+def in_small_parts(spark: SparkSession, path: str, header: Collection[str]) -> str:
+    """`path`, or a new copy beside it if wide rows have made a part larger than BYTES_PER_PART."""
+    if largest_file(spark, path) <= BYTES_PER_PART:
+        return path
+    rows, copy = read_csv(spark, path, header), f"{path}.parts"
+    widest = rows.agg(F.max(F.octet_length(F.to_csv(F.struct("*"), _DIALECT)))).first()[0]
+    _write(rows, copy, max(1, (BYTES_PER_PART - len(",".join(header))) // (widest + 1) - 1))
+    return copy
 
 
 def read_csv(spark: SparkSession, path: str, header: Iterable[str]) -> DataFrame:
@@ -45,13 +71,13 @@ def read_csv(spark: SparkSession, path: str, header: Iterable[str]) -> DataFrame
     return rows.fillna("")
 
 
-def parse_csv_files(files: DataFrame, header: Iterable[str]) -> DataFrame:
-    """Like `read_csv`, for files that are held in the binary column `content` and not on disk."""
+def parse_csv_files(files: DataFrame, header: Iterable[str], *keep: str) -> DataFrame:
+    """Like `read_csv`, for files held in the binary column `content`; `keep` follows the fields."""
     records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
     return (
-        files.select(F.posexplode(records).alias("position", "record"))
+        files.select(F.posexplode(records).alias("position", "record"), *keep)
         .where(F.col("position") > 0)
-        .select(F.from_csv("record", _text_schema(header), _DIALECT).alias("fields"))
-        .select("fields.*")
+        .select(F.from_csv("record", _text_schema(header), _DIALECT).alias("fields"), *keep)
+        .select("fields.*", *keep)
         .fillna("")
     )

@@ -1,4 +1,4 @@
-"""Parquet outputs that a rerun replaces."""
+"""Parquet outputs that a rerun replaces, and that a failed one leaves as they were."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.folders import matching_paths
+from planremit.folders import matching_paths, published
 from planremit.sources.schemas import Table
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, aside: str | None = None
+) -> DataFrame:
     """Store rows in place of the job's earlier output, and return them as read back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with published(rows.sparkSession, path, aside) as staged:
+        rows.write.parquet(staged, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -39,6 +42,7 @@ class WeeklyStore:
     def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
         self._spark = spark
         self._table = table
+        self._folder = folder
         self._path = f"{folder}/{table.name}"
 
     def read(self) -> DataFrame:
@@ -50,7 +54,9 @@ class WeeklyStore:
     def replace_week(self, period_end: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of one week, even if there are none."""
         week = self._table.conform(rows.withColumn("period_end", F.lit(period_end)))
-        week.drop("period_end").write.parquet(f"{self._path}/period_end={period_end}", "overwrite")
+        path = f"{self._path}/period_end={period_end}"
+        with published(self._spark, path, self._folder) as staged:
+            week.drop("period_end").write.parquet(staged)
 
     def replace_weeks(self, period_ends: Iterable[int], rows: DataFrame) -> None:
         """Replace many weeks in one pass. A listed week without rows ends up empty."""

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from planremit.sinks import csv as csv_sink
 from planremit.sinks.csv import parse_csv_files, read_csv, write_csv
@@ -45,3 +46,10 @@ def test_another_header_is_an_error(spark, tmp_path):
     (tmp_path / "in.csv").write_text("id,right,left\n1,a,b\n")
     with pytest.raises(Py4JJavaError, match="header"):
         read_csv(spark, str(tmp_path), HEADER).collect()
+
+
+def test_failed_write_leaves_the_earlier_output(spark, tmp_path, output_dir):
+    write_csv(spark.range(2, numPartitions=1), output_dir)
+    with pytest.raises(Exception, match="disk full"):
+        write_csv(spark.range(2).select(F.raise_error("disk full").cast("string")), output_dir)
+    assert list(files_under(tmp_path).values()) == [b"id\n0\n1\n"]

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from planremit import folders
 from planremit.config import MissingSettingError
-from planremit.folders import WorkingFolders, shared_folder
+from planremit.folders import WorkingFolders, published, shared_folder
 from planremit.operators.lineage import materialize
 
 
@@ -26,7 +27,9 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://cluster:7077"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "k8s://cluster", "spark://cluster:7077", "local-cluster[2,1,1024]"]
+)
 def test_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(MissingSettingError, match="spark.checkpoint.dir"):
         shared_folder(session_without_shared_folder(master))
@@ -39,8 +42,32 @@ def test_single_machine_picks_one_temporary_folder(monkeypatch, tmp_path):
     assert shared_folder(session) == shared_folder(session)
 
 
-def test_working_folders_of_another_run_are_left_alone(spark):
-    mine, theirs = WorkingFolders(spark, "job"), WorkingFolders(spark, "job")
+def test_working_folders_of_another_run_are_left_alone_and_listed(spark, output_dir):
+    mine, theirs = WorkingFolders(spark, output_dir), WorkingFolders(spark, output_dir)
     paths = [Path(mine.folder("old")), Path(mine.folder("new")), Path(theirs.folder("old"))]
-    mine.remove_others(keep="new")
+    for path in paths:
+        path.mkdir(parents=True)
+    assert mine.remove_others(keep="new") == [str(paths[2])]
     assert [path.exists() for path in paths] == [False, True, True]
+
+
+def test_publishing_keeps_or_restores_the_earlier_output(spark, tmp_path, monkeypatch):
+    def publish(text):
+        with published(spark, str(tmp_path / "out")) as staged:
+            folders.write_text(spark, f"{staged}/part-0", text)
+
+    publish("first")
+    publish("second")
+    move = folders._move
+
+    def refuse_new_output(spark, source, target):
+        if "/_new-" in source:
+            raise OSError("disk full")
+        move(spark, source, target)
+
+    monkeypatch.setattr(folders, "_move", refuse_new_output)
+    with pytest.raises(OSError, match="disk full"):
+        publish("third")
+    files = tmp_path.rglob("part-0")
+    texts = {path.relative_to(tmp_path).parts[0]: path.read_text() for path in files}
+    assert texts == {"out": "second", "_superseded": "first"}

@@ -5,12 +5,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from planremit.config import MissingSettingError
 from planremit.functions.crypto import Cipher
 from planremit.plans.delivery import transmission
 from planremit.plans.delivery.transmission import TransmissionError, weekly_transmission
 from planremit.plans.reports.layout import HEADINGS
+from planremit.sinks import csv as csv_sink
 from planremit.sinks.encrypted import decrypt_files
 from tests.support import files_under, rows_of
 
@@ -39,7 +41,8 @@ def test_inbox_gets_only_ciphertext_of_the_exact_file(
     first, last = note(output_dir, 20210807), note(output_dir)
 
     assert deliveries(output_dir) == ["771202_20210807.csv.aes", "771202_20210814.csv.aes"]
-    assert not any(b"INGWIN8" in content for content in files_under(output_dir).values())
+    readable = [path for path, content in files_under(output_dir).items() if b"INGWIN8" in content]
+    assert all(path.startswith(last["working_folder"]) for path in readable)
     plain = sorted(files_under(f"{last['working_folder']}/20210814.csv").values())
     assert b"INGWIN8" in plain[0] and decrypted(spark, output_dir, encryption_key) == plain
 
@@ -86,6 +89,48 @@ def test_test_mode_uses_the_test_inbox(spark, empty_dir, output_dir):
     assert deliveries(output_dir) == [] and len(deliveries(output_dir, "testin")) == 1
 
 
-def test_real_delivery_needs_a_configured_key(spark, empty_dir, output_dir):
-    with pytest.raises(MissingSettingError, match="PLANREMIT_ENCRYPTION_SECRET"):
-        weekly_transmission(spark, empty_dir, output_dir=output_dir)
+def test_missing_key_fails_the_encrypt_stage_and_leaves_a_note(spark, empty_dir, output_dir):
+    with pytest.raises(TransmissionError, match="encrypt") as failure:
+        weekly_transmission(spark, empty_dir, run_dates=ONE_WEEK, output_dir=output_dir)
+    cause = failure.value.__cause__
+    assert isinstance(cause, MissingSettingError) and "PLANREMIT_ENCRYPTION_SECRET" in str(cause)
+    assert note(output_dir)["stages"]["encrypt"] == "failed: MissingSettingError"
+    assert deliveries(output_dir) == []
+
+
+@pytest.mark.usefixtures("encryption_key")
+def test_note_lists_the_working_files_that_an_earlier_call_left(spark, empty_dir, output_dir):
+    for run_date in (date(2021, 8, 9), *ONE_WEEK):
+        weekly_transmission(spark, empty_dir, run_dates=[run_date], output_dir=output_dir)
+    first, last = note(output_dir, 20210807), note(output_dir)
+    assert first["stages"]["clean_up"] == "done" and first["left_behind"] == []
+    assert last["stages"]["clean_up"] == "incomplete"
+    assert last["left_behind"] == [first["working_folder"]]
+    found = Path(output_dir, "weekly_transmission", "working").iterdir()
+    assert sorted(map(str, found)) == [*last["left_behind"], last["working_folder"]]
+
+
+@pytest.mark.usefixtures("encryption_key")
+def test_failed_redelivery_leaves_the_inbox_as_it_was(spark, empty_dir, output_dir, monkeypatch):
+    weekly_transmission(spark, empty_dir, run_dates=ONE_WEEK, output_dir=output_dir)
+    inbox, write = f"{output_dir}/weekly_transmission/incoming", transmission.write_table
+    delivered = files_under(inbox)
+
+    def write_or_fail(rows, path, **options):
+        failing = rows.withColumn("part", F.raise_error("disk full").cast("string"))
+        return write(failing if path.startswith(inbox) else rows, path, **options)
+
+    monkeypatch.setattr(transmission, "write_table", write_or_fail)
+    with pytest.raises(TransmissionError, match="deliver"):
+        weekly_transmission(spark, empty_dir, run_dates=ONE_WEEK, output_dir=output_dir)
+    assert delivered and files_under(inbox) == delivered
+
+
+def test_parts_with_wide_rows_are_cut_by_bytes_before_they_are_encrypted(
+    spark, hostile_dir, output_dir, encryption_key, monkeypatch
+):
+    whole = rows_of(weekly_transmission(spark, hostile_dir, run_dates=ONE_WEEK))
+    monkeypatch.setattr(csv_sink, "BYTES_PER_PART", 2000)
+    cut = weekly_transmission(spark, hostile_dir, run_dates=ONE_WEEK, output_dir=output_dir)
+    parts = decrypted(spark, output_dir, encryption_key)
+    assert rows_of(cut) == whole and len(parts) > 5 and max(map(len, parts)) <= 2000
