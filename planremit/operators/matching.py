@@ -41,6 +41,9 @@ def match_checks(
     postings: DataFrame,
     plan: Plan,
     company_measures: Callable[[Column], Sequence[Column]] = lambda own: (),
+    *,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """From `report_postings`: one row per employee and date with a check.
 
@@ -50,35 +53,40 @@ def match_checks(
     - `period_hours`: the largest sum of hours over the pairs of one deduction code.
 
     `company_measures` adds aggregates; it is given the test for rows of the employee's own company.
+    `by` names further columns within which postings are matched. If the postings are totals
+    already, `weight` names the column that says how many rows each stands for.
     """
 
+    def count(where: Column) -> Column:
+        return F.sum(F.when(where, F.col(weight)).otherwise(0)) if weight else F.count_if(where)
+
     def of_company(company_no: int) -> Column:
         own = F.col("company_no") == company_no
         return F.struct(
             F.lit(company_no).cast("long").alias("company_no"),
-            F.count_if(own & F.col("is_check")).alias("check_rows"),
+            count(own & F.col("is_check")).alias("check_rows"),
             F.zeroifnull(sum_hundredths("hours", own)).alias("hours"),
             *company_measures(own),
         )
 
-    by_number = postings.groupBy(*MATCH_KEY).agg(
+    by_number = postings.groupBy(*MATCH_KEY, *by).agg(
         F.array(*map(of_company, plan.companies)).alias("companies"),
-        F.array(*[F.count_if(F.col("ded_no") == code) for code in plan.codes]).alias("code_rows"),
-        F.count("ded_no").alias("deduction_rows"),
+        F.array(*[count(F.col("ded_no") == code) for code in plan.codes]).alias("code_rows"),
+        count(F.isnotnull("ded_no")).alias("deduction_rows"),
         sum_hundredths("amount", is_contribution(plan)).alias("contribution"),
         sum_hundredths("amount", is_loan_payment(plan)).alias("loan_payment"),
     )
 
     hours, checks = F.col("hours"), F.col("check_rows")
     # With negative hours, as on a void, the code with the fewest rows gives the largest sum.
-    weight = F.when(hours < 0, F.array_min(F.array_remove("code_rows", 0)))
-    weight = F.coalesce(weight, F.array_max("code_rows"))
+    repeats = F.when(hours < 0, F.array_min(F.array_remove("code_rows", 0)))
+    repeats = F.coalesce(repeats, F.array_max("code_rows"))
     figures = {
         "hours": hours,
         "contribution": F.zeroifnull("contribution") * checks,
         "loan_payment": F.zeroifnull("loan_payment") * checks,
         "paired_hours": hours * F.col("deduction_rows"),
-        "period_hours": hours * weight,
+        "period_hours": hours * repeats,
     }
     return (
         by_number.select("*", F.inline("companies"))
@@ -88,11 +96,13 @@ def match_checks(
     )
 
 
-def reported_pay_dates(postings: DataFrame, plan: Plan) -> DataFrame:
+def reported_pay_dates(
+    postings: DataFrame, plan: Plan, *, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The pay dates that reach the report, with their PERIOD_FIGURES and `paired_hours`."""
     return (
-        match_checks(postings, plan)
+        match_checks(postings, plan, by=by, weight=weight)
         .where(F.col("deduction_rows") > 0)
         .withColumn("period_hours", null_if_zero("period_hours"))
-        .select(*PAY_DATE, *PERIOD_FIGURES, "paired_hours")
+        .select(*PAY_DATE, *by, *PERIOD_FIGURES, "paired_hours")
     )

@@ -18,6 +18,7 @@ from planremit.functions.measures import (
     plan_totals,
     total,
 )
+from planremit.operators.lineage import materialize
 from planremit.operators.postings import on_real_dates, stack_postings
 from planremit.settings import PLAN, Plan
 from planremit.sinks.incremental import KeyedTable
@@ -76,8 +77,15 @@ def year_totals(history: DataFrame, deductions: DataFrame, plan: Plan = PLAN) ->
 
 
 def merge_load(table: KeyedTable, number: int, additions: DataFrame) -> None:
-    """Add one load's `year_totals` to the stored ones. A finished load is not applied again."""
-    stored = table.read().select(*EMPLOYEE_YEAR, F.struct(*MEASURES).alias("stored"))
+    """Add one load's `year_totals` to the stored ones, reading only those of its own keys.
+
+    A finished load is not applied again. One that was passed over raises `BatchOrderError`.
+    """
+    if table.holds(number):
+        return
+    additions = materialize(additions, "load-totals")
+    stored = table.read(scope=additions.select(*EMPLOYEE_YEAR))
+    stored = stored.select(*EMPLOYEE_YEAR, F.struct(*MEASURES).alias("stored"))
     sums = {name: F.col(name) + F.coalesce(f"stored.{name}", as_total(0)) for name in MEASURES}
     merged = additions.join(stored, EMPLOYEE_YEAR, "left")
     table.upsert(number, merged.withColumns(sums | {"last_load": F.lit(number)}))
@@ -95,7 +103,7 @@ def incremental_year_totals(
     payroll = Payroll(spark, data_dir)
     history, deductions = payroll.history(), payroll.deductions()
     folder = job_folder(spark, output_dir, "incremental_year_totals")
-    table = KeyedTable(spark, folder, YEAR_TOTALS, EMPLOYEE_YEAR)
+    table = KeyedTable(spark, folder, YEAR_TOTALS, EMPLOYEE_YEAR, bucket_by=EMPLOYEE)
     for load in loads:
         merge_load(table, load.number, year_totals(load.rows(history), load.rows(deductions), plan))
     return table.read()

@@ -20,15 +20,16 @@ class StoredMaster:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._entries = KeyedTable(spark, folder, Table("records", CHANGES.columns), ["mst_id"])
+        records = Table("records", CHANGES.columns)
+        self._entries = KeyedTable(spark, folder, records, ["mst_id"], bucket_by=["mst_id"])
 
     def start_from(self, master: DataFrame) -> None:
         """Store the first state; a table that has one stays as it is."""
         self._entries.upsert(0, as_first_entries(master))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of journal entries. Only the records that it changes are written."""
-        winners = superseding_entries(changes, self._entries.read())
+        """Apply a batch of journal entries. Only its own records are compared and written."""
+        winners = superseding_entries(changes, self._entries.read(scope=changes.select("mst_id")))
         self._entries.upsert(self._entries.next_batch_no(), winners)
 
     def read(self) -> DataFrame:

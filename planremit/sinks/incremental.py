@@ -3,37 +3,46 @@
 Each batch goes to a new folder and counts only once Spark has marked that folder finished. A
 stopped write therefore leaves the previous state readable, and a batch that is offered again is
 recognised by its number. One application writes a table at a time.
+
+A batch stores only what it changes. Every BATCHES_PER_SNAPSHOT batches the whole table is written
+out, so a reader opens a bounded number of folders, and older ones may be expired. Within a folder
+rows can be divided into buckets by a hash, and a reader of some keys opens their buckets alone.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planremit.folders import matching_paths
+from planremit.folders import matching_paths, read_text, write_text
+from planremit.operators.skew import lookup_join
 from planremit.sinks.parquet import empty_table
 from planremit.sources.schemas import Table
 
 log = logging.getLogger(__name__)
 
 BATCHES_PER_SNAPSHOT = 32
+# A new table gets this many buckets and keeps them.
+BUCKETS = 16
+
+
+class BatchOrderError(ValueError):
+    """A batch that was never applied is offered after a later one."""
 
 
 class BatchLog:
-    """An append-only table with one folder per batch."""
+    """An append-only table with one folder per batch, divided by `bucket` if rows have one."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, table: Table, partition_by: str | None = None
-    ) -> None:
-        self.partition_by = partition_by
+    def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
         self._spark = spark
-        self._table = table
         self._numbered = Table(table.name, {**table.columns, "batch_no": "bigint"})
-        self._path = f"{folder}/{table.name}"
+        self._path = path
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -41,63 +50,162 @@ class BatchLog:
         numbers = (int(re.search(r"=(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
         return sorted(number for number in numbers if before is None or number < before)
 
-    def append(self, batch_no: int, rows: DataFrame) -> bool:
-        """Store a batch unless it is there already; say whether it was written."""
-        if batch_no in self.batches():
-            return False
-        writer = self._table.conform(rows).write.mode("overwrite")
+    def append(self, batch_no: int, rows: DataFrame) -> None:
+        """Store a batch that is not finished yet."""
+        writer = rows.write.mode("overwrite").partitionBy(*{"bucket"} & set(rows.columns))
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/batch_no={batch_no}", partitionBy=self.partition_by)
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch_no))
         log.info("stored batch %d in %s", batch_no, self._path)
-        return True
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some batches, or of all finished ones, each with its `batch_no`."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
+    def read(self, batches: Sequence[int], buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some batches, or of some of their buckets, each with its `batch_no`."""
+        folders = [self._folder(number) for number in batches]
+        if folders and buckets is not None:
+            numbers, wanted = (",".join(map(str, listed)) for listed in (batches, buckets))
+            pattern = f"{self._path}/batch_no={{{numbers}}}/bucket={{{wanted}}}"
+            folders = matching_paths(self._spark, pattern)
+        if not folders:
             return empty_table(self._spark, self._numbered)
         reader = self._spark.read.schema(self._numbered.ddl).option("basePath", self._path)
-        folders = [f"{self._path}/batch_no={number}" for number in batches]
         return self._numbered.conform(reader.parquet(*folders))
 
+    def _folder(self, batch_no: int) -> str:
+        return f"{self._path}/batch_no={batch_no}"
+
 
-class KeyedTable:
-    """A table whose rows are inserted, updated and withdrawn by key. Keys are never null.
+class _BatchedTable(ABC):
+    """The newest snapshot and the batches since.
 
-    A batch stores only the rows that it changes, so its cost does not grow with the table. Readers
-    take each key's newest row. Every BATCHES_PER_SNAPSHOT batches the whole table is written out;
-    folders older than that snapshot are no longer read and may be expired.
+    `bucket_by` names the key columns that choose a row's bucket. `period` names a key column with
+    few values, such as a month; files are sorted by it so that Parquet can skip the other periods.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        period: str | None = None,
+    ) -> None:
+        self._spark = spark
         self._table = table
         self._keys = list(keys)
-        stored, path = {**table.columns, "withdrawn": "boolean"}, f"{folder}/{table.name}"
-        self._changes = BatchLog(spark, path, Table("changes", stored))
-        self._snapshots = BatchLog(spark, path, Table("snapshots", stored))
+        self._bucket_by = list(bucket_by)
+        self._periods = [period] if period else []
+        self._path = f"{folder}/{table.name}"
+        self._stored = Table(table.name, {**table.columns, **self._own_columns()})
+        self._snapshots = BatchLog(spark, f"{self._path}/snapshots", self._stored)
+
+    def _own_columns(self) -> dict[str, str]:
+        return {}
+
+    @abstractmethod
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """One stored row per key, from the rows of several batches."""
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def next_batch_no(self) -> int:
         """The number after that of the last finished batch; 0 for a new table."""
-        return max(self._changes.batches() + self._snapshots.batches(), default=-1) + 1
+        return max((last for _, last in self._applied()), default=-1) + 1
+
+    def holds(self, batch_no: int) -> bool:
+        """Whether a batch was applied. One that was passed over can no longer be, and raises."""
+        applied = self._applied()
+        if any(first <= batch_no <= last for first, last in applied):
+            return True
+        if batch_no < (applied[-1][1] if applied else 0):
+            raise BatchOrderError(
+                f"{self._table.name}: batch {batch_no} was never applied and is out of order; "
+                f"offer its rows as batch {self.next_batch_no()}"
+            )
+        return False
 
     def read(self, before: int | None = None, scope: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a batch. `scope` lists wanted values of some keys."""
+        """The table now, or as it was before a batch.
+
+        `scope` lists the wanted values of some keys, those of `bucket_by` and `period` among them.
+        It is read more than once, so it should come from a stored table.
+        """
+        return self._state(before, scope).select(*self._table.columns)
+
+    def written_by(self, batch_no: int) -> DataFrame:
+        """The rows that one batch brought."""
+        rows = self._changes(self._snapshots.batches(batch_no)[-1:]).read([batch_no])
+        return self._live(rows).select(*self._table.columns)
+
+    def _changes(self, snapshot: list[int]) -> BatchLog:
+        name = f"changes_after_{snapshot[0]}" if snapshot else "changes"
+        return BatchLog(self._spark, f"{self._path}/{name}", self._stored)
+
+    def _applied(self) -> list[list[int]]:
+        """The numbers of all batches ever applied, as ascending pairs of first and last."""
+        snapshot = self._snapshots.batches()[-1:]
+        applied = self._note(f"applied/{snapshot[0]}") if snapshot else []
+        for number in self._changes(snapshot).batches():
+            if applied and applied[-1][1] == number - 1:
+                applied[-1][1] = number
+            else:
+                applied.append([number, number])
+        return applied
+
+    def _note(self, name: str):
+        return json.loads(read_text(self._spark, f"{self._path}/{name}.json"))
+
+    def _leave_note(self, name: str, value) -> None:
+        write_text(self._spark, f"{self._path}/{name}.json", json.dumps(value))
+
+    def _bucket(self) -> Column:
+        keys = (F.col(name).cast(self._table.columns[name]) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*keys), F.lit(self._note("buckets")))
+
+    def _state(self, before: int | None = None, scope: DataFrame | None = None) -> DataFrame:
         snapshot = self._snapshots.batches(before)[-1:]
-        changes = [n for n in self._changes.batches(before) if not snapshot or n > snapshot[0]]
-        rows = self._changes.read(changes)
+        changes = self._changes(snapshot)
+        recent, buckets, periods = changes.batches(before), None, []
+        scoped = scope is not None and snapshot + recent
+        if scoped and self._bucket_by:
+            # Both lists are short: one is bounded by the buckets and one by the calendar.
+            wanted = map(F.collect_set, [self._bucket(), *self._periods])
+            buckets, *periods = scope.agg(*wanted).first()
+        rows = changes.read(recent, buckets)
         if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if scope is not None:
-            rows = rows.join(scope, scope.columns, "left_semi")
-        if len(snapshot + changes) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch_no"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where(~F.col("withdrawn")).select(*self._table.columns)
+            rows = rows.unionByName(self._snapshots.read(snapshot, buckets))
+        for name, values in zip(self._periods, periods):
+            rows = rows.where(F.col(name).isin(values))
+        if scoped:
+            rows = lookup_join(rows, scope.distinct(), scope.columns, "left_semi")
+        return self._live(self._combined(rows) if len(snapshot + recent) > 1 else rows)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = self._stored.conform(rows)
+        if not self._bucket_by:
+            return rows
+        rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return rows.sortWithinPartitions("bucket", *self._periods, *self._bucket_by)
+
+    def _apply(self, batch_no: int, changes: DataFrame) -> bool:
+        if self.holds(batch_no):
+            log.info("%s already holds batch %d", self._table.name, batch_no)
+            return False
+        snapshot = self._snapshots.batches()[-1:]
+        recent = self._changes(snapshot).batches()
+        if not snapshot + recent:
+            self._leave_note("buckets", BUCKETS)
+        # The snapshot precedes the batch, so a repeated batch still finds the state before it.
+        if len(recent) >= BATCHES_PER_SNAPSHOT:
+            self._leave_note(f"applied/{recent[-1]}", self._applied())
+            self._snapshots.append(recent[-1], self._laid_out(self._state()))
+            snapshot = recent[-1:]
+        self._changes(snapshot).append(batch_no, self._laid_out(changes))
+        return True
 
-    def written_by(self, batch_no: int) -> DataFrame:
-        """The rows that one batch inserted or updated."""
-        rows = self._changes.read([batch_no])
-        return rows.where(~F.col("withdrawn")).select(*self._table.columns)
+
+class KeyedTable(_BatchedTable):
+    """A table whose rows are inserted, updated and withdrawn by key. Keys are never null."""
 
     def upsert(self, batch_no: int, rows: DataFrame) -> bool:
         """Insert or update rows, at most one per key; say whether the batch was new."""
@@ -109,15 +217,24 @@ class KeyedTable:
         changes = rows.withColumn("withdrawn", F.lit(False)).join(stored_keys, self._keys, "full")
         return self._apply(batch_no, changes.fillna({"withdrawn": True}))
 
-    def _apply(self, batch_no: int, changes: DataFrame) -> bool:
-        snapshot = max(self._snapshots.batches(), default=-1)
-        recent = [number for number in self._changes.batches() if number > snapshot]
-        if batch_no <= snapshot or batch_no in recent:
-            log.info("%s already holds batch %d", self._table.name, batch_no)
-            return False
-        if recent and batch_no < recent[-1]:
-            raise ValueError(f"{self._table.name}: batch {batch_no} comes after batch {recent[-1]}")
-        # The snapshot precedes the batch, so a repeated batch still finds the state before it.
-        if len(recent) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.append(recent[-1], self.read().withColumn("withdrawn", F.lit(False)))
-        return self._changes.append(batch_no, changes)
+    def _own_columns(self) -> dict[str, str]:
+        return {"withdrawn": "boolean"}
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch_no"))
+        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("withdrawn"))
+
+
+class SummedTable(_BatchedTable):
+    """Totals per key, to which batches add. Every column that is not a key is summed."""
+
+    def add(self, batch_no: int, rows: DataFrame) -> bool:
+        """Add rows to the totals, without reading those; say whether the batch was new."""
+        return self._apply(batch_no, self._combined(rows))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        summed = (name for name in self._table.columns if name not in self._keys)
+        return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in summed))

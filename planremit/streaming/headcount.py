@@ -25,7 +25,7 @@ class Headcount:
 
     def __init__(self, spark: SparkSession, folder: str, plan: Plan = PLAN) -> None:
         self._plan = plan
-        self._records = KeyedTable(spark, folder, RECORDS, ["mst_id"])
+        self._records = KeyedTable(spark, folder, RECORDS, ["mst_id"], bucket_by=["mst_id"])
         self._counts = KeyedTable(spark, folder, COUNTS, list(GROUP))
 
     def apply(self, batch_no: int, changes: DataFrame) -> None:
@@ -39,13 +39,14 @@ class Headcount:
             text_or_empty(provider_status(self._plan)).alias("employee_status_code"),
             eligibility(self._plan).alias("emp_eligibility"),
         )
-        self._records.upsert(batch_no, superseding_entries(grouped, self._records.read(batch_no)))
+        stored = self._records.read(batch_no, scope=changes.select("mst_id"))
+        self._records.upsert(batch_no, superseding_entries(grouped, stored))
 
         def counted(records: DataFrame, weight: int) -> DataFrame:
             return records.where(~is_delete()).select(*GROUP, F.lit(weight).alias("record_count"))
 
         new = self._records.written_by(batch_no)
-        old = self._records.read(batch_no, scope=new.select("mst_id"))
+        old = stored.join(new, "mst_id", "left_semi")
         moves = counted(new, 1).union(counted(old, -1)).union(self._counts.read(batch_no))
         counts = moves.groupBy(*GROUP).agg(F.sum("record_count").alias("record_count"))
         self._counts.upsert(batch_no, counts)

@@ -13,7 +13,7 @@ from planremit.functions.dates import year_of
 from planremit.functions.measures import TOTAL_TYPE, as_total, is_contribution, total
 from planremit.operators.postings import on_real_dates
 from planremit.settings import PLAN, Plan
-from planremit.sinks.incremental import BatchLog, KeyedTable
+from planremit.sinks.incremental import KeyedTable, SummedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE, Table
 from planremit.streaming.runner import keep_derived
@@ -22,7 +22,7 @@ WARNING_SHARE = Decimal("0.9")
 
 EMPLOYEE_YEAR = [*EMPLOYEE, "plan_year"]
 _KEY_TYPES = DEDUCTIONS.types(*EMPLOYEE) | {"plan_year": "int"}
-CONTRIBUTIONS = Table("contributions", _KEY_TYPES | DEDUCTIONS.types("check_date", "amount"))
+CONTRIBUTIONS = Table("contributions", _KEY_TYPES | {"check_date": "int", "amount": TOTAL_TYPE})
 WARNINGS = Table(
     "warnings",
     {**_KEY_TYPES, "reached_date": "int", "total_then": TOTAL_TYPE, "year_total": TOTAL_TYPE},
@@ -63,8 +63,9 @@ def stream_limit_watch(
     contributions = on_real_dates(deductions.where(is_contribution(plan)))
     contributions = contributions.withColumn("plan_year", year_of("check_date"))
     folder = job_folder(spark, output_dir, "stream_limit_watch")
-    arrivals = BatchLog(spark, folder, CONTRIBUTIONS, partition_by="plan_year")
-    warnings = KeyedTable(spark, folder, WARNINGS, EMPLOYEE_YEAR)
+    keys = [*EMPLOYEE_YEAR, "check_date"]
+    totals = SummedTable(spark, folder, CONTRIBUTIONS, keys, bucket_by=EMPLOYEE, period="plan_year")
+    warnings = KeyedTable(spark, folder, WARNINGS, EMPLOYEE_YEAR, bucket_by=EMPLOYEE)
     derive = partial(limit_warnings, threshold=plan.year_limit * WARNING_SHARE)
-    keep_derived(contributions, folder, arrivals, warnings, EMPLOYEE_YEAR, derive)
+    keep_derived(contributions, folder, totals, warnings, EMPLOYEE_YEAR, derive)
     return warnings.read()

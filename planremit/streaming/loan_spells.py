@@ -10,14 +10,17 @@ from planremit.functions.dates import as_date
 from planremit.functions.measures import TOTAL_TYPE, is_loan_payment, total
 from planremit.operators.postings import on_real_dates
 from planremit.settings import PLAN, Plan
-from planremit.sinks.incremental import BatchLog, KeyedTable
+from planremit.sinks.incremental import KeyedTable, SummedTable
 from planremit.sources.payroll import Payroll
-from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE_CODE, Table
+from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE, EMPLOYEE_CODE, Table
 from planremit.streaming.runner import keep_derived
 
 MAX_GAP_DAYS = 35
 
-PAYMENTS = Table("payments", DEDUCTIONS.types(*EMPLOYEE_CODE, "check_date", "amount"))
+PAYMENT_KEY = [*EMPLOYEE_CODE, "check_date"]
+PAYMENTS = Table(
+    "payments", DEDUCTIONS.types(*PAYMENT_KEY) | {"row_count": "bigint", "amount": TOTAL_TYPE}
+)
 SPELLS = Table(
     "spells",
     {
@@ -32,12 +35,13 @@ SPELLS = Table(
 
 
 def repayment_spells(payments: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
-    """Per employee and loan code: each run of payments with no gap above `max_gap_days`."""
+    """Per employee and loan code: each run of payments with no gap above `max_gap_days`.
+
+    `payments` has the `row_count` and `amount` of each PAYMENT_KEY.
+    """
     by_date = Window.partitionBy(*EMPLOYEE_CODE).orderBy("check_date")
     return (
-        payments.groupBy(*EMPLOYEE_CODE, "check_date")
-        .agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
-        .withColumn("day", as_date("check_date"))
+        payments.withColumn("day", as_date("check_date"))
         .withColumn("gap", F.datediff("day", F.lag("day").over(by_date)))
         .withColumn("spell", F.count_if(F.col("gap") > max_gap_days).over(by_date))
         .groupBy(*EMPLOYEE_CODE, "spell")
@@ -64,7 +68,7 @@ def stream_loan_spells(
     deductions = Payroll(spark, data_dir).stream(DEDUCTIONS, files_per_batch)
     payments = on_real_dates(deductions.where(is_loan_payment(plan) & (F.col("amount") > 0)))
     folder = job_folder(spark, output_dir, "stream_loan_spells")
-    arrivals = BatchLog(spark, folder, PAYMENTS)
-    spells = KeyedTable(spark, folder, SPELLS, [*EMPLOYEE_CODE, "first_date"])
-    keep_derived(payments, folder, arrivals, spells, EMPLOYEE_CODE, repayment_spells)
+    totals = SummedTable(spark, folder, PAYMENTS, PAYMENT_KEY, bucket_by=EMPLOYEE)
+    spells = KeyedTable(spark, folder, SPELLS, [*EMPLOYEE_CODE, "first_date"], bucket_by=EMPLOYEE)
+    keep_derived(payments, folder, totals, spells, EMPLOYEE_CODE, repayment_spells)
     return spells.read()

@@ -19,15 +19,14 @@ from planremit.operators.matching import (
 )
 from planremit.operators.skew import join_records
 from planremit.settings import PLAN, Plan
-from planremit.sinks.incremental import BatchLog, KeyedTable
+from planremit.sinks.incremental import KeyedTable, SummedTable
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import DEDUCTIONS, HISTORY, PAY_DATE, Table
 from planremit.streaming.runner import keep_derived
 
+_KEY_TYPES = DEDUCTIONS.types(*PAY_DATE, "ded_no") | {"is_check": "boolean", "pay_month": "int"}
 POSTINGS = Table(
-    "postings",
-    DEDUCTIONS.types(*PAY_DATE, "ded_no", "amount")
-    | {"is_check": "boolean", "hours": TOTAL_TYPE, "pay_month": "int"},
+    "postings", _KEY_TYPES | {"row_count": "bigint", "hours": TOTAL_TYPE, "amount": TOTAL_TYPE}
 )
 FIGURES = Table("figures", HISTORY.types(*PAY_DATE) | dict.fromkeys(PERIOD_FIGURES, TOTAL_TYPE))
 
@@ -49,10 +48,12 @@ def stream_report_figures(
     streams = [payroll.stream(source, files_per_batch) for source in (HISTORY, DEDUCTIONS)]
     postings = report_postings(*streams, plan).withColumn("pay_month", month_partition())
     folder = job_folder(spark, output_dir, "stream_report_figures")
-    arrivals = BatchLog(spark, folder, POSTINGS, partition_by="pay_month")
+    number = ["employee_no"]
+    totals = SummedTable(spark, folder, POSTINGS, list(_KEY_TYPES), number, period="pay_month")
     figures = KeyedTable(spark, folder, FIGURES, PAY_DATE)
-    derive = partial(reported_pay_dates, plan=plan)
-    keep_derived(postings, folder, arrivals, figures, MATCH_KEY, derive, withdraws=False)
+    derive = partial(reported_pay_dates, plan=plan, weight="row_count")
+    group = [*MATCH_KEY, "pay_month"]
+    keep_derived(postings, folder, totals, figures, group, derive, withdraws=False)
     return join_records(payroll.master().where(in_reported_company(plan)), figures.read()).select(
         "mst_id", F.col("check_date").alias("period"), *PERIOD_FIGURES
     )

@@ -7,8 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planremit.operators.skew import salted_join
-from planremit.sinks.incremental import BatchLog, KeyedTable
+from planremit.sinks.incremental import KeyedTable, SummedTable
 
 
 def drain(
@@ -51,31 +50,24 @@ def keep_aggregate(totals: DataFrame, folder: str, table: KeyedTable) -> None:
 def keep_derived(
     stream: DataFrame,
     folder: str,
-    arrivals: BatchLog,
+    totals: SummedTable,
     table: KeyedTable,
     group: Sequence[str],
     derive: Callable[[DataFrame], DataFrame],
     *,
     withdraws: bool = True,
 ) -> None:
-    """Keep `table` equal to `derive(all rows so far)`, where one late row can rewrite a result.
+    """Keep `table` equal to `derive(totals so far)`, where one late row can rewrite a result.
 
-    `derive` must treat each `group` on its own. A batch is added to `arrivals`, and only the groups
-    that it touches are derived again, from those partitions of `arrivals` that it touches.
+    `derive` must treat each `group` on its own. A batch is added to `totals`, each row with a
+    `row_count` of one. Only the groups that it touches are derived again, from their own buckets.
     If new rows can never take a result away, `withdraws=False` saves looking for stale ones.
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        arrivals.append(batch_no, batch)
-        rows = arrivals.read([batch_no])
-        touched = rows.select(*group).distinct()
-        if earlier_batches := arrivals.batches(before=batch_no):
-            earlier = arrivals.read(earlier_batches)
-            if period := arrivals.partition_by:
-                # Partitions are years or months, so this list is bounded by the calendar.
-                periods = rows.agg(F.collect_set(period)).first()[0]
-                earlier = earlier.where(F.col(period).isin(periods))
-            rows = rows.unionByName(salted_join(earlier, touched, group, "left_semi"))
+        totals.add(batch_no, batch.withColumn("row_count", F.lit(1)))
+        touched = totals.written_by(batch_no).select(*group)
+        rows = totals.read(batch_no + 1, scope=touched if batch_no else None)
         if withdraws:
             table.replace(batch_no, touched, derive(rows))
         else:

@@ -10,30 +10,26 @@ from pyspark.sql import functions as F
 from planremit.folders import job_folder
 from planremit.functions.dates import epoch_seconds, month_partition
 from planremit.functions.measures import TOTAL_TYPE, is_plan_deduction, total
+from planremit.operators.lineage import materialize
 from planremit.operators.postings import stack_postings
 from planremit.operators.skew import salted_join
 from planremit.settings import PLAN, Plan
-from planremit.sinks.incremental import BatchLog, KeyedTable
+from planremit.sinks.incremental import KeyedTable, SummedTable
 from planremit.sources.payroll import Payroll
-from planremit.sources.schemas import DEDUCTIONS, HISTORY, PAY_DATE, Table
+from planremit.sources.schemas import DEDUCTIONS, EMPLOYEE, HISTORY, PAY_DATE, Table
 from planremit.streaming.runner import keep_derived
 
 TOLERANCE = timedelta(hours=72)
 
-POSTINGS = Table(
-    "postings",
-    DEDUCTIONS.types(*PAY_DATE, "posted_at", "amount")
-    | {"is_check": "boolean", "pay_month": "int"},
-)
-ALERTS = Table(
-    "alerts",
-    DEDUCTIONS.types(*PAY_DATE)
-    | {"row_count": "bigint", "amount": TOTAL_TYPE, "first_posted": "timestamp_ntz"},
-)
+_GROUP = DEDUCTIONS.types(*PAY_DATE) | {"pay_month": "int"}
+_KEY_TYPES = _GROUP | {"is_check": "boolean", "posted_at": "timestamp_ntz"}
+_TOTALS = {"row_count": "bigint", "amount": TOTAL_TYPE}
+POSTINGS = Table("postings", _KEY_TYPES | _TOTALS)
+ALERTS = Table("alerts", _GROUP | _TOTALS | {"first_posted": "timestamp_ntz"})
 
 
 def unmatched_deductions(postings: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
-    """Per pay date of stacked postings: the deductions with no check posted within `tolerance`.
+    """Per pay date of the POSTINGS: the deductions with no check posted within `tolerance`.
 
     Checks are reduced to the first and last posting in each stretch of twice the tolerance.
     Everything between those two is close to one of them, so a deduction is tested against a few
@@ -47,13 +43,13 @@ def unmatched_deductions(postings: DataFrame, tolerance: timedelta = TOLERANCE)
         .groupBy(*PAY_DATE, stretch.alias("stretch"))
         .agg((F.min(posted) - margin).alias("opens"), (F.max(posted) + margin).alias("closes"))
     )
-    withheld = postings.where(~F.col("is_check")).select(*PAY_DATE, "posted_at", "amount")
+    withheld = postings.where(~F.col("is_check"))
     covered = posted.between(F.col("opens"), F.col("closes"))
     return (
         salted_join(withheld, spans, PAY_DATE, "left_anti", condition=covered)
-        .groupBy(*PAY_DATE)
+        .groupBy(*_GROUP)
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             total("amount").alias("amount"),
             F.min(posted).alias("first_posted"),
         )
@@ -81,7 +77,11 @@ def stream_unmatched_deductions(
         .withColumn("pay_month", month_partition())
     )
     folder = job_folder(spark, output_dir, "stream_unmatched_deductions")
-    arrivals = BatchLog(spark, folder, POSTINGS, partition_by="pay_month")
-    alerts = KeyedTable(spark, folder, ALERTS, PAY_DATE)
-    keep_derived(postings, folder, arrivals, alerts, PAY_DATE, unmatched_deductions)
-    return alerts.read()
+    totals = SummedTable(spark, folder, POSTINGS, list(_KEY_TYPES), EMPLOYEE, period="pay_month")
+    alerts = KeyedTable(spark, folder, ALERTS, list(_GROUP), EMPLOYEE, period="pay_month")
+
+    def derive(touched: DataFrame) -> DataFrame:
+        return unmatched_deductions(materialize(touched, "touched-postings"))
+
+    keep_derived(postings, folder, totals, alerts, list(_GROUP), derive)
+    return alerts.read().drop("pay_month")

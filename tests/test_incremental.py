@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planremit.sinks import incremental
-from planremit.sinks.incremental import KeyedTable
+from planremit.sinks.incremental import BatchOrderError, KeyedTable, SummedTable
 from planremit.sources.schemas import Table
 from tests.support import rows_of
 
@@ -67,5 +67,29 @@ def test_snapshot_takes_over_from_older_batches(table, items, monkeypatch):
     assert rows_of(table.read()) == [(1, 1, "b"), (3, 1, "c")]
     assert rows_of(table.read(before=2)) == [(1, 1, "a")]
     folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"snapshots/batch_no=1", "changes/batch_no=2"}
+    assert folders == {"snapshots/batch_no=1", "changes_after_1/batch_no=2"}
     assert not table.upsert(0, items((9, 9, "ignored")))
+
+
+def test_skipped_batch_is_refused_before_and_after_a_snapshot(table, items, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES_PER_SNAPSHOT", 2)
+    table.upsert(0, items((0, 1, "a")))
+    for number in (2, 3, 4, 5):
+        table.upsert(number, items((number, 1, "a")))
+        with pytest.raises(BatchOrderError, match=f"batch 1 was never applied.*batch {number + 1}"):
+            table.upsert(1, items((1, 1, "late")))
+    assert all(table.holds(number) for number in (0, 2, 3, 4, 5)) and not table.holds(6)
+
+
+def test_totals_add_up_across_snapshots_and_keep_their_buckets(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES_PER_SNAPSHOT", 2)
+    sums = Table("sums", {"owner": "bigint", "month": "int", "amount": "bigint"})
+    table = SummedTable(spark, output_dir, sums, ["owner", "month"], ["owner"], period="month")
+    rows = spark.range(24).selectExpr("id % 6 AS owner", "id DIV 12 AS month", "1 AS amount")
+    for number in (0, 1, 1, 2):
+        table.add(number, rows)
+        monkeypatch.setattr(incremental, "BUCKETS", 5)
+    scope = spark.sql("SELECT 4 AS owner, 1 AS month")
+    assert rows_of(table.read(scope=scope)) == [(4, 1, 6)]
+    assert rows_of(table.read(before=2, scope=scope)) == [(4, 1, 4)]
+    assert rows_of(table.read(scope=scope.limit(0))) == []

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from planremit.catalog import JOBS, result_sql
+from planremit.sinks import incremental
 from planremit.sinks.incremental import BatchLog
 from planremit.streaming.limit_watch import stream_limit_watch
 from planremit.streaming.loan_spells import stream_loan_spells
@@ -87,3 +88,30 @@ def test_only_a_check_posted_within_72_hours_withdraws_an_alert(after_arrival):
     assert alerts(deductions=[deduction(1, 1, 20210813, 401, 10, posted)]) == [(posted,)]
     assert alerts(-just_too_far, just_too_far) == [(posted,)]
     assert alerts(timedelta(hours=72)) == []
+
+
+def test_one_new_row_reads_one_bucket_of_a_few_folders_however_long_the_history(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr(incremental, "BATCHES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(incremental, "BUCKETS", 4)
+    data_dir, read, opened = write_tables(tmp_path / "payroll"), BatchLog.read, []
+
+    def recording_read(log, batches, buckets=None):
+        rows = read(log, batches, buckets)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    for month in range(1, 11):
+        day = 20210001 + 100 * month
+        add_files(data_dir, deductions=[deduction(1, n % 20, day, 410, 1) for n in range(100)])
+        stream_loan_spells(spark, data_dir, output_dir=output_dir)
+    add_files(data_dir, deductions=[deduction(1, 7, 20211101, 410, 1)])
+    monkeypatch.setattr(BatchLog, "read", recording_read)
+    spells = stream_loan_spells(spark, data_dir, output_dir=output_dir)
+
+    totals = {path for path in opened if "/payments/" in path}
+    assert len(totals) == 3 and len({path.split("/")[-2] for path in totals}) == 1
+    # A bucket holds one total per employee and date, where 1,001 rows have arrived.
+    assert spark.read.parquet(*totals).count() < 100
+    assert rows_of(spells.where("employee_no = 7"), "pay_dates", "row_count") == [(11, 51)]
