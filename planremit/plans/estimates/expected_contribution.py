@@ -16,7 +16,8 @@ from planremit.window import date_number
 
 DEFAULT_LEARN_THROUGH = date(2021, 6, 30)
 MIN_CASES = 4
-RECENT_CASES = 7
+# A case weighs half as much as the one this many pay dates after it.
+HALF_LIFE_CASES = 3
 # An overtime hour pays half as much again, and so does a contribution that is a share of pay.
 OVERTIME_PREMIUM = 0.5
 # A flat amount is assumed only if its error is below this share of the other fit's.
@@ -43,39 +44,47 @@ def _cases(history: DataFrame, deductions: DataFrame, plan: Plan) -> DataFrame:
     )
 
 
+def _with_weighted_median(cases: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add each employee's smallest `value` at which half of their cases' `weight` is reached."""
+    employee = Window.partitionBy(*EMPLOYEE)
+    so_far = F.sum("weight").over(employee.orderBy(value))
+    reached = F.when(2 * so_far >= F.sum("weight").over(employee), value)
+    return cases.withColumn(name, reached).withColumn(name, F.min(name).over(employee))
+
+
 def expected_contributions(
     history: DataFrame, deductions: DataFrame, learn_through: date, plan: Plan = PLAN
 ) -> DataFrame:
     """Each later pay date's contribution beside the `predicted` one and the earlier mean.
 
-    People elect either a share of their pay or a flat amount. Both are fitted to each employee's
-    last RECENT_CASES pay dates up to `learn_through`, and the one that errs less there predicts.
-    Recent dates follow raises and new elections; medians ignore doubled and mistyped deductions.
+    People elect either a share of their pay or a flat amount. Both are fitted to all of an
+    employee's pay dates up to `learn_through`, and the one that errs less there predicts. Weights
+    that fade with age follow raises and new elections; medians ignore doubled and mistyped amounts.
     Employees with fewer than MIN_CASES earlier pay dates are left out.
     """
     employee = Window.partitionBy(*EMPLOYEE)
     newest_first = employee.orderBy(F.desc("check_date"))
     earlier = F.col("check_date") <= date_number(learn_through)
-    recent = earlier & (F.count_if(earlier).over(newest_first) <= RECENT_CASES)
+    age, amount = F.count_if(earlier).over(newest_first) - 1, F.col("contribution").cast("double")
     by_pay, flat = F.col("rate") * F.col("paid_hours"), F.col("flat")
 
     def error(estimate: Column) -> Column:
-        return F.sum(F.abs(F.col("recent") - estimate)).over(employee)
+        return F.sum(F.col("weight") * F.abs(amount - estimate)).over(employee)
 
     # With constant hours both fit alike, and a share of pay is by far the more common election.
     prefers_flat = error(flat) < error(by_pay) * FLAT_ADVANTAGE - 0.01
+    weight = F.when(earlier, F.pow(F.lit(0.5), age / HALF_LIFE_CASES))
+    cases = _cases(history, deductions, plan).withColumn("weight", weight)
+    cases = _with_weighted_median(cases, "rate", F.when(earlier, amount / F.col("paid_hours")))
     return (
-        _cases(history, deductions, plan)
-        .withColumn("recent", F.when(recent, F.col("contribution").cast("double")))
+        _with_weighted_median(cases, "flat", F.when(earlier, amount))
         .withColumns(
             {
                 "cases": F.count_if(earlier).over(employee),
                 "saved": F.sum(F.when(earlier, F.col("contribution"))).over(employee),
-                "rate": F.median(F.col("recent") / F.col("paid_hours")).over(employee),
-                "flat": F.median("recent").over(employee),
+                "predicted": F.when(prefers_flat, flat).otherwise(by_pay),
             }
         )
-        .withColumn("predicted", F.when(prefers_flat, flat).otherwise(by_pay))
         .where(~earlier & (F.col("cases") >= MIN_CASES))
         .withColumn("baseline", F.col("saved").cast("double") / F.col("cases"))
         .select(*PAY_DATE, "contribution", "baseline", "predicted")

@@ -22,8 +22,8 @@ DEFAULT_LEARN_THROUGH = date(2021, 6, 30)
 
 # A contributor has stopped if they contribute nothing in these months after the current one.
 OUTCOME_MONTHS = (4, 6)
-# A case teaches only once its outcome is known, and only for a year after that.
-TRAINING_MONTHS = (-OUTCOME_MONTHS[1] - 11, -OUTCOME_MONTHS[1])
+# A whole year of cases shows every season once.
+TRAINING_MONTHS = 12
 # Regular hours outside this range are voids or slipped decimal points.
 PLAUSIBLE_HOURS = (1, 100)
 TYPICAL_AGE, TYPICAL_TENURE = 42, 3
@@ -109,17 +109,20 @@ def stop_risks(
     deductions: DataFrame,
     learn_through: date,
     plan: Plan = PLAN,
+    training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """The `risk` of each employee who contributed in the month of `learn_through`.
 
-    A logistic regression learns from earlier months whose outcome was known by that day. Later
-    rows serve only `stopped`, the true outcome, which shows how well the risk did.
+    A logistic regression learns from the last `training_months` months whose outcome was known by
+    that day, which bounds its labelled rows. Later rows serve only `stopped`, the true outcome,
+    which shows how well the risk did.
     """
     today = F.lit(learn_through.isoformat()).cast("date")
     known = F.col("check_date") <= date_number(learn_through)
     contributions = deductions.where(is_contribution(plan) & (F.col("amount") > 0))
     cases = _monthly_cases(master, history.where(known), contributions.where(known), today, plan)
-    current, settled = F.col("month") == 0, F.col("month").between(*TRAINING_MONTHS)
+    current = F.col("month") == 0
+    settled = (-OUTCOME_MONTHS[1] - F.col("month")).between(0, training_months - 1)
     cases = cases.where(current | settled).select(*EMPLOYEE, "month", "lapsed", *FEATURES)
     cases = materialize(cases, "stop-risk-cases")
     risk = fit_probability(cases.where(settled), "lapsed", FEATURES)
@@ -143,7 +146,9 @@ def contribution_stop_risk(
     data_dir: str,
     *,
     learn_through: date = DEFAULT_LEARN_THROUGH,
+    training_months: int = TRAINING_MONTHS,
     plan: Plan = PLAN,
 ) -> DataFrame:
     """Estimate each current contributor's risk of stopping within the coming months."""
-    return stop_risks(*Payroll(spark, data_dir).report_sources(), learn_through, plan)
+    sources = Payroll(spark, data_dir).report_sources()
+    return stop_risks(*sources, learn_through, plan, training_months)
