@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from planremit.plans.audits import distortions, postings, runs, sample
 from planremit.plans.compliance import contributions, eligibility, loans
-from planremit.plans.delivery import preflight, protected_master, transmission
+from planremit.plans.delivery import preflight, protected_master, replies, transmission
 from planremit.plans.estimates import (
     employment_type,
     expected_contribution,
@@ -60,6 +60,7 @@ JOBS: dict[str, Job] = {
         summary.weekly_company_summary,
         preflight.weekly_report_preflight,
         transmission.weekly_transmission,
+        replies.provider_reply_reconciliation,
         protected_master.protected_master_export,
         snapshot.source_snapshot_load,
         exports.deduction_export_ingest,

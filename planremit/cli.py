@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from planremit.catalog import JOBS, Job
-from planremit.plans.delivery.replies import reconcile_replies
+from planremit.plans.estimates.stop_risk import TRAINING_MONTHS
 from planremit.plans.loading.exports import ingest_export_files
 from planremit.plans.loading.year_totals import Load
 from planremit.plans.reports.reruns import Run
@@ -29,9 +29,7 @@ def sql(
     return payroll_sql(Payroll(spark, data_dir), statement, run_date, plan)
 
 
-COMMANDS: dict[str, Job] = JOBS | {
-    job.__name__: job for job in (ingest_export_files, reconcile_replies, sql)
-}
+COMMANDS: dict[str, Job] = JOBS | {job.__name__: job for job in (ingest_export_files, sql)}
 
 
 def _moment(text: str) -> datetime | None:
@@ -59,6 +57,7 @@ def _options() -> dict[str, dict]:
         "run_date": dict(**day, default=today, help="default: today"),
         "run_dates": dict(**day, nargs="+", default=[today], help="default: today"),
         "learn_through": dict(**day, required=True, help="the last day that the model may see"),
+        "training_months": dict(type=int, default=TRAINING_MONTHS, help="months of labelled cases"),
         "sent": dict(type=_run, required=True, metavar="DATE,CUTOFF", help="the run as sent"),
         "runs": dict(type=_run, nargs="+", required=True, metavar="DATE[,CUTOFF]"),
         "loads": dict(type=_load, nargs="+", required=True, metavar="NUMBER,[SINCE],[UNTIL]"),

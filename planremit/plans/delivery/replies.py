@@ -1,114 +1,153 @@
-"""A transmitted report against what the provider says it booked.
+"""Every transmitted report against what the provider says it booked.
 
-Reply files are CSV with the REPLY_HEADINGS. A line answers for one account and pay date, that
-is, for all report rows with its first four fields. A later line replaces an earlier one.
+A reply answers one *line*: an account and pay date of one report, which stands for all the
+report's rows with that location and employee number. A later reply replaces an earlier one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planremit.folders import job_folder
-from planremit.functions.measures import TOTAL_TYPE, total
+from planremit.functions.dates import posted_before
+from planremit.functions.employee import location_code
+from planremit.functions.measures import as_total, total
+from planremit.operators.lineage import materialize
+from planremit.operators.matching import report_postings, reported_pay_dates
+from planremit.operators.run_calendar import join_covered
 from planremit.operators.skew import salted_join
-from planremit.plans.reports.layout import HEADINGS, read_report
-from planremit.sinks.csv import read_csv, write_csv
-from planremit.sinks.parquet import write_table
+from planremit.plans.delivery.transmission import DEFAULT_RUN_DATES, Transmitter
+from planremit.plans.reports.layout import HEADINGS, parse_report
+from planremit.settings import PLAN, Plan
+from planremit.sinks.csv import write_csv
+from planremit.sinks.parquet import empty_table, write_table
+from planremit.sources.payroll import Payroll
+from planremit.sources.schemas import EMPLOYEE, REPLIES, Table
 
-REPLY_HEADINGS = {
-    "period": "Period",
-    "location_code": "LocationCode",
-    "employee_no": "EmployeeNo",
-    "ssn": "SSN",
-    "status": "Status",
-    "reason": "Reason",
-    "cont_amount1": "ContAmount1",
-    "loan_pmt1": "LoanPmt1",
-    "replied_at": "RepliedAt",
-}
-ACCEPTED = "ACCEPTED"
+ACCEPTED, REJECTED = "A", "R"
+LINE = REPLIES.types("period_end", "location_code", "employee_no", "period")
 
-ACCOUNT_DATE = ["period", "location_code", "employee_no", "ssn"]
+_FILES = Table("files", {"period_end": "int", "content": "binary"})
 
 
-def _amount(name: str) -> Column:
-    """An empty amount is zero. An unreadable one is null, and so never equals what was sent."""
-    return F.when(F.trim(name) == "", "0").otherwise(F.col(name)).try_cast(TOTAL_TYPE)
+def delivered_rows(spark: SparkSession, files: Mapping[int, DataFrame]) -> DataFrame:
+    """The rows of each week's decrypted files, as text, with the `line` that each belongs to."""
+    weeks = (parts.select(F.lit(period_end), "content") for period_end, parts in files.items())
+    rows = parse_report(reduce(DataFrame.union, weeks, empty_table(spark, _FILES)), "period_end")
+    line = F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in LINE.items()))
+    return rows.withColumn("line", line)
 
 
-def _plain_number(name: str) -> Column:
-    """A key as the report writes it: the provider may pad it with spaces or zeros."""
-    return F.regexp_replace(F.trim(name), r"\A0+(?=[0-9])", "").alias(name)
+def delivered_lines(rows: DataFrame) -> DataFrame:
+    """What each line of `delivered_rows` amounts to."""
+    return rows.groupBy(*(f"line.{name}" for name in LINE)).agg(
+        F.count("*").alias("sent_rows"),
+        total(as_total(F.col("cont_amount1"))).alias("sent_contribution"),
+        total(as_total(F.col("loan_pmt1"))).alias("sent_loan"),
+    )
 
 
-def read_replies(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a reply file, or of a folder of them, as text."""
-    return read_csv(spark, path, REPLY_HEADINGS.values()).toDF(*REPLY_HEADINGS)
+def logged_lines(
+    master: DataFrame, history: DataFrame, deductions: DataFrame, runs: DataFrame, plan: Plan = PLAN
+) -> DataFrame:
+    """The lines of every logged run date, rebuilt from the postings that its last run saw."""
+    seen = join_covered(report_postings(history, deductions, plan), runs)
+    records = master.groupBy(*EMPLOYEE).agg(F.count("*").alias("sent_rows"))
+    return (
+        reported_pay_dates(seen.where(posted_before(F.col("cutoff"))), plan, by=["period_end"])
+        .join(records, EMPLOYEE)
+        .select(
+            "period_end",
+            location_code(plan).alias("location_code"),
+            "employee_no",
+            F.col("check_date").alias("period"),
+            "sent_rows",
+            as_total(F.col("contribution") * F.col("sent_rows")).alias("sent_contribution"),
+            as_total(F.col("loan_payment") * F.col("sent_rows")).alias("sent_loan"),
+        )
+    )
 
 
-def reply_differences(report: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per account and pay date on which report and last reply disagree.
+def reply_differences(sent: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row per line on which what was sent and the provider's last reply disagree.
 
-    `outcome` is `rejected` for any status but ACCEPTED, `altered` when other amounts were booked,
-    `unanswered` without a reply, and `unexpected` for a reply to something that was never sent.
+    `outcome` is the first that applies of: `unexpected`, a reply to a line that was never sent;
+    `unanswered`; `undated`, when a reply without a time contradicts the last one and so may have
+    replaced it; `rejected`; `unreadable`, a status that is neither; and `altered`, when other
+    amounts were booked. A missing amount is zero. At equal times the higher id is the later.
     """
-    sent = report.groupBy(*ACCOUNT_DATE).agg(
-        F.count("*").alias("sent_rows"),
-        total(_amount("cont_amount1")).alias("sent_contribution"),
-        total(_amount("loan_pmt1")).alias("sent_loan"),
+    answer = F.struct(
+        F.coalesce(F.upper(F.trim("status")), F.lit("")).alias("status"),
+        as_total(F.zeroifnull("booked_contribution")).alias("booked_contribution"),
+        as_total(F.zeroifnull("booked_loan")).alias("booked_loan"),
     )
-    # Of two replies with the same time, the rejection wins.
-    reply = F.struct(
-        F.col("replied_at").try_cast("timestamp_ntz").alias("replied_at"),
-        (F.trim("status") != ACCEPTED).alias("rejected"),
-        _amount("cont_amount1").alias("booked_contribution"),
-        _amount("loan_pmt1").alias("booked_loan"),
-        "reason",
+    undated = F.when(F.col("replied_at").isNull(), answer)
+    answered = replies.groupBy(*LINE).agg(
+        F.max(F.struct("replied_at", "reply_id", answer.alias("answer"), "reason")).alias("last"),
+        F.array(F.min(undated), F.max(undated)).alias("undated"),
     )
-    answered = (
-        replies.groupBy(*map(_plain_number, ACCOUNT_DATE))
-        .agg(F.max(reply).alias("reply"))
-        .select(*ACCOUNT_DATE, "reply.*")
+    last = F.col("last.answer")
+    as_sent = (last["booked_contribution"] == F.col("sent_contribution")) & (
+        last["booked_loan"] == F.col("sent_loan")
     )
-    same_contribution = F.col("sent_contribution").eqNullSafe(F.col("booked_contribution"))
-    same_loan = F.col("sent_loan").eqNullSafe(F.col("booked_loan"))
     outcome = (
         F.when(F.col("sent_rows").isNull(), "unexpected")
-        .when(F.col("rejected").isNull(), "unanswered")
-        .when(F.col("rejected"), "rejected")
-        .when(~(same_contribution & same_loan), "altered")
+        .when(last.isNull(), "unanswered")
+        .when(F.exists("undated", lambda other: other != last), "undated")
+        .when(last["status"] == REJECTED, "rejected")
+        .when(last["status"] != ACCEPTED, "unreadable")
+        .when(~as_sent, "altered")
     )
     return (
-        sent.join(answered, ACCOUNT_DATE, "full")
+        sent.join(answered, list(LINE), "full")
         .select(
-            *ACCOUNT_DATE,
+            *LINE,
             outcome.alias("outcome"),
-            "reason",
-            F.coalesce("sent_rows", F.lit(0)).alias("sent_rows"),
+            "last.reason",
+            F.zeroifnull("sent_rows").alias("sent_rows"),
             "sent_contribution",
-            "booked_contribution",
+            "last.answer.booked_contribution",
             "sent_loan",
-            "booked_loan",
+            "last.answer.booked_loan",
         )
         .where(F.col("outcome").isNotNull())
     )
 
 
-def rows_to_resend(report: DataFrame, differences: DataFrame) -> DataFrame:
-    """The report's rejected and altered rows. An unanswered row may yet be booked, so it waits."""
-    failed = differences.where(F.col("outcome").isin("rejected", "altered")).select(*ACCOUNT_DATE)
-    return salted_join(report, failed, ACCOUNT_DATE, "left_semi").select(*HEADINGS)
+def rows_to_resend(delivered: DataFrame, differences: DataFrame) -> DataFrame:
+    """The rejected and altered `delivered_rows`. Any other may be booked, so it waits."""
+    failed = differences.where(F.col("outcome").isin("rejected", "altered"))
+    failed = failed.select(F.struct(*LINE).alias("line"))
+    return salted_join(delivered, failed, ["line"], "left_semi").select(*HEADINGS, "period_end")
 
 
-def reconcile_replies(
-    spark: SparkSession, report_path: str, replies_path: str, *, output_dir: str | None = None
+def provider_reply_reconciliation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, plan: Plan = PLAN
 ) -> DataFrame:
-    """Compare a weekly file with the provider's replies, and write the rows to send again."""
-    report = read_report(spark, report_path)
-    report_name = report_path.rstrip("/").rpartition("/")[2]
-    folder = f"{job_folder(spark, output_dir, 'reconcile_replies')}/replies_to_{report_name}"
-    differences = reply_differences(report, read_replies(spark, replies_path))
-    differences = write_table(differences, f"{folder}/differences")
-    write_csv(rows_to_resend(report, differences).toDF(*HEADINGS.values()), f"{folder}/resend.csv")
+    """Compare all transmitted reports with the provider's replies; write the rows to send again.
+
+    A week that `weekly_transmission` delivered under `output_dir` is read back from its ciphertext.
+    Any other logged week is rebuilt from the sources with today's records, and has no rows to
+    resend; `basis` says which it was. A trial first delivers the default weeks to its own inbox.
+    """
+    transmitter = Transmitter(spark, data_dir, output_dir, plan)
+    for run_date in () if output_dir else DEFAULT_RUN_DATES:
+        transmitter.send(run_date)
+    files = transmitter.delivered_files()
+    delivered = materialize(delivered_rows(spark, files), "delivered-rows")
+
+    payroll, was_delivered = Payroll(spark, data_dir), F.col("period_end").isin(list(files))
+    logged = logged_lines(*payroll.report_sources(), payroll.runs(), plan).where(~was_delivered)
+    sent = delivered_lines(delivered).unionByName(logged)
+    differences = reply_differences(sent, payroll.replies())
+    basis = F.when(was_delivered, "delivery").otherwise("run_log")
+
+    folder = job_folder(spark, output_dir, "provider_reply_reconciliation")
+    differences = write_table(differences.withColumn("basis", basis), f"{folder}/differences")
+    resend = rows_to_resend(delivered, differences).toDF(*HEADINGS.values(), "period_end")
+    write_csv(resend, f"{folder}/resend", partition_by="period_end")
     return differences

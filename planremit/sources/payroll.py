@@ -85,3 +85,7 @@ class Payroll:
     def companies(self) -> DataFrame:
         """The report settings of each company."""
         return self.read(schemas.COMPANIES)
+
+    def replies(self) -> DataFrame:
+        """The provider's answers to the lines of the weekly reports."""
+        return self.read(schemas.REPLIES)

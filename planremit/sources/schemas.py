@@ -6,12 +6,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DecimalType, FractionalType, StringType
 
 # Employee numbers recur across companies, so only the pair names an employee.
 EMPLOYEE = ["company_no", "employee_no"]
 PAY_DATE = [*EMPLOYEE, "check_date"]
 EMPLOYEE_CODE = [*EMPLOYEE, "ded_no"]
 
+# Hours and money are kept to this many decimals.
+DECIMALS = 2
+
 
 class MissingColumnError(ValueError):
     """A source lacks a column that its schema declares."""
@@ -40,11 +44,27 @@ class Table:
             raise MissingColumnError(f"{self.name} lacks the columns {', '.join(missing)}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns, in their order and with their types."""
+        """Exactly the declared columns, in their order and with their types.
+
+        A value with more decimals than its column keeps fails the job, since rounding row by row
+        would change the totals.
+        """
         self.check(rows)
-        return rows.selectExpr(
-            *[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        found = {field.name.lower(): field.dataType for field in rows.schema}
+        casts = (f"{self._cast(name, found[name])} AS {name}" for name in self.columns)
+        return rows.selectExpr(*casts)
+
+    def _cast(self, name: str, found: DataType) -> str:
+        cast = f"CAST({name} AS {self.columns[name]})"
+        finer = isinstance(found, FractionalType | StringType) and not (
+            isinstance(found, DecimalType) and found.scale <= DECIMALS
         )
+        if not (finer and self.columns[name].startswith("decimal")):
+            return cast
+        exact = "decimal(38,18)" if isinstance(found, StringType) else found.simpleString()
+        lossy = f"try_cast({cast} AS {exact}) IS DISTINCT FROM CAST({name} AS {exact})"
+        error = f"{self.name}.{name} holds a value with more than {DECIMALS} decimals"
+        return f"if({lossy}, raise_error('{error}'), {cast})"
 
 
 MASTER = Table(
@@ -125,4 +145,20 @@ COMPANIES = Table(
     },
 )
 
-TABLES = (MASTER, HISTORY, DEDUCTIONS, CHANGES, EXPORT_LINES, RUNS, COMPANIES)
+REPLIES = Table(
+    "provider_replies",
+    {
+        "reply_id": "bigint",
+        "period_end": "int",
+        "location_code": "int",
+        "employee_no": "bigint",
+        "period": "int",
+        "status": "string",
+        "reason": "string",
+        "booked_contribution": "decimal(11,2)",
+        "booked_loan": "decimal(11,2)",
+        "replied_at": "timestamp_ntz",
+    },
+)
+
+TABLES = (MASTER, HISTORY, DEDUCTIONS, CHANGES, EXPORT_LINES, RUNS, COMPANIES, REPLIES)

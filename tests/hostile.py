@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from planremit.window import date_number
-from tests.support import change, check, deduction, record
+from tests.support import change, check, deduction, record, reply
 
 COMPANIES = [1, 1, 1, 30, 30, 2, 0]
 EMPLOYEES = [-4, 0, 1, 2, 3, 4, 5, 6, 7, 999, 2**40]
@@ -44,7 +44,7 @@ EXPORT_FIELDS = [
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all seven tables, by the names that `write_tables` takes."""
+    """Rows for all eight tables, by the names that `write_tables` takes."""
     rng = random.Random(seed)
     pick = rng.choice
     fridays = [date_number(date(2020, 1, 3) + timedelta(weeks=week)) for week in range(0, 104, 3)]
@@ -99,6 +99,15 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         line = pick([",".join(fields)] * 8 + ["", "  ", ";".join(fields), ",".join(fields) + ","])
         return line + pick(["", "", "", "\r", "\r\r", "\r\n"])
 
+    def answer(reply_id: int) -> dict:
+        reported = [(20210807, 20210806), (20210814, 20210813), (20210703, 20210630)]
+        period_end, period = pick(reported)
+        line = period_end, pick([1, 1, 2, 9]), pick(EMPLOYEES), pick([period] * 9 + [20210231])
+        status = pick([None, "", "??", "R", "r", "a", "A "] + ["A"] * 7)
+        moment = pick([None, *(datetime(2021, 8, 17, 9, 0, 0, micro) for micro in (0, 0, 1, 2))])
+        loan = pick([None, 0, 25])
+        return reply(reply_id, line, status, pick(AMOUNTS), moment, loan, pick(TEXTS))
+
     run_dates = [date(2020, 12, 31), date(2021, 1, 1), date(2021, 1, 2), date(2021, 3, 3)]
     run_dates += [date(2021, 8, 16), date(2021, 8, 17), date(2021, 1, 3)]
     run_dates += [date(2021, 1, 4) + timedelta(weeks=week) for week in range(45) if week % 5 != 4]
@@ -127,4 +136,5 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             dict(company_no=30, employer_id=500, location_code=4, salaried_week_hours=0),
             dict(company_no=77, employer_id=700),
         ],
+        replies=with_copies(list(map(answer, rng.sample(range(1000), 200)))),
     )

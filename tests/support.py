@@ -26,6 +26,7 @@ TABLES = {
     "export_lines": schemas.EXPORT_LINES,
     "runs": schemas.RUNS,
     "companies": schemas.COMPANIES,
+    "replies": schemas.REPLIES,
 }
 
 _ARROW_TYPES = {
@@ -94,6 +95,12 @@ def change(change_id, change_type, changed_at, mst_id, **fields) -> dict:
     return dict(**entry, mst_id=mst_id, **fields)
 
 
+def reply(reply_id, line, status, contribution, replied_at, loan=None, reason=None) -> dict:
+    """`line` is the report's window end, the location, the employee number and the pay date."""
+    values = reply_id, *line, status, reason, number(contribution), number(loan), replied_at
+    return dict(zip(schemas.REPLIES.columns, values))
+
+
 def add_files(folder: Path | str, **rows_by_table: list[dict]) -> None:
     """Add one Parquet file to each named table; columns left out of a row are null."""
     for key, rows in rows_by_table.items():

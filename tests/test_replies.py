@@ -1,47 +1,77 @@
-"""Reconciling a report with the provider's replies, which are made up for the test."""
+"""Reconciling delivered reports with the provider's replies, which are made up for the test."""
 
-from planremit.plans.delivery.replies import REPLY_HEADINGS, reconcile_replies
+from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
+
+from planremit.plans.delivery.replies import provider_reply_reconciliation
+from planremit.plans.delivery.transmission import weekly_transmission
 from planremit.plans.reports.layout import read_report
-from planremit.plans.reports.weekly import weekly_report
-from tests.support import check, deduction, record, rows_of, write_tables
-
-REPLIES = """\
-20210813,1,1,012345678,ACCEPTED,,10,,2021-08-17 09:00:00
-20210813,1,1,012345678,ACCEPTED,,10,,2021-08-17 09:00:00
-20210813,1,2,,REJECTED,"no account, no number",,,2021-08-17 09:00:00
-20210813,1,3,,ACCEPTED,,9.99,0.00,2021-08-17 09:00:00
-20210813,1,5,,ACCEPTED,,10.00,0.00,2021-08-18 09:00:00
-20210813,1,5,,REJECTED,closed,,,2021-08-17 09:00:00
-20210813,1,6,,ACCEPTED,,ten,0.00,someday
-20210813,1,7,,ACCEPTED,,10.00,0.00,2021-08-17 09:00:00
-20210813,1,99,,ACCEPTED,,10.00,0.00,2021-08-17 09:00:00
-"""
-
-
-def test_each_kind_of_difference_is_found_and_failures_are_resent(spark, tmp_path, output_dir):
-    employees = range(1, 8)
-    master = [record(1, ssn="012345678"), *map(record, employees[1:]), record(8, employee_no=7)]
+from tests.support import add_files, check, deduction, record, reply, rows_of, write_tables
+
+MONDAY, TUESDAY = datetime(2021, 8, 23, 9), datetime(2021, 8, 24, 9)
+
+
+def line(employee_no: int, period: int = 20210813) -> tuple:
+    return period + 1, 1, employee_no, period
+
+
+REPLIES = [
+    *(reply(n, line(n, 20210806), "A", 10, MONDAY) for n in (1, 3, 4, 5, 6, 8)),
+    reply(2, line(2, 20210806), "r", None, MONDAY, reason="closed"),
+    reply(7, line(7, 20210806), "A", 20, None),
+    *[reply(11, line(1), "a ", 10, MONDAY)] * 2,
+    reply(12, line(2), "R", None, MONDAY, reason="no account, no number"),
+    reply(13, line(3), "A", 9.99, MONDAY, loan=0),
+    reply(14, line(5), "A", 10, TUESDAY),
+    reply(15, line(5), "R", None, MONDAY, reason="closed"),
+    reply(16, line(6), "A", 10, MONDAY),
+    reply(17, line(6), "R", None, None, reason="closed"),
+    reply(18, line(7), "A", 10, MONDAY),
+    reply(19, line(8), "??", 10, MONDAY),
+    reply(20, line(99), "A", 10, MONDAY),
+    reply(21, line(1, 20210730), "A", 4, MONDAY),
+]
+
+
+@pytest.mark.usefixtures("encryption_key")
+def test_all_weeks_are_held_to_what_was_really_sent(spark, tmp_path, output_dir):
+    employees, days = range(1, 9), (20210806, 20210813)
     data_dir = write_tables(
         tmp_path / "payroll",
-        master=master,
-        history=[check(1, employee, 20210813) for employee in employees],
-        deductions=[deduction(1, employee, 20210813, 401, 10) for employee in employees],
+        master=[*map(record, employees), record(9, employee_no=7)],
+        history=[check(1, n, day) for n in employees for day in days] + [check(1, 1, 20210730)],
+        deductions=[deduction(1, n, day, 401, 10) for n in employees for day in days]
+        + [deduction(1, 1, 20210730, 401, 3), deduction(1, 1, 20210730, 401, 1, MONDAY)],
+        runs=[dict(run_id=1, run_date=date(2021, 8, 2), started_at=datetime(2021, 8, 2, 6))],
+        replies=REPLIES,
     )
-    report = weekly_report(spark, data_dir, output_dir=output_dir)
-    replies = tmp_path / "replies.csv"
-    replies.write_text(",".join(REPLY_HEADINGS.values()) + "\n" + REPLIES)
-
-    report_path = f"{output_dir}/weekly_report/20210814.csv"
-    differences = reconcile_replies(spark, report_path, str(replies), output_dir=output_dir)
-    columns = ("employee_no", "outcome", "reason", "sent_contribution", "booked_contribution")
-    assert [(*row[:4], str(row[4])) for row in rows_of(differences, *columns)] == [
-        ("2", "rejected", "no account, no number", 10, "0.00"),
-        ("3", "altered", "", 10, "9.99"),
-        ("4", "unanswered", None, 10, "None"),
-        ("6", "altered", "", 10, "None"),
-        ("7", "altered", "", 20, "10.00"),
-        ("99", "unexpected", "", None, "10.00"),
+    weekly_transmission(spark, data_dir, output_dir=output_dir)
+    # Posted after the delivery, so the provider cannot have booked it.
+    add_files(data_dir, deductions=[deduction(1, 1, 20210813, 402, 500)])
+
+    differences = provider_reply_reconciliation(spark, data_dir, output_dir=output_dir)
+    columns = "period_end employee_no outcome reason sent_contribution booked_contribution basis"
+    assert rows_of(differences, *columns.split()) == [
+        (20210731, 1, "altered", None, 3, 4, "run_log"),
+        (20210807, 2, "rejected", "closed", 10, 0, "delivery"),
+        (20210814, 2, "rejected", "no account, no number", 10, 0, "delivery"),
+        (20210814, 3, "altered", None, 10, Decimal("9.99"), "delivery"),
+        (20210814, 4, "unanswered", None, 10, None, "delivery"),
+        (20210814, 6, "undated", None, 10, 10, "delivery"),
+        (20210814, 7, "altered", None, 20, 10, "delivery"),
+        (20210814, 8, "unreadable", None, 10, 10, "delivery"),
+        (20210814, 99, "unexpected", None, None, 10, "delivery"),
     ]
-    resend = f"{output_dir}/reconcile_replies/replies_to_20210814.csv/resend.csv"
-    failed = report.where("employee_no IN ('2', '3', '6', '7')")
-    assert rows_of(read_report(spark, resend)) == rows_of(failed)
+
+    def resent(period_end: int) -> list[tuple]:
+        path = f"{output_dir}/provider_reply_reconciliation/resend/period_end={period_end}"
+        return rows_of(read_report(spark, path), "employee_no", "cont_amount1")
+
+    assert resent(20210807) == [("2", "10.00")]
+    assert resent(20210814) == [("2", "10.00"), ("3", "10.00"), ("7", "10.00"), ("7", "10.00")]
+
+
+def test_nothing_delivered_and_nothing_answered(spark, empty_dir, output_dir):
+    assert rows_of(provider_reply_reconciliation(spark, empty_dir, output_dir=output_dir)) == []
