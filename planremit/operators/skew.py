@@ -25,13 +25,15 @@ def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def _slices_per_bucket(rows: DataFrame, bucket: Column) -> DataFrame:
+def _slices_per_bucket(rows: DataFrame, *buckets: Column) -> DataFrame:
     """A single row with the array `slices`, which holds one number per bucket."""
     large = F.collect_list(F.when(F.col("count") > MIN_SLICE_ROWS, F.struct("bucket", "count")))
     slice_rows = F.greatest(F.sum("count") * 2 / KEY_BUCKETS, F.lit(MIN_SLICE_ROWS))
     slices = "int(ceil(coalesce(try_element_at(large, bucket), 1) / slice_rows))"
+    bucket = F.explode(F.array(*buckets)) if len(buckets) > 1 else buckets[0]
     return (
-        rows.groupBy(bucket.alias("bucket"))
+        rows.select(bucket.alias("bucket"))
+        .groupBy("bucket")
         .count()
         .agg(slice_rows.alias("slice_rows"), F.map_from_entries(large).alias("large"))
         .selectExpr(
@@ -50,8 +52,14 @@ def slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     The result can be used on any frame that has the key columns.
     """
-    bucket = _bucket(rows, keys)
-    return F.coalesce(F.get(_slices_per_bucket(rows, bucket).scalar(), bucket), F.lit(1))
+    return slice_counts(rows, keys)[0]
+
+
+def slice_counts(rows: DataFrame, *key_sets: Sequence[str]) -> list[Column]:
+    """`slice_count` for each of several sets of keys, from a single pass over the rows."""
+    buckets = [_bucket(rows, keys) for keys in key_sets]
+    slices = _slices_per_bucket(rows, *buckets)
+    return [F.coalesce(F.get(slices.scalar(), bucket), F.lit(1)) for bucket in buckets]
 
 
 def has_crowded_keys(rows: DataFrame, keys: Sequence[str]) -> bool:

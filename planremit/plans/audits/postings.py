@@ -9,7 +9,7 @@ from planremit.functions.dates import as_date
 from planremit.functions.measures import as_total, is_plan_deduction
 from planremit.operators.lineage import materialize
 from planremit.operators.postings import on_real_dates
-from planremit.operators.skew import salted_join
+from planremit.operators.skew import lookup_join, salted_join
 from planremit.settings import PLAN, Plan
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import EMPLOYEE_CODE, PAY_DATE
@@ -46,7 +46,7 @@ def excess_copies(history: DataFrame, deductions: DataFrame, plan: Plan = PLAN)
     )
     surplus = F.col("copies") - F.greatest("checks", F.lit(1))
     return (
-        repeated.join(checks, PAY_DATE, "left")
+        salted_join(repeated, checks, PAY_DATE, "left")
         .where(surplus > 0)
         .select(
             *PAY_DATE,
@@ -65,13 +65,17 @@ def traced_refunds(deductions: DataFrame, plan: Plan = PLAN) -> DataFrame:
     """Each refund with the latest date, on or before it, that has exactly the opposite amount.
 
     Refunds and originals of one size are lined up by date, one row per date, and the last
-    original's date is carried forward. No refund is ever compared with all earlier payments.
+    original's date is carried forward. No refund is ever compared with all earlier payments,
+    and payments of a size that their series never refunds are dropped at once.
     """
     same_size = Window.partitionBy(*SERIES, "size").orderBy("check_date")
     paid_on = F.when(F.col("has_original"), F.col("check_date"))
+    rows = on_real_dates(deductions.where(is_plan_deduction(plan)))
+    rows = rows.select(*PAY_DATE, "ded_no", "amount", F.abs("amount").alias("size"))
+    refunded = materialize(rows.where("amount < 0").select(*SERIES, "size").distinct(), "refunded")
     return (
-        on_real_dates(deductions.where(is_plan_deduction(plan) & (F.col("amount") != 0)))
-        .groupBy(*PAY_DATE, "ded_no", F.abs("amount").alias("size"))
+        lookup_join(rows, refunded, [*SERIES, "size"], "left_semi")
+        .groupBy(*PAY_DATE, "ded_no", "size")
         .agg(
             F.count_if(F.col("amount") < 0).alias("reversal_rows"),
             F.bool_or(F.col("amount") > 0).alias("has_original"),

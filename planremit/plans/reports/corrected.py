@@ -14,7 +14,7 @@ from planremit.functions.measures import as_total, null_if_zero
 from planremit.operators.lineage import materialize
 from planremit.operators.matching import PERIOD_FIGURES
 from planremit.operators.postings import pay_date_totals
-from planremit.operators.skew import join_records
+from planremit.operators.skew import join_records, lookup_join
 from planremit.plans.reports.layout import to_layout
 from planremit.plans.reports.preaggregated import service_hours
 from planremit.plans.reports.weekly import credit_salaried
@@ -67,7 +67,7 @@ def employer_figures(
             "period_hours": null_if_zero("period_hours"),
         }
     )
-    rows = figures.join(companies, "company_no")
+    rows = lookup_join(figures, companies, ["company_no"])
     week_hours = F.coalesce("salaried_week_hours", F.lit(plan.salaried_week_hours))
     return credit_salaried(rows, week_hours.cast("long") * window.whole_weeks, plan)
 
@@ -82,7 +82,7 @@ def weekly_report_corrected(
 ) -> DataFrame:
     """Write the weekly file with nothing counted twice and with trailing-year hours."""
     window = ReportWindow.for_run(run_date)
-    sources = read_reported(spark, data_dir, window.trailing_year, plan)
+    sources = read_reported(spark, data_dir, window.trailing_year, plan, window.week)
     rows = materialize(corrected_figures(*sources, window, plan), "corrected-figures")
 
     folder = job_folder(spark, output_dir, "weekly_report_corrected")
@@ -112,11 +112,14 @@ def weekly_report_all_employers(
     output_dir: str | None = None,
     plan: Plan = PLAN,
 ) -> DataFrame:
-    """Write one corrected weekly file per employer, with settings from the company table."""
+    """Write one corrected weekly file per employer, with settings from the company table.
+
+    An employer with nothing to report gets a file with just the header.
+    """
     window = ReportWindow.for_run(run_date)
     payroll = Payroll(spark, data_dir)
-    sources = payroll.report_sources(window.trailing_year)
-    figures = employer_figures(*sources, payroll.companies(), window, plan)
+    postings = payroll.history(window.trailing_year), payroll.deductions(window.week)
+    figures = employer_figures(payroll.master(), *postings, payroll.companies(), window, plan)
     # Gathering an employer's rows keeps its files few; Spark still splits a large employer.
     rows = materialize(figures.hint("rebalance", "employer_id"), "employer-figures")
 
@@ -128,10 +131,12 @@ def weekly_report_all_employers(
     }
     files = to_layout(rows.withColumns(provider_fields(plan) | company_fields), plan, "employer")
     folder = job_folder(spark, output_dir, "weekly_report_all_employers")
+    employers = payroll.companies().select("employer_id").distinct().toLocalIterator()
     write_csv(
         files.withColumnRenamed("employer", "employer_id"),
         f"{folder}/period_end={window.end}",
         partition_by="employer_id",
+        expected=(row.employer_id for row in employers),
     )
     return rows.select(
         "employer_id",

@@ -144,5 +144,5 @@ def preaggregated_report_as_written(
 ) -> DataFrame:
     """List this year's checks of employees who both contributed and repaid a loan this week."""
     window = ReportWindow.for_run(run_date)
-    sources = read_reported(spark, data_dir, window.trailing_year, plan)
+    sources = read_reported(spark, data_dir, window.trailing_year, plan, window.week)
     return borrower_checks(*sources, window, plan)

@@ -16,7 +16,7 @@ from planremit.functions.measures import TOTAL_TYPE, as_total
 from planremit.operators.matching import PERIOD_FIGURES, report_postings, reported_pay_dates
 from planremit.operators.run_calendar import join_covered, with_windows
 from planremit.operators.skew import join_records
-from planremit.plans.reports.weekly import credit_salaried, weekly_figures
+from planremit.plans.reports.weekly import credit_salaried, figures_of_postings, weekly_figures
 from planremit.settings import PLAN, Plan
 from planremit.sinks.parquet import WeeklyStore
 from planremit.sources.payroll import Payroll
@@ -85,20 +85,28 @@ def figures_of_all_runs(
     return rows.select(*STORED_WEEKS.columns)
 
 
-def amendments(sent: DataFrame, current: DataFrame) -> DataFrame:
-    """Each record and period that was `added`, `removed` or `changed` since a report was sent.
+def amendments(
+    master: DataFrame, history: DataFrame, deductions: DataFrame, sent: Run, plan: Plan = PLAN
+) -> DataFrame:
+    """Each record and period that was `added` or `changed` since a report was sent.
 
-    Both frames hold weekly figures. The result has each figure's change, absent ones being zero.
+    The result has each figure's change, absent ones being zero. Both versions of the week come from
+    one reading of the sources, in which a posting that the run saw counts for both.
     """
-    key = ["mst_id", "period"]
-    both = sent.select(*key, F.struct(*FIGURES).alias("sent")).join(
-        current.select(*key, F.struct(*FIGURES).alias("current")), key, "full"
-    )
-    amendment = (
-        F.when(F.col("sent").isNull(), "added")
-        .when(F.col("current").isNull(), "removed")
-        .otherwise("changed")
+    seen = F.lit(True) if sent.cutoff is None else posted_before(wall_clock(sent.cutoff))
+    versions = F.when(seen, F.lit([False, True])).otherwise(F.lit([False]))
+    postings = report_postings(history, deductions, plan).withColumn("as_sent", F.explode(versions))
+    window = ReportWindow.for_run(sent.run_date)
+    key, as_sent = ["mst_id", "period"], F.col("as_sent")
+    both = (
+        figures_of_postings(master, postings, window, plan, by=["as_sent"])
+        .groupBy(*key)
+        .agg(
+            F.max(F.when(as_sent, F.struct(*FIGURES))).alias("sent"),
+            F.max(F.when(~as_sent, F.struct(*FIGURES))).alias("current"),
+        )
     )
+    amendment = F.when(F.col("sent").isNull(), "added").otherwise("changed")
     changes = [
         as_total(F.zeroifnull(f"current.{name}") - F.zeroifnull(f"sent.{name}")).alias(
             f"{name}_change"
@@ -114,9 +122,7 @@ def weekly_report_amendments(
 ) -> DataFrame:
     """List what late postings have changed in a week since it was sent, to decide on a rerun."""
     window = ReportWindow.for_run(sent.run_date)
-    sources = Payroll(spark, data_dir).report_sources(window.year_to_date)
-    current = figures_of_run(*sources, Run(sent.run_date), plan)
-    return amendments(figures_of_run(*sources, sent, plan), current)
+    return amendments(*Payroll(spark, data_dir).report_sources(window.year_to_date), sent, plan)
 
 
 def weekly_report_rerun(
@@ -128,11 +134,11 @@ def weekly_report_rerun(
     plan: Plan = PLAN,
 ) -> DataFrame:
     """Redo runs in order, each replacing its own stored week and no other; return the store."""
-    sources = Payroll(spark, data_dir).report_sources()
     store = report_store(spark, output_dir)
     for run in runs:
-        period_end = ReportWindow.for_run(run.run_date).end
-        store.replace_week(period_end, figures_of_run(*sources, run, plan))
+        window = ReportWindow.for_run(run.run_date)
+        sources = Payroll(spark, data_dir).report_sources(window.year_to_date)
+        store.replace_week(window.end, figures_of_run(*sources, run, plan))
     return store.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from planremit.settings import DEFAULT_RUN_DATE, PLAN, Plan
 from planremit.sources.payroll import Payroll
 from planremit.sources.schemas import TABLES
-from planremit.window import ReportWindow
+from planremit.window import DateRange, ReportWindow
 
 COMPANY_WEEK = """
     WITH postings AS (
@@ -20,10 +21,10 @@ COMPANY_WEEK = """
         WHERE check_date BETWEEN :window_start AND :window_end
         UNION ALL
         SELECT company_no, employee_no, NULL,
-               if(array_contains(:loan_codes, ded_no), 'loan', 'contribution'), amount
+               if(ded_no IN (:loan_codes), 'loan', 'contribution'), amount
         FROM {deductions}
         WHERE check_date BETWEEN :window_start AND :window_end
-          AND array_contains(:plan_codes, ded_no)
+          AND ded_no IN (:plan_codes)
     ), employees AS (
         SELECT company_no, bool_or(kind = 'check') AS paid, sum(hours) AS hours,
                sum(if(kind = 'contribution', amount, NULL)) AS saved,
@@ -32,7 +33,7 @@ COMPANY_WEEK = """
         GROUP BY company_no, employee_no
     )
     SELECT company_no,
-           array_contains(:companies, company_no) AS reported,
+           company_no IN (:companies) AS reported,
            count_if(paid) AS paid_employees,
            count_if(saved > 0) AS contributors,
            count_if(repaid > 0) AS borrowers,
@@ -44,12 +45,16 @@ COMPANY_WEEK = """
 """
 
 
-def payroll_sql(payroll: Payroll, text: str, run_date: date, plan: Plan = PLAN) -> DataFrame:
+def payroll_sql(
+    payroll: Payroll, text: str, run_date: date, plan: Plan = PLAN, dates: DateRange | None = None
+) -> DataFrame:
     """Run a Spark SQL statement over the payroll tables, which it names in braces.
 
     It may use the numbers `:window_start`, `:window_end`, `:year_start`, `:trailing_start` and
     `:whole_weeks`, and the arrays `:companies`, `:plan_codes`, `:contribution_codes` and
     `:loan_codes`. They are bound as values and never pasted into the text. Double other braces.
+    `IN (:array)` binds the elements singly, so that the test reaches the scan. `dates` limits
+    checks and deductions to a range, and leaves the folders of other years unopened.
     """
     window = ReportWindow.for_run(run_date)
     lists = {
@@ -66,7 +71,16 @@ def payroll_sql(payroll: Payroll, text: str, run_date: date, plan: Plan = PLAN)
         "whole_weeks": window.whole_weeks,
         **{name: F.lit(list(values)) for name, values in lists.items()},
     }
-    tables = {table.name: payroll.read(table) for table in TABLES if f"{{{table.name}}}" in text}
+    for name, values in lists.items():
+        elements = {f"{name}_{place}": value for place, value in enumerate(values)}
+        markers = ", ".join(f":{element}" for element in elements) or "SELECT 0 WHERE false"
+        text = re.sub(rf"(?i)\bIN\s*\(\s*:{name}\s*\)", f"IN ({markers})", text)
+        parameters |= elements
+    tables = {
+        table.name: payroll.read(table, dates if "check_date" in table.columns else None)
+        for table in TABLES
+        if f"{{{table.name}}}" in text
+    }
     return payroll.spark.sql(text, args=parameters, **tables)
 
 
@@ -74,4 +88,5 @@ def weekly_company_summary(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, plan: Plan = PLAN
 ) -> DataFrame:
     """Sum up each company's week of people, hours and plan money, as a cover sheet to the file."""
-    return payroll_sql(Payroll(spark, data_dir), COMPANY_WEEK, run_date, plan)
+    week = ReportWindow.for_run(run_date).week
+    return payroll_sql(Payroll(spark, data_dir), COMPANY_WEEK, run_date, plan, week)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,15 +42,22 @@ def weekly_figures(
     money, and an hour counts once for each deduction of its date. `corrected_figures` counts
     everything once.
     """
-    postings = report_postings(history, deductions, plan).where(dated(window.year_to_date))
-    pay_dates = reported_pay_dates(postings, plan)
+    return figures_of_postings(master, report_postings(history, deductions, plan), window, plan)
+
+
+def figures_of_postings(
+    master: DataFrame, postings: DataFrame, window: ReportWindow, plan: Plan, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `weekly_figures` of `report_postings`, separately for each value of the columns `by`."""
+    pay_dates = reported_pay_dates(postings.where(dated(window.year_to_date)), plan, by=by)
+    employee = [*EMPLOYEE, *by]
     # Spark narrows each use separately: the pass over the whole year never reads an amount, and
     # the pass that does reads only the week.
-    year = pay_dates.groupBy(*EMPLOYEE).agg(total("paired_hours").alias("ytd_hours"))
+    year = pay_dates.groupBy(*employee).agg(total("paired_hours").alias("ytd_hours"))
     week = pay_dates.where(dated(window.week)).select(
-        *EMPLOYEE, F.col("check_date").alias("period"), *PERIOD_FIGURES
+        *employee, F.col("check_date").alias("period"), *PERIOD_FIGURES
     )
-    rows = join_records(master.where(in_reported_company(plan)), week.join(year, EMPLOYEE))
+    rows = join_records(master.where(in_reported_company(plan)), week.join(year, employee))
     return credit_salaried(rows, window.whole_weeks * plan.salaried_week_hours, plan)
 
 

@@ -2,18 +2,25 @@
 
 import inspect
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from planremit import ReportWindow
 from planremit.catalog import JOBS
+from planremit.plans.audits.postings import reversal_matching
 from planremit.plans.audits.runs import unreported_deductions
 from planremit.plans.audits.sample import audit_sample
 from planremit.plans.ledgers.hours import eligibility_hours_reached, ytd_ledger
 from planremit.plans.loading.snapshot import source_snapshot_load
+from planremit.plans.reports.extract import payroll_extract
+from planremit.plans.reports.reruns import weekly_report_amendments, weekly_report_rerun
+from planremit.plans.reports.summary import weekly_company_summary
 from planremit.plans.reports.weekly import weekly_figures
+from planremit.sinks.incremental import KeyedTable
+from planremit.sinks.parquet import WeeklyStore
 from planremit.sources.payroll import Payroll
+from tests.support import add_files, change, check, record, write_tables
 
 WINDOW = ReportWindow.for_run(date(2021, 8, 16))
 
@@ -56,10 +63,59 @@ def test_weekly_report_reads_amounts_for_its_week_only(spark, hostile_dir, plan_
     assert "In(ded_no, [401,402,410,411])" in year and "posted_at" not in plan
 
 
-def test_landed_tables_are_pruned_by_year(spark, hostile_dir, output_dir, plan_of):
+def test_landed_tables_are_pruned_by_year(spark, hostile_dir, output_dir, plan_of, monkeypatch):
     source_snapshot_load(spark, hostile_dir, output_dir=output_dir)
-    history = Payroll(spark, f"{output_dir}/source_snapshot_load").history(WINDOW.year_to_date)
-    assert re.search(r"PartitionFilters: \[.*check_year#\d+ >= 2021", plan_of(history))
+    landed = f"{output_dir}/source_snapshot_load"
+    frames = [Payroll(spark, landed).history(WINDOW.year_to_date)]
+    frames.append(weekly_company_summary(spark, landed))
+    monkeypatch.setattr(WeeklyStore, "replace_week", lambda store, week, rows: frames.append(rows))
+    weekly_report_rerun(spark, landed)
+    for frame in frames:
+        assert re.search(r"PartitionFilters: \[.*check_year#\d+ >= 2021", plan_of(frame))
+
+
+def test_lists_of_codes_in_sql_reach_the_scan(spark, hostile_dir, plan_of):
+    assert "In(ded_no, [401,402,410,411])" in plan_of(weekly_company_summary(spark, hostile_dir))
+
+
+@pytest.mark.parametrize("job", [payroll_extract, weekly_report_amendments])
+def test_large_tables_are_scanned_twice_at_most(spark, hostile_dir, plan_of, session_settings, job):
+    # Only without adaptive execution does a plan show its reused subqueries before it runs.
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(job(spark, hostile_dir))
+    assert plan.count("deductions.parquet") == plan.count("pay_history.parquet") == 2
+
+
+def test_payments_that_are_never_refunded_are_not_shuffled(spark, hostile_dir, plan_of):
+    plan = plan_of(reversal_matching(spark, hostile_dir))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize(
+    "name", ["incremental_year_totals", "employee_master_merge", "stream_eligible_headcount"]
+)
+def test_merges_pick_their_keys_below_the_window(
+    spark, tmp_path, output_dir, plan_of, monkeypatch, name
+):
+    moments = [datetime(2020, 1, 1), datetime(2021, 1, 1), datetime(2021, 9, 1)]
+    data_dir = write_tables(
+        tmp_path / "payroll",
+        master=[record(1)],
+        history=[check(1, 1, 20200103, posted_at=moment) for moment in moments],
+        changes=[change(1, "U", moments[0], 1)],
+    )
+    written, upsert = [], KeyedTable.upsert
+
+    def recording_upsert(table, batch_no, rows):
+        written.append(rows)
+        return upsert(table, batch_no, rows)
+
+    monkeypatch.setattr(KeyedTable, "upsert", recording_upsert)
+    JOBS[name](spark, data_dir, output_dir=output_dir)
+    add_files(data_dir, changes=[change(2, "U", moments[1], 1)])
+    JOBS[name](spark, data_dir, output_dir=output_dir)
+    plan = plan_of([rows for rows in written if "record_count" not in rows.columns][-1])
+    assert plan.index("Window") < plan.index("LeftSemi") and "/bucket=" in plan
 
 
 @pytest.mark.parametrize("job", [ytd_ledger, eligibility_hours_reached])

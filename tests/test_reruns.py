@@ -3,8 +3,12 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from planremit.plans.audits.runs import late_posting_corrections
+from planremit.plans.reports import reruns
+from planremit.plans.reports.corrected import weekly_report_all_employers
+from planremit.plans.reports.layout import read_report
 from planremit.plans.reports.reruns import Run, weekly_report_backfill, weekly_report_rerun
 from tests.support import check, deduction, files_under, record, rows_of, write_tables
 
@@ -59,6 +63,36 @@ def test_backfill_after_a_partial_run_stores_each_week_once(spark, data_dir, out
         assert money(store) == [(20210807, 15), (20210814, 20)]
 
 
+@pytest.mark.parametrize(
+    "job, figures, options",
+    [
+        (weekly_report_rerun, "figures_of_run", {"runs": [SECOND, Run(FIRST.run_date)]}),
+        (weekly_report_backfill, "figures_of_all_runs", {}),
+    ],
+)
+def test_stop_in_mid_write_leaves_the_sent_weeks_and_a_restart_stores_each_once(
+    spark, data_dir, output_dir, job, figures, options
+):
+    weekly_report_rerun(spark, data_dir, runs=[FIRST, SECOND], output_dir=output_dir)
+    sent, compute = files_under(output_dir), getattr(reruns, figures)
+    hours = F.when(F.col("period") > 20210807, F.raise_error("executor lost")).otherwise(1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="executor lost"):
+        patch.setattr(reruns, figures, lambda *args: compute(*args).withColumn("ytd_hours", hours))
+        job(spark, data_dir, output_dir=output_dir, **options)
+    assert files_under(output_dir) == sent
+
+    restarted = job(spark, data_dir, output_dir=output_dir, **options)
+    assert money(restarted) == [(20210807, 15), (20210814, 20)]
+
+
+def test_employer_without_rows_gets_a_header(spark, hostile_dir, output_dir):
+    weekly_report_all_employers(spark, hostile_dir, output_dir=output_dir)
+    week = f"{output_dir}/weekly_report_all_employers/period_end=20210814"
+    (content,) = files_under(f"{week}/employer_id=700").values()
+    assert content.count(b"\n") == 1 and read_report(spark, f"{week}/employer_id=700").isEmpty()
+    assert all(other.startswith(content) for other in files_under(week).values())
+
+
 def test_backfill_empties_logged_weeks_without_rows_only(spark, data_dir, tmp_path, output_dir):
     weekly_report_backfill(spark, data_dir, output_dir=output_dir)
     emptied = write_tables(tmp_path / "emptied", runs=RUN_LOG[:1])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from planremit.operators import skew
 from planremit.operators.skew import (
     KEY_BUCKETS,
     MAX_BROADCAST_ROWS,
@@ -11,8 +12,30 @@ from planremit.operators.skew import (
     salted_join,
     slice_count,
 )
+from planremit.plans.audits.postings import excess_copies
+from planremit.plans.reports.corrected import employer_figures
+from planremit.settings import DEFAULT_RUN_DATE
+from planremit.sinks.parquet import empty_table
+from planremit.sources.schemas import COMPANIES, DEDUCTIONS, HISTORY, MASTER
+from planremit.window import ReportWindow
 from tests.support import rows_of
 
+PLAIN_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+def rows_per_task(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def generated(spark, table, size: int, **values: str):
+    """Rows made from their number `id`; the other columns are null."""
+    rows = spark.range(size).withColumns({name: F.expr(value) for name, value in values.items()})
+    return table.conform(rows.unionByName(empty_table(spark, table), allowMissingColumns=True))
+
 
 @pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -54,21 +77,39 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
 
 @pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "exact copies"])
 def test_key_with_a_third_of_the_rows_does_not_end_up_in_one_task(spark, session_settings, value):
-    session_settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
+    session_settings(PLAIN_SHUFFLES)
     rows = spark.range(900_000, numPartitions=64)
     rows = rows.selectExpr("if(id % 3 = 0, 999, id % 50000) AS key", f"{value} AS value")
     lookup = spark.range(50_000).selectExpr("id AS key")
-    per_task = salted_join(rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
-    sizes = [row["count"] for row in per_task.collect()]
+    sizes = rows_per_task(salted_join(rows, lookup, ["key"]))
     assert sum(sizes) == 900_000 and max(sizes) < 90_000
 
 
+def test_pay_date_with_a_third_of_the_duplicates_is_split(spark, session_settings, monkeypatch):
+    session_settings(PLAIN_SHUFFLES)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 500)
+    key = dict(company_no="1", employee_no="if(id % 3 = 0, 0, id)", check_date="20210813")
+    deductions = generated(spark, DEDUCTIONS, 60_000, **key, ded_no="401", amount="id + 1")
+    history = generated(spark, HISTORY, 60_000, **key)
+    sizes = rows_per_task(excess_copies(history, deductions.union(deductions)))
+    assert sum(sizes) == 60_000 and max(sizes) < 6000
+
+
+def test_company_with_a_third_of_the_records_is_split(spark, session_settings, monkeypatch):
+    session_settings(PLAIN_SHUFFLES)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 500)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    key = dict(company_no="if(id % 3 = 0, 0, id % 200)", employee_no="id", check_date="20210813")
+    tables = (
+        generated(spark, MASTER, 60_000, **key, mst_id="id"),
+        generated(spark, HISTORY, 60_000, **key),
+        generated(spark, DEDUCTIONS, 60_000, **key, ded_no="401"),
+        generated(spark, COMPANIES, 200, company_no="id"),
+    )
+    sizes = rows_per_task(employer_figures(*tables, ReportWindow.for_run(DEFAULT_RUN_DATE)))
+    assert sum(sizes) == 60_000 and max(sizes) < 6000
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_lookup_is_repeated_only_for_crowded_keys(spark):
     rows = spark.range(60 * KEY_BUCKETS).selectExpr("if(id % 3 = 0, 1, id) AS key")
