@@ -67,7 +67,9 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def from_binary(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    values: pa.Array | pa.ChunkedArray, dtype=np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """Strings or binaries without nulls as one array of `dtype`, and each value's bounds in it."""
     values = values.cast(pa.large_binary())
     if isinstance(values, pa.ChunkedArray):

@@ -184,8 +184,8 @@ def drop_repeated_lines(
             return _remove_lines(texts, dropped.to_pylist())
 
         probes = store(lines.drop("first_in_text").withColumn("shard", shard), "line-probes")
-        dropped = store(_probe_at_shards(probes, index, min_documents).toDF(key, numbers), "dropped")
-        documents = documents.join(dropped, row_key() == F.col(key), "left")
+        dropped = store(_probe_at_shards(probes, index, min_documents), "dropped-lines")
+        documents = documents.join(dropped.toDF(key, numbers), row_key() == F.col(key), "left")
         cleaned = remove(_text(), numbers)
     fields = {name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")}
     return documents.withColumn(result, cleaned).withColumns(fields).drop(key, numbers, result)

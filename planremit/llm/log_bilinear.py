@@ -42,7 +42,7 @@ class LogBilinear:
         sizes = [(symbols + 1) * DIMENSIONS, 2 * DIMENSIONS**2, symbols * DIMENSIONS, symbols]
         if state is None:
             spread = np.repeat([0.1, 0.25, 0, 0], sizes)
-            state = np.concatenate([np.random.default_rng(0).normal(0, spread), np.ones(sum(sizes))])
+            state = np.append(np.random.default_rng(0).normal(0, spread), np.ones(sum(sizes)))
         self.state = state.astype(np.float32)
         self._parameters, self._squares = np.split(self.state, 2)
         *matrices, self._bias = np.split(self._parameters, np.cumsum(sizes[:-1]))

@@ -242,14 +242,17 @@ def near_duplicate_components(
     link by text alone, so repeated rows are copies, and a null id counts only if there is no other.
     """
     return _classes(documents, shingle_words, min_percent).select(
-        "row_key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "component_size"
+        "row_key.doc_id",
+        "n_shingles",
+        F.col("keeper.doc_id").alias("component_id"),
+        "component_size",
     )
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """One row, with all its columns, of each of the `near_duplicate_components`: the first by id."""
+    """The first row by id, with all its columns, of each of the `near_duplicate_components`."""
     grouped = _classes(documents, shingle_words, min_percent).where("component_size > 1")
     grouped = store(grouped.groupBy("row_key", "keeper").count(), "near-duplicates")
     stays, repeated = F.col("row_key") == F.col("keeper"), F.col("count") > 1

@@ -49,7 +49,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(
+    embeddings: pa.Array | pa.ChunkedArray, dimensions: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and their lengths. Scaling by powers of two is exact and rules out overflow."""
     vectors = pc.list_flatten(embeddings).to_numpy().reshape(-1, dimensions)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -73,7 +75,7 @@ class _Search:
         return self._threshold * (2 - 2 * cosine + 1e-12)
 
     def in_cell(self, queries: pa.Table, cell: pa.Table) -> pa.Table:
-        """Each query's best candidates here that reach its `floor`, the k-th best from elsewhere."""
+        """Each query's best candidates here that reach its `floor`, the k-th best so far."""
         cell = cell.sort_by("vec_id")
         index, ids = PointIndex(self.project(cell["embedding"])), cell["vec_id"].to_numpy()
         vectors, lengths = _matrix(cell["embedding"], len(self._directions))
@@ -86,10 +88,12 @@ class _Search:
         ):
             best, scores = np.zeros(0, np.int64), np.zeros(0)
             for rows, reached in index.nearest_first(point):
-                cosines = np.einsum("ij,j->i", vectors.take(rows, 0), query) / (lengths[rows] * length)
+                products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+                cosines = products / (lengths[rows] * length)
                 better = (cosines >= floor) & (ids[rows] != query_id)
                 if better.any():
-                    best, scores = np.append(best, ids[rows[better]]), np.append(scores, cosines[better])
+                    best = np.append(best, ids[rows[better]])
+                    scores = np.append(scores, cosines[better])
                     order = np.lexsort((best, -scores))[: self._k]
                     best, scores = best[order], scores[order]
                     floor = scores[-1] if len(scores) == self._k else floor

@@ -141,6 +141,7 @@ def pack_documents(
     """The training sequences: `sequence_id`, `length`, `ids`, and the `pieces` they are made of."""
     pieces = cut_documents(documents, tokenizer_file, capacity, end_id)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pack_pieces(pieces, shard_count(documents), capacity)
         .groupBy("sequence_id")
@@ -148,7 +149,7 @@ def pack_documents(
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )

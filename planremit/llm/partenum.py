@@ -55,7 +55,8 @@ def signatures(
         group_bounds = bounds_of(groups.astype(np.int64))
         group_holder, total = owners(group_bounds), group_bounds[-1]
         parts = np.diff(group_bounds) * PARTS
-        part = group_bounds[holder] * PARTS + ((elements >> 33).view(np.int64) * parts[holder] >> 31)
+        part = (elements >> 33).view(np.int64) * parts[holder] >> 31
+        part += group_bounds[holder] * PARTS
 
         wanted, unsure = np.zeros((total, len(choices)), bool), np.ones(len(sizes), bool)
         for telling_parts in (part[rare], part, slice(None)):

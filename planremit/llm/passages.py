@@ -181,8 +181,8 @@ def find_repeated_passages(
 
     Words end at ASCII white space and ignore the case of A-Z. A passage may have one inserted,
     dropped or changed word per `words_per_edit`. Every word of an exact repeat is found; a fuzzy
-    one is found as far as its seeds survive. Returns `doc_id`, `source_id`, the word numbers `start`
-    and `end` (exclusive), `source_start`, `source_end` and `edits`. Passages may overlap.
+    one is found as far as its seeds survive. Returns `doc_id`, `source_id`, the word numbers
+    `start` and `end` (exclusive), `source_start`, `source_end` and `edits`. Passages may overlap.
 
     Repeats within one document do not count, and null or short texts have no passages. Repeated
     rows count once. Rows without an id, or whose id stands for several texts, take no part.
@@ -255,7 +255,7 @@ def _cut(batch: pa.RecordBatch) -> Iterator[dict]:
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, words_per_edit: float = WORDS_PER_EDIT
 ) -> DataFrame:
-    """Cut what `find_repeated_passages` finds, with the white space after it; first holders keep it.
+    """Cut what `find_repeated_passages` finds, with the white space that follows it.
 
     Returns for every row `doc_id`, the remaining `text` (empty for null), `n_words` before the cut,
     `n_removed` and the `passages` in order.

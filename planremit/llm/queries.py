@@ -54,6 +54,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.size("passages").cast("long").alias("n_passages"),
         (F.col("n_removed") > 0).alias("has_repeat"),
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_ids"),
         _listed("passages", "start", "end", "source_id").alias("spans"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
@@ -90,7 +91,8 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of the rest."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     words = split_words(texts)
     before_last = words.data[np.maximum(words.ends - 2, words.starts)].astype(np.uint64)
     endings = mix(before_last << 8 | words.data[words.ends - 1]) % np.uint64(ENDING_CLASSES)
-    hashes, endings = (np.insert(x.view(np.int64), words.bounds[1:], _END) for x in (words.hashes, endings))
-    return _Tokens(hashes, endings, words.bounds + np.arange(len(words.bounds)))
+    ended = (np.insert(x.view(np.int64), words.bounds[1:], _END) for x in (words.hashes, endings))
+    return _Tokens(*ended, words.bounds + np.arange(len(words.bounds)))
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def _token_counts(texts: DataFrame) -> DataFrame:
             endings[codes] = tokens.endings
             training = np.repeat(np.asarray(chunk["training"]), np.diff(tokens.bounds))
             counts = np.bincount(codes), np.bincount(codes[training], minlength=len(distinct))
-            yield pa.record_batch([distinct, endings, *counts], ["token", "ending", "seen", "trained"])
+            names = ["token", "ending", "seen", "trained"]
+            yield pa.record_batch([distinct, endings, *counts], names)
 
     return (
         texts.mapInArrow(count, "token long, ending short, seen long, trained long")
@@ -111,7 +112,8 @@ def _vocabulary(counts: DataFrame) -> _Vocabulary:
     common = common.sort_values(["trained", "token"], ascending=False)
 
     words = common[common["trained"] > 0].head(WORD_CLASSES)
-    mass = np.bincount(histogram["ending"], histogram["trained"] + histogram["known"], ENDING_CLASSES)
+    shares = histogram["trained"] + histogram["known"]
+    mass = np.bincount(histogram["ending"], shares, ENDING_CLASSES)
     mass = mass + 1 - np.bincount(words["ending"], words["trained"] + 1, ENDING_CLASSES)
     return _Vocabulary(
         pd.Index(common["token"]),
@@ -204,7 +206,10 @@ def score_documents(
         scored.select("row", F.explode("rare").alias("token"))
         .join(counts.where("trained > 0"), "token")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("trained") + 1)).alias("rare_shares"))
+        .agg(
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("trained") + 1)).alias("rare_shares"),
+        )
     )
     shares = F.col("shares") + F.coalesce("rare_shares", F.lit(0.0))
     all_shares = math.log10(vocabulary.train_tokens + vocabulary.train_types + 1)

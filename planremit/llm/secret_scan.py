@@ -75,7 +75,7 @@ def _running_totals(numbers: Column, size: Column) -> Column:
 
     def add_earlier(sums: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(size).cast("int")), numbers, add_earlier)
 
@@ -113,7 +113,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         entering, leaving = step["entering"], step["leaving"]
         counts = F.transform(
             state["counts"],
-            lambda count, code: count + (code == entering).cast("int") - (code == leaving).cast("int"),
+            lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
         )
         lost = F.when(leaving >= 0, added_load(F.get(state["counts"], leaving) - 1)).otherwise(0.0)
         change = added_load(F.get(state["counts"], entering)) - lost

@@ -40,7 +40,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(words.bounds)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     starts, bounds = ranges(words.bounds[:-1], counts), bounds_of(counts)
-    hashes = phrase_hashes(words.hashes, starts, starts + np.repeat(lengths.clip(max=width), counts))
+    ends = starts + np.repeat(lengths.clip(max=width), counts)
+    hashes = phrase_hashes(words.hashes, starts, ends)
     for start, end in pairwise(bounds.tolist()):
         hashes[start:end].sort()
     new = np.zeros(len(hashes) + 1, bool)

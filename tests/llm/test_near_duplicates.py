@@ -48,7 +48,9 @@ def brute_force(rows):
 def test_sets_at_the_threshold_share_a_signature(percent):
     chance = np.random.default_rng(percent)
     for union in [*range(1, 40)] * 8 + [*range(40, 900, 7)]:
-        elements = chance.integers(2**64, size=union, dtype=np.uint64) >> chance.choice([0, 0, 6]).item()
+        # Some sets crowd into a few parts of the domain.
+        top = 2 ** int(chance.choice([64, 64, 58]))
+        elements = chance.integers(top, size=union, dtype=np.uint64)
         rare = chance.random(union) < chance.choice([0, 0.3, 0.6, 1])
         differing = union * (100 - percent) // 100
         own = chance.integers(differing + 1)

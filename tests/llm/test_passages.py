@@ -71,7 +71,8 @@ def test_edit_distance_matches_the_full_table(words, source):
 def test_repeats_go_from_all_but_their_first_holder(cleaned):
     removed = {2: 50, 7: 56, 9: 159, 12: 900, 9005: 50_000} | dict.fromkeys(range(100, 130), 50)
     expected = [(n, len(words_of(text)), removed.get(n, 0)) for n, text in ROWS]
-    assert in_order((row.doc_id, row.n_words, row.n_removed) for row in cleaned) == in_order(expected)
+    found = [(row.doc_id, row.n_words, row.n_removed) for row in cleaned]
+    assert in_order(found) == in_order(expected)
     untouched = [(row.doc_id, row.text) for row in cleaned if not row.n_removed]
     assert in_order(untouched) == in_order((n, text or "") for n, text in ROWS if n not in removed)
 
@@ -96,7 +97,8 @@ def test_every_exact_repeat_is_covered_in_texts_made_of_common_blocks(spark):
         for at in (at for at, window in enumerate(windows) if window in earlier):
             assert covered >= set(range(at, at + 50))
             repeats += 1
-        assert words_of(found[doc_id].text) == [w for at, w in enumerate(words) if at not in covered]
+        kept = [word for at, word in enumerate(words) if at not in covered]
+        assert words_of(found[doc_id].text) == kept
         earlier.update(windows)
     assert repeats > 100
 

@@ -67,11 +67,11 @@ def test_entropy_finds_keys_of_no_known_shape_and_the_allow_list_spares_lookalik
     key = "zQ8vN2kLp5XwR7mY4tBj9HsG"
     texts = [
         f"é bearer {key}.",
-        f"{'0' * 90}{key}{'0' * 90}",
+        f"{'x' * 90}{key}{'x' * 90}",
         "9F3B7A1C5E08D2649BD7F3A1",
         f"sha256-{key}",
         "3f2b8c1e-9a47-4d05-b6e2-7c1f0a9d8e35",
-        "uncopyrightablewxzjkvfq getQuickBrownFoxJumpsLazyDog 7306158492730615849273",
+        "uncopyrightablewxzjkvfq getQuickBrownFoxJumpsLazyDog 73061584927-30615849273",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/",
     ]
     documents = frame(spark, list(enumerate(texts)))
