@@ -2,7 +2,7 @@
 
 The operators take a DataFrame with `doc_id` and `text`. Unless one says otherwise, it ignores any
 other column, reads a null text as empty and answers every input row, repeated rows and rows
-without an id included. An empty table gives an empty result.
+without an id included. Bytes that are not UTF-8 are replaced. An empty table gives no rows.
 """
 
 import sys

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planremit.llm.frames import ascii_lower, row_key, store, without_rows
+from planremit.llm.frames import ascii_lower, row_key, store, whole_text, without_rows
 from planremit.operators.skew import lookup_join, salted_join
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -26,8 +26,7 @@ FILTER_SLOTS = 1 << 20
 
 
 def _words() -> Column:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0).alias("words")
+    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0).alias("words")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

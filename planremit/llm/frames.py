@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from planremit.operators.lineage import materialize
 from planremit.operators.skew import fits_broadcast
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-RECORDS_PER_BATCH = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,17 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def whole_text() -> Column:
+    """`text` as a string that is never null, with any bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
-    """Just `doc_id` as a long, `text` as a string that is never null, and the `more` columns."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
+    """Just `doc_id` as a long, the `whole_text` as `text`, and the `more` columns."""
+    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
 def row_key() -> Column:
     """What tells documents apart even where ids are null or shared; exact repeats have one key."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("row_key")
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(whole_text())
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("row_key")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -54,25 +51,6 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-def map_records(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]], layout: str
-) -> DataFrame:
-    """`mapInArrow` for a function that turns each batch into any number of dictionaries."""
-    schema = to_arrow_schema(StructType.fromDDL(layout))
-
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in map(function, batches):
-            while some := list(islice(records, RECORDS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, schema)
-
-    return rows.mapInArrow(mapped, layout)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if it is measured to be small."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the frame's own columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -85,4 +63,5 @@ def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `row_key` is not in `unwanted`."""
     key = unused_name(documents, "row_key")
     keys = store(unwanted.select(F.col("row_key").alias(key)), "unwanted")
-    return documents.join(broadcast_if_small(keys), row_key() == F.col(key), "left_anti")
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return documents.join(keys, row_key() == F.col(key), "left_anti")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planremit.llm.arrays import chunks, loads, padded_bytes, run_bounds
+from planremit.llm.frames import whole_text
 
 UNDETERMINED = "und"
 # ISO 639-1 codes of closely related languages. Any other language is a family of its own.
@@ -129,7 +130,7 @@ def fit_classifier(
     without a letter are left out. With no row left, the classifier calls every text undetermined.
     """
     spark = labelled.sparkSession
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(sizes.limit(MAX_LANGUAGES + 1).collect())
@@ -188,7 +189,7 @@ def _predict(texts: pa.Array, families: list[list[str]], weights: np.ndarray) ->
     count = len(texts)
     languages, scores = np.full(count, UNDETERMINED, object), np.zeros(count)
     if families:
-        has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
+        has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
         features, used = _features(texts), math.comb(len(families), 2)
         family, family_confidence = _vote(features, count, len(families), weights)
         for number, members in enumerate(families):
@@ -213,7 +214,7 @@ def predicted_language(documents: DataFrame, classifier: LanguageClassifier) ->
         for chunk in chunks(pa.record_batch({"text": texts}) for texts in batches):
             yield _predict(chunk["text"], families, weights.value)
 
-    return predict(F.make_valid_utf8(F.col("text").cast("string")))
+    return predict(whole_text())
 
 
 def identify_languages(documents: DataFrame, classifier: LanguageClassifier) -> DataFrame:

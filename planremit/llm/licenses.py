@@ -9,14 +9,14 @@ which the number of bands follows.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planremit.llm.frames import row_key, store
+from planremit.llm.frames import row_key, store, whole_text
 from planremit.llm.license_templates import TEMPLATES
 from planremit.operators.skew import lookup_join
 
@@ -30,8 +30,7 @@ INSERTION_ALLOWANCE = 1.25
 
 
 def _words() -> Column:
-    text = F.lower(F.col("text").cast("string"))
-    return F.regexp_extract_all(text, F.lit(WORD), 0).alias("words")
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0).alias("words")
 
 
 def _shingle(position: Column) -> Column:
@@ -172,8 +171,9 @@ def scan_licenses(
     templates that fit equally well are all reported. Null and empty texts have no notices, and a
     template without a license or with fewer than three words finds none.
     """
-    columns = [pa.array([pair[at] for pair in templates], pa.string()) for at in (0, 1)]
-    listed = documents.sparkSession.createDataFrame(pa.table(columns, ["license", "text"]))
+    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    listed = documents.sparkSession.range(1).select(F.explode(pairs).alias("pair"))
+    listed = listed.selectExpr("pair[0] AS license", "pair[1] AS text")
     prepared = store(_prepare(listed, min_containment), "license-templates")
     vocabulary = prepared.select("stride", F.explode("wanted").alias("shingle")).distinct()
     vocabulary = store(vocabulary, "license-shingles")

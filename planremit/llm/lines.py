@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planremit.llm.arrays import chunks
-from planremit.llm.frames import row_key, store, unused_name
+from planremit.llm.frames import row_key, store, unused_name, whole_text
 from planremit.llm.perfect_hash import PerfectHash
 from planremit.llm.tiles import apply_in_tiles
 
@@ -93,10 +93,6 @@ def _remove_lines(texts: pa.Array, numbers: list[list[int] | None]) -> pa.Struct
     return pa.record_batch(columns).to_struct_array()
 
 
-def _text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-
-
 def _holder() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("holder")
 
@@ -108,7 +104,7 @@ def _line_table(documents: DataFrame, min_length: int) -> DataFrame:
             holders = chunk.select(["row_key", "holder"]).take(columns.pop("text"))
             yield pa.record_batch(dict(zip(holders.column_names, holders.columns)) | columns)
 
-    return documents.select(row_key(), _holder(), _text()).mapInArrow(
+    return documents.select(row_key(), _holder(), whole_text().alias("text")).mapInArrow(
         hashed,
         "row_key struct<doc_id: long, text_hash: long>, holder long, "
         "number long, key long, fingerprint long, first_in_text boolean",
@@ -133,7 +129,7 @@ def _probe_in_place(index: DataFrame, shards: int, min_length: int, min_document
                     dropped[lines.text[line]].append(lines.number[line])
             yield _remove_lines(chunk["text"], dropped)
 
-    return clean(_holder(), _text())
+    return clean(_holder(), whole_text())
 
 
 def _probe_at_shards(lines: DataFrame, index: DataFrame, min_documents: int) -> DataFrame:
@@ -186,6 +182,6 @@ def drop_repeated_lines(
         probes = store(lines.drop("first_in_text").withColumn("shard", shard), "line-probes")
         dropped = store(_probe_at_shards(probes, index, min_documents), "dropped-lines")
         documents = documents.join(dropped.toDF(key, numbers), row_key() == F.col(key), "left")
-        cleaned = remove(_text(), numbers)
+        cleaned = remove(whole_text(), numbers)
     fields = {name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")}
     return documents.withColumn(result, cleaned).withColumns(fields).drop(key, numbers, result)

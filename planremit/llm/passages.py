@@ -31,7 +31,8 @@ from planremit.llm.arrays import (
     to_binary,
 )
 from planremit.llm.chaining import Match, aligned_passages, collinear_chains
-from planremit.llm.frames import map_records, store, texts_of
+from planremit.llm.frames import store, texts_of
+from planremit.llm.records import map_records
 from planremit.operators.skew import lookup_join, salted_join, slice_count
 
 # One seed is chosen among every SEED_WORDS consecutive ones, so the seeds of a copy leave no gap.

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from planremit.llm import near_duplicates
+from planremit.llm import arrays, near_duplicates
 from planremit.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from planremit.llm.partenum import signatures
 from tests.llm.corpus import frame, in_order, joined, odd_rows, prose, words_of
@@ -79,6 +79,7 @@ def test_components_match_brute_force(spark):
 
 @pytest.mark.usefixtures("tiny_slices")
 def test_one_row_of_each_group_stays_with_small_tiles_and_salted_joins(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 2000)
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 3000)
     rows = corpus()
     documents = frame(spark, rows)

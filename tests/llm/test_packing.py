@@ -109,5 +109,12 @@ def test_sequences_give_back_their_documents(spark, plain):
     assert {n: plain.decode(ids[:-1]) for n, ids in whole.items()} == texts
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, plain):
+    # The text is corrupted on purpose for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, string(x'61FF62') AS text")
+    ids = np.frombuffer(cut_documents(broken).first().ids, "<u4").tolist()
+    assert plain.decode(ids[:-1]) == "a\ufffdb"
+
+
 def test_empty_table(spark):
     assert pack_documents(frame(spark, [])).collect() == []

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from planremit.llm import arrays
 from planremit.llm.chaining import GAP_COST, Match, collinear_chains, edit_distance
 from planremit.llm.passages import remove_repeated_passages
 from tests.llm.corpus import frame, in_order, joined, odd_rows, prose, words_of
@@ -85,7 +86,8 @@ def test_passages_name_their_source_and_count_their_edits(cleaned):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_every_exact_repeat_is_covered_in_texts_made_of_common_blocks(spark):
+def test_every_exact_repeat_is_covered_in_texts_made_of_common_blocks(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 5000)
     chance, blocks = random.Random(8), [prose(n, 8 + 3 * n) for n in range(6)]
     rows = [(n, joined(*chance.choices(blocks, k=9))) for n in range(60)]
     found = {row.doc_id: row for row in remove_repeated_passages(frame(spark, rows)).collect()}
