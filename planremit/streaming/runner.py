@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planremit.sinks.incremental import KeyedTable, SummedTable
+from planremit.sinks.incremental import BatchOrderError, KeyedTable, SummedTable
 
 
 def drain(
@@ -65,6 +65,8 @@ def keep_derived(
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
+        if batch_no > totals.next_batch_no():
+            raise BatchOrderError(f"{folder} lacks totals that its checkpoint counts as stored")
         totals.add(batch_no, batch.withColumn("row_count", F.lit(1)))
         touched = totals.written_by(batch_no).select(*group)
         rows = totals.read(batch_no + 1, scope=touched if batch_no else None)

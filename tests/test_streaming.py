@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from planremit.catalog import JOBS, result_sql
 from planremit.sinks import incremental
-from planremit.sinks.incremental import BatchLog
+from planremit.sinks.incremental import BatchLog, SummedTable
 from planremit.streaming.limit_watch import stream_limit_watch
 from planremit.streaming.loan_spells import stream_loan_spells
 from planremit.streaming.unmatched import stream_unmatched_deductions
@@ -76,6 +76,15 @@ def test_late_payment_joins_two_spells(after_arrival):
     assert spells(20210205) == [(20210101, 20210312)]
 
 
+def test_checkpoint_without_its_totals_is_an_error(after_arrival):
+    rows = [deduction(1, 1, 20210101, 410, 10)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SummedTable, "add", lambda *_: True)
+        after_arrival(stream_loan_spells, deductions=rows)
+    with pytest.raises(StreamingQueryException, match="lacks totals"):
+        after_arrival(stream_loan_spells, deductions=rows)
+
+
 def test_only_a_check_posted_within_72_hours_withdraws_an_alert(after_arrival):
     posted = datetime(2021, 8, 12, 9)
     just_too_far = timedelta(hours=72, microseconds=1)
