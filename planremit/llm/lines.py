@@ -129,7 +129,8 @@ def _probe_in_place(index: DataFrame, shards: int, min_length: int, min_document
                     dropped[lines.text[line]].append(lines.number[line])
             yield _remove_lines(chunk["text"], dropped)
 
-    return clean(_holder(), whole_text())
+    # Marked so that a filter on the result is not pushed below it, which would run it twice.
+    return clean.asNondeterministic()(_holder(), whole_text())
 
 
 def _probe_at_shards(lines: DataFrame, index: DataFrame, min_documents: int) -> DataFrame:
@@ -182,6 +183,6 @@ def drop_repeated_lines(
         probes = store(lines.drop("first_in_text").withColumn("shard", shard), "line-probes")
         dropped = store(_probe_at_shards(probes, index, min_documents), "dropped-lines")
         documents = documents.join(dropped.toDF(key, numbers), row_key() == F.col(key), "left")
-        cleaned = remove(whole_text(), numbers)
+        cleaned = remove.asNondeterministic()(whole_text(), numbers)
     fields = {name: F.col(result)[name] for name in ("text", "n_lines", "n_dropped")}
     return documents.withColumn(result, cleaned).withColumns(fields).drop(key, numbers, result)

@@ -1,6 +1,7 @@
 """Every stage's decision reaches the packed output, and clean documents come through whole."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -57,8 +58,8 @@ def test_each_stage_takes_effect(spark, tmp_path, stage_inputs):
     )
 
     assert identified == in_order(row for row in ROWS if any(map(str.isalpha, row[1] or "")))
-    shortened = {2: joined(prose(3, 40)), 6: ""}
-    assert stripped == in_order((n, shortened.get(n, text)) for n, text in identified)
+    shortened = {2: joined(prose(3, 40))}
+    assert stripped == in_order((n, shortened.get(n, text)) for n, text in identified if n != 6)
     assert between[1].where("n_chars IS DISTINCT FROM length(text)").isEmpty()
     assert distinct == in_order({row for row in stripped if row[0] != 3})
     assert clean == [row for row in distinct if row[0] != 4]
@@ -72,5 +73,13 @@ def test_each_stage_takes_effect(spark, tmp_path, stage_inputs):
         assert tokenizer.decode(ids[:-1].tolist()) == text
 
 
+@pytest.mark.parametrize("name", ["language_id", "line_dedup"])
+def test_filter_on_a_computed_value_sends_each_text_to_python_once(spark, tmp_path, capsys, name):
+    docs = spark.read.parquet(f"{write_corpus(spark, tmp_path, ROWS[:2])}/documents.parquet")
+    dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).explain()
+    (evaluated,) = re.findall(r"ArrowEvalPython .*", capsys.readouterr().out)
+    assert evaluated.count("pythonUDF") == 1
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
