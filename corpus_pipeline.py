@@ -26,8 +26,9 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each recurring line in its first document only. Every row stays, even if emptied."""
+    """Leave each recurring line in its first document only, and drop those left without a word."""
     cleaned = drop_repeated_lines(docs.select(DOCUMENT_COLUMNS))
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
