@@ -110,8 +110,10 @@ def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFram
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _scatter(batches, width, buckets)
 
+    # A task that is run again must cut the same chunks, in whatever order its rows arrive.
     return (
-        texts.mapInArrow(scatter, "bucket long, chunk long, marks binary, holders binary")
+        texts.sortWithinPartitions("holder")
+        .mapInArrow(scatter, "bucket long, chunk long, marks binary, holders binary")
         .groupBy("bucket")
         .applyInArrow(_count_shared, "holder long, chunk long, shared long")
         .groupBy("holder", "chunk")
