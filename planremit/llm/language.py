@@ -36,7 +36,8 @@ FAMILIES = {
     "Turkic": ("az", "kk", "ky", "tr", "uz"),
 }
 MAX_EXAMPLES = 1500
-MIN_SCORE = 0.5
+# A text halfway between two languages scores 0.5, and plain text of one language nearly 1.
+MIN_SCORE = 0.75
 
 NGRAM_BYTES = (2, 4)
 FEATURE_BITS = 16

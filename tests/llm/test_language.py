@@ -61,10 +61,10 @@ def test_odd_rows_are_undetermined_exactly_where_they_have_no_letter(spark, clas
 def test_filter_drops_unknown_scripts_and_unwanted_languages(spark, classifier):
     texts = [text_in("da", 99), text_in("it", 99), "漢字 漢字", "123", None]
     documents = frame(spark, list(enumerate(texts)))
-    kept = keep_identified(documents, classifier, min_score=0.7)
+    kept = keep_identified(documents, classifier)
     assert kept.columns == documents.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
-    kept = keep_identified(documents, classifier, min_score=0.7, languages=("it",))
+    kept = keep_identified(documents, classifier, languages=("it",))
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
