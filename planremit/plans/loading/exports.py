@@ -69,10 +69,10 @@ def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     ok = F.col("status") == OK
 
     def add_new(table: Table, rows: DataFrame) -> DataFrame:
-        log = BatchLog(lines.sparkSession, folder, table)
+        log = BatchLog(lines.sparkSession, f"{folder}/{table.name}", table)
         loads = log.batches()
         log.append(max(loads, default=0) + 1, rows.join(log.read(loads), LINE, "left_anti"))
-        return log.read()
+        return log.read(log.batches())
 
     typed = add_new(TYPED, parsed.where(ok)).withColumn("status", F.lit(OK))
     quarantined = add_new(QUARANTINE, parsed.where(~ok))

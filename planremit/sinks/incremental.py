@@ -117,10 +117,11 @@ class _BatchedTable(ABC):
         applied = self._applied()
         if any(first <= batch_no <= last for first, last in applied):
             return True
-        if batch_no < (applied[-1][1] if applied else 0):
+        last = applied[-1][1] if applied else 0
+        if batch_no < last:
             raise BatchOrderError(
-                f"{self._table.name}: batch {batch_no} was never applied and is out of order; "
-                f"offer its rows as batch {self.next_batch_no()}"
+                f"{self._table.name}: batch {batch_no} comes after batch {last} and was never "
+                f"applied; offer its rows as batch {last + 1}"
             )
         return False
 

@@ -76,7 +76,7 @@ def test_skipped_batch_is_refused_before_and_after_a_snapshot(table, items, monk
     table.upsert(0, items((0, 1, "a")))
     for number in (2, 3, 4, 5):
         table.upsert(number, items((number, 1, "a")))
-        with pytest.raises(BatchOrderError, match=f"batch 1 was never applied.*batch {number + 1}"):
+        with pytest.raises(BatchOrderError, match=f"batch 1 comes after batch {number}"):
             table.upsert(1, items((1, 1, "late")))
     assert all(table.holds(number) for number in (0, 2, 3, 4, 5)) and not table.holds(6)
 

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, batching and stops."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from planremit.catalog import JOBS, result_sql
 from planremit.sinks import incremental
-from planremit.sinks.incremental import BatchLog, SummedTable
+from planremit.sinks.incremental import BatchLog
+from planremit.streaming import loan_spells
 from planremit.streaming.limit_watch import stream_limit_watch
 from planremit.streaming.loan_spells import stream_loan_spells
 from planremit.streaming.unmatched import stream_unmatched_deductions
@@ -79,7 +81,7 @@ def test_late_payment_joins_two_spells(after_arrival):
 def test_checkpoint_without_its_totals_is_an_error(after_arrival):
     rows = [deduction(1, 1, 20210101, 410, 10)]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(SummedTable, "add", lambda *_: True)
+        patch.setattr(loan_spells, "PAYMENTS", replace(loan_spells.PAYMENTS, name="mislaid"))
         after_arrival(stream_loan_spells, deductions=rows)
     with pytest.raises(StreamingQueryException, match="lacks totals"):
         after_arrival(stream_loan_spells, deductions=rows)
