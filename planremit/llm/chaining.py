@@ -81,20 +81,25 @@ def collinear_chains(matches: Iterable[Match]) -> list[list[Match]]:
 
 
 def _slide(words: Sequence[int], source: Sequence[int], at: int, shift: int) -> int:
-    end = min(len(words), len(source) - shift)
-    while at < end and words[at] == source[at + shift]:
+    for word, other in zip(words[at:], source[at + shift :]):
+        if word != other:
+            break
         at += 1
     return at
 
 
 def _one_more_edit(front: dict[int, int], words: Sequence[int], source: Sequence[int]) -> dict:
     """Given how many words are consumed on each diagonal, how many are after another edit."""
-    moved: dict[int, int] = {}
-    for shift, at in front.items():
-        for new_shift, new_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
-            if moved.get(new_shift, -1) < new_at <= min(len(words), len(source) - new_shift):
-                moved[new_shift] = new_at
-    return {shift: _slide(words, source, at, shift) for shift, at in moved.items()}
+    moved, size, source_size = {}, len(words), len(source)
+    for shift in range(min(front, default=0) - 1, max(front, default=0) + 2):
+        end = min(size, source_size - shift)
+        at = max(front.get(shift, -2) + 1, front.get(shift + 1, -2) + 1, front.get(shift - 1, -1))
+        if at < 0 or end < 0 or end + shift < 0:
+            continue
+        if at < end and words[at] == source[at + shift]:
+            at = _slide(words, source, at, shift)
+        moved[shift] = min(at, end)
+    return moved
 
 
 def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> int | None:
@@ -109,7 +114,12 @@ def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> in
 
 def _extension(words: Sequence[int], source: Sequence[int], edit_cost: float) -> Match:
     """The best alignment of the beginnings of both, where a word earns 1."""
-    front, best, best_score, edits = {0: _slide(words, source, 0, 0)}, Match(0, 0, 0, 0), 0.0, 0
+    exact = _slide(words, source, 0, 0)
+    front, best, best_score, edits = {0: exact}, Match(0, exact, 0, exact), exact, 0
+    # Most matches end in unrelated text, where patience would run out before any word is shared.
+    reach = exact + int(PATIENCE_EDITS * edit_cost / (edit_cost - 1)) + 2
+    if set(words[exact:reach]).isdisjoint(source[exact:reach]):
+        return best
     while front:
         shift = max(front, key=front.get)
         if (score := front[shift] - edit_cost * edits) > best_score:
