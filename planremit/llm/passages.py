@@ -264,7 +264,7 @@ def remove_repeated_passages(
     found = find_repeated_passages(documents, min_words, words_per_edit)
     listed = F.sort_array(F.collect_list(F.struct(*Match._fields, "source_id"))).alias("passages")
     found = store(found.groupBy("doc_id").agg(listed), "passages")
-    texts = lookup_join(texts_of(documents), found, ["doc_id"], "left")
+    texts = salted_join(texts_of(documents), found, ["doc_id"], "left", spread_by=["doc_id"])
     kind = found.schema["passages"].dataType.simpleString()
     return map_records(
         texts.withColumn("passages", F.coalesce("passages", F.array())),
