@@ -8,7 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from planremit.llm import arrays
-from planremit.llm.chaining import GAP_COST, Match, collinear_chains, edit_distance
+from planremit.llm.chaining import (
+    GAP_COST,
+    Match,
+    aligned_passages,
+    collinear_chains,
+    edit_distance,
+)
 from planremit.llm.passages import remove_repeated_passages
 from tests.llm.corpus import frame, in_order, joined, odd_rows, prose, words_of
 
@@ -69,6 +75,25 @@ def test_edit_distance_matches_the_full_table(words, source):
     assert edit_distance(words, source, 4) == (row[-1] if row[-1] <= 4 else None)
 
 
+def test_alignment_never_claims_fewer_edits_than_it_needs():
+    chance, aligned = random.Random(2), 0
+    for _ in range(200):
+        source = chance.choices(range(30), k=120)
+        words = list(source)
+        for _ in range(chance.randrange(20)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(3)] = chance.choices(range(30), k=chance.randrange(3))
+        places = {tuple(source[at : at + 6]): at for at in range(115)}
+        seeds = ((at, places.get(tuple(words[at : at + 6]))) for at in range(0, len(words), 7))
+        matches = [Match(at, at + 6, there, there + 6) for at, there in seeds if there is not None]
+        for found in aligned_passages(collinear_chains(matches), words, source, 50, 5):
+            sides = words[found.start : found.end], source[found.source_start : found.source_end]
+            assert edit_distance(*sides, found.edits) is not None
+            assert max(50, 5 * found.edits) <= found.end - found.start
+            aligned += 1
+    assert aligned > 150
+
+
 def test_repeats_go_from_all_but_their_first_holder(cleaned):
     removed = {2: 50, 7: 56, 9: 159, 12: 900, 9005: 50_000} | dict.fromkeys(range(100, 130), 50)
     expected = [(n, len(words_of(text)), removed.get(n, 0)) for n, text in ROWS]
