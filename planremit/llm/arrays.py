@@ -40,6 +40,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         chunk = np.cumsum(np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS)) // CHUNK_BYTES
         for start, end in pairwise(run_bounds(chunk)):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow would keep all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from planremit.operators.lineage import materialize
 from planremit.operators.skew import fits_broadcast
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +52,16 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MB of rows at a time from now on, unless the session has chosen a size.
+
+    Tasks work in smaller chunks anyway, and at Spark's 64 MB both the JVM and the Python worker
+    hold several batches outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the frame's own columns has."""
     taken = {column.lower() for column in rows.columns}

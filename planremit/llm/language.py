@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planremit.llm.arrays import chunks, loads, padded_bytes, run_bounds
-from planremit.llm.frames import whole_text
+from planremit.llm.frames import use_small_batches, whole_text
 
 UNDETERMINED = "und"
 # ISO 639-1 codes of closely related languages. Any other language is a family of its own.
@@ -207,6 +207,7 @@ def _predict(texts: pa.Array, families: list[list[str]], weights: np.ndarray) ->
 
 def predicted_language(documents: DataFrame, classifier: LanguageClassifier) -> Column:
     """A struct of `lang_pred` and `score`, from 0 to 1, that depends on the whole `text` alone."""
+    use_small_batches(documents.sparkSession)
     families = classifier.families
     weights = documents.sparkSession.sparkContext.broadcast(classifier.weights)
 

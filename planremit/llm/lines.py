@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planremit.llm.arrays import chunks
-from planremit.llm.frames import row_key, store, unused_name, whole_text
+from planremit.llm.frames import row_key, store, unused_name, use_small_batches, whole_text
 from planremit.llm.perfect_hash import PerfectHash
 from planremit.llm.tiles import apply_in_tiles
 
@@ -158,6 +158,7 @@ def drop_repeated_lines(
     columns of those names. A null or empty text is one empty line. A null id ranks last, and rows
     that share an id count singly but keep or lose a line together.
     """
+    use_small_batches(documents.sparkSession)
     lines = _line_table(documents, min_length)
     counted = (
         lines.where("first_in_text")

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planremit.llm.arrays import chunks, from_binary, owners, ranges, to_binary
-from planremit.llm.frames import row_key, store, texts_of, unused_name, without_rows
+from planremit.llm.frames import (
+    row_key,
+    store,
+    texts_of,
+    unused_name,
+    use_small_batches,
+    without_rows,
+)
 from planremit.llm.partenum import signatures
 from planremit.llm.shingles import shared_counts, shingle_sets
 from planremit.llm.tiles import apply_in_tiles
@@ -200,6 +207,7 @@ def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's `row_key`, `n_shingles`, `component_size` and the key of its class's `keeper`."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("need at least one word a shingle and a percentage from 1 to 100")
+    use_small_batches(documents.sparkSession)
     texts = texts_of(documents).withColumn("digest", F.unhex(F.sha2("text", 256)))
     texts = texts.withColumn("holder", F.xxhash64("digest"))
     rows = store(_measured_rows(texts, width), "shingle-counts")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planremit.llm.arrays import chunks, ranges, to_binary
-from planremit.llm.frames import texts_of
+from planremit.llm.frames import texts_of, use_small_batches
 from planremit.llm.tokenizer import Encoder
 
 CAPACITY = 1024
@@ -73,6 +73,7 @@ def cut_documents(
     text is one piece of just `end_id`. Every row is cut, whether its id is null or repeated.
     `tokenizer_file` is read here and sent to the tasks; by default it lies in TOKENIZER_DIR.
     """
+    use_small_batches(documents.sparkSession)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planremit.llm.arrays import chunks, mix, split_words
-from planremit.llm.frames import store, texts_of
+from planremit.llm.frames import store, texts_of, use_small_batches
 from planremit.llm.log_bilinear import LogBilinear
 
 WORD_CLASSES = 1024
@@ -182,6 +182,7 @@ def score_documents(
     counted. With nothing to train on, all classes are equally likely. As with any gradient descent,
     `score` varies a little with the order and partitioning of the rows.
     """
+    use_small_batches(documents.sparkSession)
     chosen = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     texts = texts_of(documents, chosen.alias("training"))
     counts = store(_token_counts(texts.drop("doc_id")), "token-counts")
