@@ -253,21 +253,34 @@ def _cut(batch: pa.RecordBatch) -> Iterator[dict]:
             yield row | {"text": text, "n_words": last - first, "n_removed": removed}
 
 
+def _by_document(found: DataFrame) -> DataFrame:
+    """The `passages` that each `doc_id` repeats; an empty list for one that is only a source."""
+    passage = F.struct(*Match._fields, "source_id").alias("passage")
+    as_source = F.struct(F.col("source_id").alias("doc_id"), F.lit(None).alias("passage"))
+    return (
+        found.select(F.inline(F.array(F.struct("doc_id", passage), as_source)))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    )
+
+
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, words_per_edit: float = WORDS_PER_EDIT
 ) -> DataFrame:
     """Cut what `find_repeated_passages` finds, with the white space that follows it.
 
     Returns for every row `doc_id`, the remaining `text` (empty for null), `n_words` before the cut,
-    `n_removed` and the `passages` in order.
+    `n_removed`, the `passages` in order, and `shares_passage`. That is true on both sides of a
+    repeat, and so also for the first holder, which keeps its text.
     """
     found = find_repeated_passages(documents, min_words, words_per_edit)
-    listed = F.sort_array(F.collect_list(F.struct(*Match._fields, "source_id"))).alias("passages")
-    found = store(found.groupBy("doc_id").agg(listed), "passages")
+    found = store(_by_document(found), "passages")
     texts = salted_join(texts_of(documents), found, ["doc_id"], "left", spread_by=["doc_id"])
     kind = found.schema["passages"].dataType.simpleString()
+    texts = texts.withColumn("shares_passage", F.isnotnull("passages"))
     return map_records(
         texts.withColumn("passages", F.coalesce("passages", F.array())),
         _cut,
-        f"doc_id long, text string, n_words long, n_removed long, passages {kind}",
+        "doc_id long, text string, n_words long, n_removed long, "
+        f"passages {kind}, shares_passage boolean",
     )

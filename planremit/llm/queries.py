@@ -47,7 +47,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages that each document repeats from earlier ones, and a digest of the rest."""
+    """The passages that each document repeats from earlier ones, and a digest of the rest.
+
+    `shares_passage` is true on both sides of a repeat, and so also for the document that keeps it.
+    """
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -57,6 +60,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.array_distinct("passages.source_id")).alias("source_ids"),
         _listed("passages", "start", "end", "source_id").alias("spans"),
         F.sha2("text", 256).alias("kept_sha256"),
+        "shares_passage",
     )
 
 

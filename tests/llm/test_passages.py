@@ -132,3 +132,12 @@ def test_every_exact_repeat_is_covered_in_texts_made_of_common_blocks(spark, mon
 
 def test_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
+
+
+def test_first_holder_keeps_its_passage_and_is_marked_as_sharing_it(spark):
+    rows = [(n, joined(prose(n, 30), prose(0, 60), prose(100 + n, 30))) for n in (1, 2, 3)]
+    rows += [(4, joined(prose(4, 120))), (None, None)]
+    found = {row.doc_id: row for row in remove_repeated_passages(frame(spark, rows)).collect()}
+    marks = {doc_id: (row.n_removed, row.shares_passage) for doc_id, row in found.items()}
+    assert marks == {1: (0, True), 2: (60, True), 3: (60, True), 4: (0, False), None: (0, False)}
+    assert found[1].text == rows[0][1]

@@ -89,4 +89,5 @@ def test_digests_of_a_worked_example(spark, tmp_path):
         (2, 0, "", 0.0, ""),
     ]
     assert rows(queries.packed_pieces)[1][:5] == (2, 0, 0, 1, zlib.crc32(b"\2\0\0\0"))
-    assert rows(queries.repeated_passages)[0] == (1, 5, 0, 0, False, [], "", digest(texts[0]))
+    untouched = (1, 5, 0, 0, False, [], "", digest(texts[0]), False)
+    assert rows(queries.repeated_passages)[0] == untouched
