@@ -12,7 +12,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from planremit.llm.arrays import bounds_of, from_binary, ranges, to_binary
 
-MAX_CACHED_WORDS = 1_500_000
+# Every Python worker holds a cache. Three times as many words take 50 MB more and save 7% CPU.
+MAX_CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 
 
