@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planremit.llm.arrays import chunks, from_binary, owners, ranges, to_binary
+from planremit.llm.arrays import chunks, from_binary, to_binary
 from planremit.llm.frames import (
     row_key,
     store,
@@ -26,6 +26,7 @@ from planremit.llm.frames import (
     use_small_batches,
     without_rows,
 )
+from planremit.llm.overlaps import OverlapIndex
 from planremit.llm.partenum import signatures
 from planremit.llm.shingles import shared_counts, shingle_sets
 from planremit.llm.tiles import apply_in_tiles
@@ -140,10 +141,8 @@ def _pivot_links(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _link_tile(probes: pa.Table, members: pa.Table, percent: int) -> pa.Table:
     """Join the components of linked probes and members, with no more links than that takes."""
-    shingles, bounds = from_binary(members["shingles"], np.uint64)
-    order = np.argsort(shingles)
-    shingles, holders, sizes = shingles[order], owners(bounds)[order], np.diff(bounds)
-    shared = members["shared"].to_numpy()
+    index = OverlapIndex(*from_binary(members["shingles"], np.uint64))
+    sizes, shared = index.sizes, members["shared"].to_numpy()
     roots, probe_roots = (side["root"].to_numpy().copy() for side in (members, probes))
     links = []
     for row, (probe, most) in enumerate(zip(probes["shingles"], probes["shared"].to_numpy())):
@@ -151,8 +150,7 @@ def _link_tile(probes: pa.Table, members: pa.Table, percent: int) -> pa.Table:
         possible = (roots != root) & _similar(np.minimum(shared, most), len(own), sizes, percent)
         if not possible.any():
             continue
-        first, last = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
-        overlap = np.bincount(holders[ranges(first, last - first)], minlength=len(sizes))
+        overlap = index.overlaps(own)
         for other in np.unique(roots[possible & _similar(overlap, len(own), sizes, percent)]):
             links.append((root, other))
             roots[roots == other] = probe_roots[probe_roots == other] = root
