@@ -5,11 +5,15 @@
    of members forms around each pivot and every similar pair lies in some circle.
 3. Members are compared with their pivot, which connects most near copies in linear work.
 4. Circles that still span several components are searched exactly, in tiles of bounded size.
+
+Counting each document's links takes more: every circle is searched, and a pair counts in the first
+circle that holds it. Only the counts leave a tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planremit.llm.arrays import chunks, from_binary, to_binary
+from planremit.llm.arrays import bounds_of, chunks, from_binary, to_binary
 from planremit.llm.frames import (
     row_key,
     store,
@@ -41,6 +45,17 @@ BOILERPLATE_HOLDERS = 64
 TILE_SHINGLES = 1_000_000
 LINKS_PER_TASK = 1_000_000
 
+_COMPONENT = ("row_key.doc_id", "n_shingles", "keeper.doc_id AS component_id", "component_size")
+
+
+class _Candidates(NamedTuple):
+    """Every row with its text's `digest`, the sets of texts that may link, and their circles."""
+
+    rows: DataFrame
+    sets: DataFrame
+    circles: DataFrame
+    percent: int
+
 
 def _similar(overlap, size, other_size, percent: int):
     """Whether sets of these sizes with this overlap are linked, for columns or NumPy arrays."""
@@ -201,8 +216,51 @@ def _roots(links: DataFrame) -> DataFrame:
     return connected_components(links.mapInArrow(_contract, "node long, root long"))
 
 
-def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row's `row_key`, `n_shingles`, `component_size` and the key of its class's `keeper`."""
+def _count_tile(probes: pa.Table, members: pa.Table, percent: int) -> pa.Table:
+    """Per probe, the rows behind the members that it links with and meets in no earlier circle."""
+    index = OverlapIndex(*from_binary(members["shingles"], np.uint64))
+    earlier = members["earlier"].combine_chunks()
+    met = OverlapIndex(earlier.flatten().to_numpy(), bounds_of(earlier.value_lengths().to_numpy()))
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+    counts = []
+    for node, probe, pivots in zip(probes["node"], probes["shingles"], probes["earlier"]):
+        own = np.frombuffer(probe.as_buffer(), np.uint64)
+        new = (nodes != node.as_py()) & (met.overlaps(pivots.values.to_numpy()) == 0)
+        if new.any():
+            new &= _similar(index.overlaps(own), len(own), index.sizes, percent)
+        counts.append(copies[new].sum())
+    return pa.table({"node": probes["node"], "linked": counts})
+
+
+def _link_counts(candidates: _Candidates) -> DataFrame:
+    """Per `digest`, how many other rows have this text or one that links with it: `n_links`."""
+    rows, sets, circles, percent = candidates
+    copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
+    seats = circles.unionByName(circles.withColumn("node", F.col("pivot")))
+    # A text has at most one pivot for each of its signatures, so these lists are bounded.
+    pivots = seats.groupBy("node").agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
+    members = (
+        store(sets.join(copies, "digest").join(pivots, "node"), "circle-members")
+        .select("*", F.posexplode("pivots").alias("place", "pivot"))
+        .withColumn("earlier", F.slice("pivots", 1, F.col("place")))
+        .select("pivot", "node", "copies", "size", "shingles", "earlier")
+    )
+
+    def count(probes: pa.Table, others: pa.Table) -> pa.Table:
+        return _count_tile(probes, others, percent)
+
+    load = F.col("size") / TILE_SHINGLES
+    linked = (
+        apply_in_tiles(members, members, "pivot", load, load, count, "node long, linked long")
+        .groupBy("node")
+        .agg(F.sum("linked").alias("linked"))
+        .join(sets.select("node", "digest"), "node")
+    )
+    n_links = F.col("copies") - 1 + F.zeroifnull("linked")
+    return copies.join(linked, "digest", "left").select("digest", n_links.alias("n_links"))
+
+
+def _candidates(documents: DataFrame, width: int, percent: int) -> _Candidates:
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("need at least one word a shingle and a percentage from 1 to 100")
     use_small_batches(documents.sparkSession)
@@ -210,7 +268,12 @@ def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
     texts = texts.withColumn("holder", F.xxhash64("digest"))
     rows = store(_measured_rows(texts, width), "shingle-counts")
     sets = store(_linkable_sets(texts, rows, width, percent), "shingle-sets")
-    circles = store(_circles(sets, percent), "circles")
+    return _Candidates(rows, sets, store(_circles(sets, percent), "circles"), percent)
+
+
+def _classes(candidates: _Candidates) -> DataFrame:
+    """The `rows`, each with its `component_size` and the key of its class's `keeper`."""
+    rows, sets, circles, percent = candidates
     roots = _roots(_pivot_links(circles, sets, percent))
     roots = _roots(roots.unionByName(_remaining_links(circles, sets, roots, percent)))
 
@@ -231,6 +294,7 @@ def _classes(documents: DataFrame, width: int, percent: int) -> DataFrame:
     joined = salted_join(linked.select("digest", "root"), totals, ["root"], slices=crowded)
     return salted_join(rows, alone.unionByName(joined.drop("root")), ["digest"]).select(
         "row_key",
+        "digest",
         "n_shingles",
         F.when(empty, F.col("row_key")).otherwise(F.col("first.row_key")).alias("keeper"),
         F.when(empty, 1).otherwise(F.col("copies")).alias("component_size"),
@@ -247,20 +311,31 @@ def near_duplicate_components(
     lead to) and `component_size`. A text that is null or has no word is linked with nothing. Rows
     link by text alone, so repeated rows are copies, and a null id counts only if there is no other.
     """
-    return _classes(documents, shingle_words, min_percent).select(
-        "row_key.doc_id",
-        "n_shingles",
-        F.col("keeper.doc_id").alias("component_id"),
-        "component_size",
-    )
+    return _classes(_candidates(documents, shingle_words, min_percent)).selectExpr(*_COMPONENT)
+
+
+def jaccard_join(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
+    """`near_duplicate_components` and `n_links`: how many other rows each row links with directly.
+
+    The count is exact and includes copies and repeated rows; a text without a word has none. Copies
+    cost nothing, but the work grows with the square of the distinct texts in a group of near
+    copies, which finding the components alone avoids.
+    """
+    candidates = _candidates(documents, shingle_words, min_percent)
+    crowded = slice_count(candidates.rows, ["digest"])
+    joined = salted_join(_classes(candidates), _link_counts(candidates), ["digest"], slices=crowded)
+    return joined.selectExpr(*_COMPONENT, "if(n_shingles = 0, 0, n_links) AS n_links")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """The first row by id, with all its columns, of each of the `near_duplicate_components`."""
-    grouped = _classes(documents, shingle_words, min_percent).where("component_size > 1")
-    grouped = store(grouped.groupBy("row_key", "keeper").count(), "near-duplicates")
+    classes = _classes(_candidates(documents, shingle_words, min_percent))
+    grouped = classes.where("component_size > 1").groupBy("row_key", "keeper").count()
+    grouped = store(grouped, "near-duplicates")
     stays, repeated = F.col("row_key") == F.col("keeper"), F.col("count") > 1
     kept = without_rows(documents, grouped.where(~stays | repeated))
     key = unused_name(documents, "row_key")

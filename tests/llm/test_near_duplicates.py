@@ -1,13 +1,18 @@
 """Signatures miss no similar pair, and the components are those of comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from planremit.llm import arrays, near_duplicates
-from planremit.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from planremit.llm.near_duplicates import (
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_components,
+)
 from planremit.llm.partenum import signatures
 from tests.llm.corpus import frame, in_order, joined, odd_rows, prose, words_of
 
@@ -29,17 +34,25 @@ def corpus():
     return [*enumerate(texts), (None, joined(base)), *odd_rows()]
 
 
+def shingles_of(text):
+    words = words_of(text)
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+
+
+def linked_pairs(sets):
+    for one, other in combinations(range(len(sets)), 2):
+        shared = len(sets[one] & sets[other])
+        if shared and 4 * shared >= 3 * (len(sets[one]) + len(sets[other]) - shared):
+            yield one, other
+
+
 def brute_force(rows):
     """Each row's set size and the numbers of the rows in its component, first by id first."""
-    sets = []
-    for words in (words_of(text) for _, text in rows):
-        sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))})
+    sets = [shingles_of(text) for _, text in rows]
     groups = [{row} for row in range(len(rows))]
-    for one, other in combinations(range(len(rows)), 2):
-        shared = len(sets[one] & sets[other])
-        if shared and 4 * shared >= 3 * (len(sets[one]) + len(sets[other]) - shared):
-            for member in (merged := groups[one] | groups[other]):
-                groups[member] = merged
+    for one, other in linked_pairs(sets):
+        for member in (merged := groups[one] | groups[other]):
+            groups[member] = merged
     for own, group in zip(sets, groups):
         yield len(own), sorted(group, key=lambda row: (rows[row][0] is None, rows[row][0], row))
 
@@ -89,5 +102,18 @@ def test_one_row_of_each_group_stays_with_small_tiles_and_salted_joins(spark, mo
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(expected)
 
 
-def test_empty_table(spark):
-    assert near_duplicate_components(frame(spark, [])).collect() == []
+def test_each_link_counts_once_however_many_circles_and_tiles_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 3000)
+    rows = corpus()
+    pairs = linked_pairs([shingles_of(text) for _, text in rows])
+    links = Counter(row for pair in pairs for row in pair)
+    expected = [
+        (rows[row][0], size, rows[group[0]][0], len(group), links[row])
+        for row, (size, group) in enumerate(brute_force(rows))
+    ]
+    assert in_order(jaccard_join(frame(spark, rows)).collect()) == in_order(expected)
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_components, jaccard_join])
+def test_empty_table(spark, operator):
+    assert operator(frame(spark, [])).collect() == []
