@@ -86,6 +86,36 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not remove {path}")
 
 
+def set_aside(spark: SparkSession, path: str, aside: str) -> str | None:
+    """Move whatever lies at `path` into `_superseded` under `aside`, and say where it is now."""
+    if not exists(spark, path):
+        return None
+    earlier = f"{aside}/_superseded/{path.rpartition('/')[2]}-{uuid.uuid4().hex}"
+    _move(spark, path, earlier)
+    return earlier
+
+
+def swap_in(spark: SparkSession, staged: str, path: str, aside: str) -> None:
+    """Put `staged` at `path`. What lay there is set aside, and comes back if the move fails."""
+    earlier = set_aside(spark, path, aside)
+    try:
+        _move(spark, staged, path)
+    except Exception:
+        if earlier:
+            _move(spark, earlier, path)
+        raise
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path under `parent`. What is still there when the block ends is removed."""
+    staged = f"{parent}/_new-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        _remove_own(spark, staged)
+
+
 @contextmanager
 def published(spark: SparkSession, path: str, aside: str | None = None) -> Iterator[str]:
     """A new folder to write to, which takes the place of `path` only if the block succeeds.
@@ -93,21 +123,11 @@ def published(spark: SparkSession, path: str, aside: str | None = None) -> Itera
     An earlier output is never deleted: it moves to `_superseded`. That and the unfinished output
     lie under `aside`, by default the parent of `path`, which must be on the same file system.
     """
-    parent, _, name = full_path(spark, path).rpartition("/")
-    aside, token = aside or parent, uuid.uuid4().hex
-    staged, earlier = f"{aside}/_new-{token}", f"{aside}/_superseded/{name}-{token}"
-    try:
+    path = full_path(spark, path)
+    aside = aside or path.rpartition("/")[0]
+    with staging(spark, aside) as staged:
         yield staged
-        if replaces := exists(spark, path):
-            _move(spark, path, earlier)
-        try:
-            _move(spark, staged, path)
-        except Exception:
-            if replaces:
-                _move(spark, earlier, path)
-            raise
-    finally:
-        _remove_own(spark, staged)
+        swap_in(spark, staged, path, aside)
 
 
 def shared_folder(spark: SparkSession) -> str:

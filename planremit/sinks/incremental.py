@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planremit.folders import matching_paths, read_text, write_text
+from planremit.folders import matching_paths, read_text, set_aside, write_text
 from planremit.operators.skew import lookup_join
 from planremit.sinks.parquet import empty_table
 from planremit.sources.schemas import Table
@@ -51,10 +51,11 @@ class BatchLog:
         return sorted(number for number in numbers if before is None or number < before)
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
-        """Store a batch that is not finished yet."""
-        writer = rows.write.mode("overwrite").partitionBy(*{"bucket"} & set(rows.columns))
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch_no))
+        """Store a batch that is not finished yet. What a stopped attempt left is set aside."""
+        folder = self._folder(batch_no)
+        set_aside(self._spark, folder, self._path)
+        writer = rows.write.partitionBy(*{"bucket"} & set(rows.columns))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         log.info("stored batch %d in %s", batch_no, self._path)
 
     def read(self, batches: Sequence[int], buckets: Sequence[int] | None = None) -> DataFrame:

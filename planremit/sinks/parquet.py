@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.folders import matching_paths, published
+from planremit.folders import exists, matching_paths, published, staging, swap_in
 from planremit.sources.schemas import Table
 
 
@@ -47,7 +47,7 @@ class WeeklyStore:
 
     def read(self) -> DataFrame:
         """All stored weeks."""
-        if not self._weeks():
+        if not self._weeks(self._path):
             return empty_table(self._spark, self._table)
         return self._table.conform(self._spark.read.schema(self._table.ddl).parquet(self._path))
 
@@ -59,20 +59,19 @@ class WeeklyStore:
             week.drop("period_end").write.parquet(staged)
 
     def replace_weeks(self, period_ends: Iterable[int], rows: DataFrame) -> None:
-        """Replace many weeks in one pass. A listed week without rows ends up empty."""
-        stored_before = self._weeks() & set(period_ends)
-        written = Observation()
-        (
-            self._table.conform(rows)
-            .hint("rebalance", "period_end")
-            .observe(written, F.collect_set("period_end").alias("weeks"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._path, mode="overwrite", partitionBy="period_end")
-        )
-        # A dynamic overwrite passes over the weeks for which it has no row.
-        for period_end in stored_before.difference(written.get["weeks"]):
-            self.replace_week(period_end, empty_table(self._spark, self._table))
-
-    def _weeks(self) -> set[int]:
-        folders = matching_paths(self._spark, f"{self._path}/period_end=*")
+        """Replace many weeks, once all are written. A listed week without rows ends up empty."""
+        spark, by_week = self._spark, self._table.conform(rows).hint("rebalance", "period_end")
+        with staging(spark, self._folder) as staged:
+            by_week.write.parquet(staged, partitionBy="period_end")
+            if not exists(spark, self._path):
+                swap_in(spark, staged, self._path, self._folder)
+                return
+            written = self._weeks(staged)
+            for week in (f"period_end={period_end}" for period_end in sorted(written)):
+                swap_in(spark, f"{staged}/{week}", f"{self._path}/{week}", self._folder)
+        for period_end in (self._weeks(self._path) & set(period_ends)) - written:
+            self.replace_week(period_end, empty_table(spark, self._table))
+
+    def _weeks(self, path: str) -> set[int]:
+        folders = matching_paths(self._spark, f"{path}/period_end=*")
         return {int(folder.rpartition("=")[2]) for folder in folders}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from planremit.sinks import incremental
 from planremit.sinks.incremental import BatchOrderError, KeyedTable, SummedTable
 from planremit.sources.schemas import Table
-from tests.support import rows_of
+from tests.support import files_under, rows_of
 
 ITEMS = Table("items", {"owner": "int", "item": "int", "value": "string"})
 
@@ -56,6 +56,7 @@ def test_stopped_batch_is_invisible_and_can_be_redone(table, items, output_dir):
 
     table.upsert(1, items((1, 1, "redone")))
     assert rows_of(table.read()) == [(1, 1, "redone")]
+    assert list(files_under(f"{output_dir}/items/changes/_superseded").values()) == [b"cut off"]
 
 
 def test_snapshot_takes_over_from_older_batches(table, items, monkeypatch):

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from planremit import folders
 from planremit.plans.audits.runs import late_posting_corrections
 from planremit.plans.reports import reruns
 from planremit.plans.reports.corrected import weekly_report_all_employers
@@ -85,6 +86,23 @@ def test_stop_in_mid_write_leaves_the_sent_weeks_and_a_restart_stores_each_once(
     assert money(restarted) == [(20210807, 15), (20210814, 20)]
 
 
+def test_backfill_stopped_between_weeks_loses_no_file(spark, data_dir, output_dir):
+    weekly_report_rerun(spark, data_dir, runs=[FIRST, SECOND], output_dir=output_dir)
+    sent, move = set(files_under(output_dir).values()), folders._move
+
+    def refuse_second_week(spark, source, target):
+        if "/_new-" in source and source.endswith("20210814"):
+            raise OSError("disk full")
+        move(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(folders, "_move", refuse_second_week)
+        weekly_report_backfill(spark, data_dir, output_dir=output_dir)
+    store = spark.read.parquet(f"{output_dir}/report_store/figures")
+    assert money(store) == [(20210807, 15), (20210814, 20)]
+    assert sent <= set(files_under(output_dir).values())
+
+
 def test_employer_without_rows_gets_a_header(spark, hostile_dir, output_dir):
     weekly_report_all_employers(spark, hostile_dir, output_dir=output_dir)
     week = f"{output_dir}/weekly_report_all_employers/period_end=20210814"
