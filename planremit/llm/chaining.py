@@ -91,19 +91,24 @@ def _slide(words: Sequence[int], source: Sequence[int], at: int, shift: int) ->
 def _one_more_edit(front: dict[int, int], words: Sequence[int], source: Sequence[int]) -> dict:
     """Given how many words are consumed on each diagonal, how many are after another edit."""
     moved, size, source_size = {}, len(words), len(source)
+    here = above = -2
     for shift in range(min(front, default=0) - 1, max(front, default=0) + 2):
-        end = min(size, source_size - shift)
-        at = max(front.get(shift, -2) + 1, front.get(shift + 1, -2) + 1, front.get(shift - 1, -1))
-        if at < 0 or end < 0 or end + shift < 0:
+        below, here, above = here, above, front.get(shift + 1, -2)
+        at = max(here + 1, above + 1, below)
+        if at < 0:
             continue
-        if at < end and words[at] == source[at + shift]:
-            at = _slide(words, source, at, shift)
-        moved[shift] = min(at, end)
+        if at < size and at + shift < source_size:
+            alike = words[at] == source[at + shift]
+            moved[shift] = _slide(words, source, at, shift) if alike else at
+        elif -size <= shift <= source_size:
+            moved[shift] = min(size, source_size - shift)
     return moved
 
 
 def edit_distance(words: Sequence[int], source: Sequence[int], limit: int) -> int | None:
     """The fewest insertions, deletions and replacements between the two; None beyond `limit`."""
+    if max(abs(len(words) - len(source)), len(set(words).difference(source))) > limit:
+        return None
     front = {0: _slide(words, source, 0, 0)}
     for edits in range(limit + 1):
         if front.get(len(source) - len(words)) == len(words):
@@ -120,7 +125,7 @@ def _extension(words: Sequence[int], source: Sequence[int], edit_cost: float) ->
     reach = exact + int(PATIENCE_EDITS * edit_cost / (edit_cost - 1)) + 2
     if set(words[exact:reach]).isdisjoint(source[exact:reach]):
         return best
-    while front:
+    while front and len(words) - edit_cost * edits > best_score:
         shift = max(front, key=front.get)
         if (score := front[shift] - edit_cost * edits) > best_score:
             best, best_score = Match(0, front[shift], 0, front[shift] + shift, edits), score

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -152,18 +154,27 @@ def _chained(batch: pa.RecordBatch, min_words: int) -> Iterator[dict]:
                 yield {"doc_id": doc_id, "source_id": source_id, "chains": chains}
 
 
+def _local_chains(chains: pa.ListArray, origins: np.ndarray) -> Iterator[list[list[Match]]]:
+    """Each row's chains, counted from its `origins`. Arrow unpacks nested lists far more slowly."""
+    each = chains.flatten()
+    row_bounds, bounds = (bounds_of(lists.value_lengths().to_numpy()) for lists in (chains, each))
+    places = np.column_stack(each.flatten().flatten())
+    for origin, (first, last) in zip(origins, pairwise(row_bounds)):
+        matches = list(map(Match._make, (places[bounds[first] : bounds[last]] - origin).tolist()))
+        cuts = (bounds[first : last + 1] - bounds[first]).tolist()
+        yield [matches[start:end] for start, end in pairwise(cuts)]
+
+
 def _aligned(batch: pa.RecordBatch, min_words: int, words_per_edit: float) -> Iterator[dict]:
     for chunk in chunks([batch], "words"):
-        for pair in chunk.to_pylist():
-            origin = (pair["origin"],) * 2 + (pair["source_origin"],) * 2 + (0,)
-            chains = [
-                [Match(*(at - by for at, by in zip(match.values(), origin))) for match in chain]
-                for chain in pair["chains"]
-            ]
-            texts = (memoryview(pair[side]).cast("I") for side in ("words", "source_words"))
+        own, theirs = chunk["origin"].to_numpy(), chunk["source_origin"].to_numpy()
+        origins = np.column_stack(Match(own, own, theirs, theirs, np.zeros_like(own)))
+        pairs = chunk.select(["doc_id", "source_id", "words", "source_words"]).to_pylist()
+        local = _local_chains(chunk["chains"], origins)
+        for pair, origin, chains in zip(pairs, origins.tolist(), local):
+            texts = [memoryview(pair.pop(side)).cast("I") for side in ("words", "source_words")]
             for passage in aligned_passages(chains, *texts, min_words, words_per_edit):
-                placed = Match(*(at + by for at, by in zip(passage, origin)))
-                yield {"doc_id": pair["doc_id"], "source_id": pair["source_id"], **placed._asdict()}
+                yield pair | dict(zip(Match._fields, map(add, passage, origin)))
 
 
 def _excerpt(side: str, margin: int) -> dict[str, Column]:
