@@ -45,7 +45,7 @@ _TITLES = [
     ),
 ]
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_NOTICES = (
     *(
         (license_id, f"{verb} under {title}")
         for license_id, title in _TITLES
@@ -88,3 +88,13 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+
+# Source files often name their license by a tag alone.
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *_NOTICES,
+    *(
+        (license_id, f"SPDX-License-Identifier: {license_id}")
+        for license_id in sorted(dict(_NOTICES))
+        if not license_id.startswith("LicenseRef-")
+    ),
+)

@@ -29,6 +29,8 @@ def test_each_notice_gives_its_own_license_and_no_other(spark):
             "Licensed under the Apache License, Version 2.0 or licensed under the MIT License.",
             ["Apache-2.0", "MIT"],
         ),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */ int main;", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: Zlib", []),
         ("He was licensed under the old rules; all rights were reserved to the MIT board.", []),
     ]
     rows = [(n, text) for n, (text, _) in enumerate(cases)]
