@@ -52,6 +52,20 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def most_common(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """At most `limit` rows of a stored table: those whose count is in its top quarter octaves.
+
+    The cut comes from a histogram of at most 256 rows. Sorting with a limit would instead send
+    `limit` rows of every partition through one task.
+    """
+    level, total = F.floor(4 * F.log2(column)), 0
+    for height, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        total += rows
+        if total > limit:
+            return counts.where(level > height)
+    return counts
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Hand Python 4 MB of rows at a time from now on, unless the session has chosen a size.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from planremit.llm.arrays import bounds_of, chunks, from_binary, to_binary
 from planremit.llm.frames import (
+    most_common,
     row_key,
     store,
     texts_of,
@@ -108,15 +109,14 @@ def _circles(sets: DataFrame, percent: int) -> DataFrame:
             counted = np.unique(from_binary(chunk["shingles"], np.int64)[0], return_counts=True)
             yield pa.record_batch(list(counted), ["shingle", "holders"])
 
-    common = (
+    frequent = (
         sets.select("shingles")
         .mapInArrow(count, "shingle long, holders long")
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"))
         .where(F.col("holders") > BOILERPLATE_HOLDERS)
-        .orderBy(F.desc("holders"), "shingle")
-        .limit(MAX_BOILERPLATE)
     )
+    common = most_common(store(frequent, "frequent-shingles"), "holders", MAX_BOILERPLATE)
     boilerplate = sets.sparkSession.sparkContext.broadcast(common.toArrow()["shingle"].to_numpy())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

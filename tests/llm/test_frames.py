@@ -1,9 +1,22 @@
-"""What the operators do to the session's settings."""
+"""The helpers that the operators share, and what they do to the session's settings."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from planremit.llm.frames import ARROW_BATCH_BYTES, SHUFFLE_CLEANUP, store, use_small_batches
+from planremit.llm.frames import (
+    ARROW_BATCH_BYTES,
+    SHUFFLE_CLEANUP,
+    most_common,
+    store,
+    use_small_batches,
+)
+
+
+@pytest.mark.parametrize("limit, kept", [(0, 0), (1, 1), (3, 1), (4, 4), (9, 5)])
+def test_most_common_stays_within_its_limit_and_never_parts_a_tie(spark, limit, kept):
+    counts = [900, 70, 70, 70, 1]
+    found = most_common(spark.range(1).select(F.explode(F.lit(counts)).alias("n")), "n", limit)
+    assert sorted((row.n for row in found.collect()), reverse=True) == counts[:kept]
 
 
 def test_batches_shrink_unless_the_session_has_chosen_a_size(spark):
