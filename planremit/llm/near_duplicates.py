@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planremit.llm.arrays import bounds_of, chunks, from_binary, to_binary
@@ -43,7 +43,9 @@ MIN_PERCENT = 75
 # The most common shingles count as boilerplate. That changes the work done, never the result.
 MAX_BOILERPLATE = 500_000
 BOILERPLATE_HOLDERS = 64
+# Either side of a tile: the shingles bound its memory, and the texts its comparisons.
 TILE_SHINGLES = 1_000_000
+TILE_TEXTS = 4096
 LINKS_PER_TASK = 1_000_000
 
 _COMPONENT = ("row_key.doc_id", "n_shingles", "keeper.doc_id AS component_id", "component_size")
@@ -154,6 +156,10 @@ def _pivot_links(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.mapInArrow(verify, "pivot long, node long")
 
 
+def _tile_load() -> Column:
+    return F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
+
+
 def _link_tile(probes: pa.Table, members: pa.Table, percent: int) -> pa.Table:
     """Join the components of linked probes and members, with no more links than that takes."""
     index = OverlapIndex(*from_binary(members["shingles"], np.uint64))
@@ -193,7 +199,7 @@ def _remaining_links(
     def link(probes: pa.Table, others: pa.Table) -> pa.Table:
         return _link_tile(probes, others, percent)
 
-    outsiders, load = members.where(F.col("root") != F.col("main")), F.col("size") / TILE_SHINGLES
+    outsiders, load = members.where(F.col("root") != F.col("main")), _tile_load()
     return apply_in_tiles(outsiders, members, "pivot", load, load, link, "node long, root long")
 
 
@@ -249,7 +255,7 @@ def _link_counts(candidates: _Candidates) -> DataFrame:
     def count(probes: pa.Table, others: pa.Table) -> pa.Table:
         return _count_tile(probes, others, percent)
 
-    load = F.col("size") / TILE_SHINGLES
+    load = _tile_load()
     linked = (
         apply_in_tiles(members, members, "pivot", load, load, count, "node long, linked long")
         .groupBy("node")
