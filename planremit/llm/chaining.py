@@ -11,6 +11,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from heapq import heappop, heappush
+from itertools import product
 from typing import NamedTuple
 
 # Per skipped word on either side, where a matched word earns 1.
@@ -176,3 +177,55 @@ def aligned_passages(
                 theirs = core.source_start - before.source_end, core.source_end + after.source_end
                 passages.append(Match(start, end, *theirs, before.edits + core.edits + after.edits))
     return passages
+
+
+def _reaches(
+    words: Sequence[int], source: Sequence[int], edit_cost: float, patience: int
+) -> list[Match]:
+    """For ever more edits, the longest alignment of both beginnings that ends in equal words."""
+    exact = _slide(words, source, 0, 0)
+    front, found, best_score, edits = {0: exact}, [Match(0, exact, 0, exact)], exact, 0
+    while front and found[-1].end < len(words):
+        edits += 1
+        floor, longest = best_score + edit_cost * edits - patience, found[-1]
+        moved = _one_more_edit(front, words, source)
+        front = {shift: at for shift, at in moved.items() if at >= floor}
+        for shift, furthest in front.items():
+            for at in range(furthest, max(longest.end, -shift), -1):
+                if words[at - 1] == source[at + shift - 1]:
+                    longest = Match(0, at, 0, at + shift, edits)
+                    break
+        if longest.edits == edits:
+            found.append(longest)
+            best_score = max(best_score, longest.end - edit_cost * edits)
+    return found
+
+
+def tolerated_passage(
+    core: Match, words: Sequence[int], source: Sequence[int], min_words: int, words_per_edit: float
+) -> Match | None:
+    """Around a match, the best alignment that is long enough and has equal words at its ends.
+
+    Slower than `aligned_passages`, but it goes on through clusters of edits and at the very limit
+    of the edit rate, and accepts poor ends where a passage would be too short without them.
+    """
+
+    def worth(*parts: Match) -> tuple[float, int]:
+        length = sum(part.end - part.start for part in parts)
+        return length - words_per_edit * sum(part.edits for part in parts), length
+
+    if words[core.start : core.end] != source[core.source_start : core.source_end]:
+        return None
+    earlier = words[: core.start][::-1], source[: core.source_start][::-1]
+    later = words[core.end :], source[core.source_end :]
+    # To make up for a greater loss, the text on one side of it must be a passage by itself.
+    sides = [_reaches(*texts, words_per_edit, 2 * min_words) for texts in (earlier, later)]
+    ends = [max(side, key=worth) for side in sides]
+    if worth(core, *ends)[1] < min_words:
+        enough = (pair for pair in product(*sides) if worth(core, *pair)[1] >= min_words)
+        ends = max(enough, key=lambda pair: worth(*pair), default=None)
+    if not ends or worth(core, *ends)[0] < 0:
+        return None
+    before, after = ends
+    theirs = core.source_start - before.source_end, core.source_end + after.source_end
+    return Match(core.start - before.end, core.end + after.end, *theirs, before.edits + after.edits)

@@ -7,6 +7,9 @@ square. Anchors are chained per pair of documents, and the chains are aligned wo
 First holders alone could hide a passage whose every seed also occurs in some earlier text that has
 only a part of it. So wherever a stretch is anchored throughout but by no single match, its windows
 of a passage's length are joined too, as long seeds.
+
+That settles exact and lightly edited copies cheaply. All the text that is left then looks for every
+earlier holder by gapped seeds, of which even a passage at the limit of the edit rate keeps one.
 """
 
 from __future__ import annotations
@@ -32,8 +35,9 @@ from planremit.llm.arrays import (
     split_words,
     to_binary,
 )
-from planremit.llm.chaining import Match, aligned_passages, collinear_chains
-from planremit.llm.frames import store, texts_of
+from planremit.llm.chaining import Match, aligned_passages, collinear_chains, tolerated_passage
+from planremit.llm.frames import store, texts_of, use_small_batches
+from planremit.llm.gapped_seeds import gapped_anchors, head_words
 from planremit.llm.records import map_records
 from planremit.operators.skew import lookup_join, salted_join, slice_count
 
@@ -45,6 +49,9 @@ WORDS_PER_EDIT = 5
 MARGIN_PASSAGES = 4
 
 _SEEDS = "seed long, doc_id long, position int, first boolean"
+_MATCH = ", ".join(f"{field} int" for field in Match._fields)
+_CHAINS = f"doc_id long, source_id long, chains array<array<struct<{_MATCH}>>>"
+_PASSAGES = f"doc_id long, source_id long, {_MATCH}"
 _WORD_BYTES = 4
 
 
@@ -131,27 +138,16 @@ def _long_seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
         yield _seed_batch(np.concatenate(seeds), doc_ids, np.concatenate(positions))
 
 
-def _chained(batch: pa.RecordBatch, min_words: int) -> Iterator[dict]:
-    """Per document and source, the chains that match two seeds' worth or lie in a long stretch."""
+def _chained(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Per document and source, the chains of all their anchors."""
     for doc_id, anchors in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
         matches = _exact_matches(anchors.values.to_numpy().reshape(-1, 4))
-        in_stretch = bytearray(max(match[3] for match in matches))
-        for start, end in _anchored_stretches(matches, min_words):
-            in_stretch[start:end] = b"\1" * (end - start)
         by_source = defaultdict(list)
         for source_id, shift, start, end in matches:
             if source_id != doc_id:
                 by_source[source_id].append(Match(start, end, start + shift, end + shift))
         for source_id, own in by_source.items():
-            chains = [
-                chain
-                for chain in collinear_chains(own)
-                if len(chain) > 1
-                or in_stretch[chain[0].start]
-                or chain[0].end - chain[0].start >= 2 * SEED_WORDS
-            ]
-            if chains:
-                yield {"doc_id": doc_id, "source_id": source_id, "chains": chains}
+            yield {"doc_id": doc_id, "source_id": source_id, "chains": collinear_chains(own)}
 
 
 def _local_chains(chains: pa.ListArray, origins: np.ndarray) -> Iterator[list[list[Match]]]:
@@ -165,7 +161,8 @@ def _local_chains(chains: pa.ListArray, origins: np.ndarray) -> Iterator[list[li
         yield [matches[start:end] for start, end in pairwise(cuts)]
 
 
-def _aligned(batch: pa.RecordBatch, min_words: int, words_per_edit: float) -> Iterator[dict]:
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Per pair of excerpts: both ids, the origin of a match's fields, the chains and the texts."""
     for chunk in chunks([batch], "words"):
         own, theirs = chunk["origin"].to_numpy(), chunk["source_origin"].to_numpy()
         origins = np.column_stack(Match(own, own, theirs, theirs, np.zeros_like(own)))
@@ -173,8 +170,36 @@ def _aligned(batch: pa.RecordBatch, min_words: int, words_per_edit: float) -> It
         local = _local_chains(chunk["chains"], origins)
         for pair, origin, chains in zip(pairs, origins.tolist(), local):
             texts = [memoryview(pair.pop(side)).cast("I") for side in ("words", "source_words")]
-            for passage in aligned_passages(chains, *texts, min_words, words_per_edit):
-                yield pair | dict(zip(Match._fields, map(add, passage, origin)))
+            yield pair, origin, chains, texts
+
+
+def _aligned(batch: pa.RecordBatch, min_words: int, words_per_edit: float) -> Iterator[dict]:
+    for pair, origin, chains, texts in _unpacked(batch):
+        for passage in aligned_passages(chains, *texts, min_words, words_per_edit):
+            yield pair | dict(zip(Match._fields, map(add, passage, origin)))
+
+
+def _tolerated(excerpts: DataFrame, min_words: int, words_per_edit: float) -> DataFrame:
+    """Try each document's sources in order, for the matches that no passage has covered yet."""
+    doc_id, covered = None, set()
+
+    def align(batch: pa.RecordBatch) -> Iterator[dict]:
+        nonlocal doc_id, covered
+        for pair, origin, chains, texts in _unpacked(batch):
+            if pair["doc_id"] != doc_id:
+                doc_id, covered = pair["doc_id"], set()
+            matches = (
+                match
+                for match in chains[0]
+                if not covered.issuperset(range(origin[0] + match.start, origin[0] + match.end))
+            )
+            for match in matches:
+                if passage := tolerated_passage(match, *texts, min_words, words_per_edit):
+                    covered.update(range(origin[0] + passage.start, origin[0] + passage.end))
+                    yield pair | dict(zip(Match._fields, map(add, passage, origin)))
+
+    in_order = excerpts.repartition("doc_id").sortWithinPartitions("doc_id", "source_id")
+    return map_records(in_order, align, _PASSAGES)
 
 
 def _excerpt(side: str, margin: int) -> dict[str, Column]:
@@ -186,21 +211,36 @@ def _excerpt(side: str, margin: int) -> dict[str, Column]:
     return {f"{side}origin": origin, f"{side}words": words}
 
 
+def _excerpts(pairs: DataFrame, words: DataFrame, margin: int) -> DataFrame:
+    """Give the chains of each pair of documents the words around them, on both sides."""
+    pairs = store(pairs, "chains")
+    return salted_join(
+        pairs.join(words, "doc_id").withColumns(_excerpt("", margin)),
+        words.toDF("source_id", "source_words"),
+        ["source_id"],
+        spread_by=["doc_id"],
+        slices=slice_count(pairs, ["source_id"]),
+    ).withColumns(_excerpt("source_", margin))
+
+
 def find_repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, words_per_edit: float = WORDS_PER_EDIT
 ) -> DataFrame:
     """The passages of `min_words` or more that a document shares with one of a smaller id.
 
     Words end at ASCII white space and ignore the case of A-Z. A passage may have one inserted,
-    dropped or changed word per `words_per_edit`. Every word of an exact repeat is found; a fuzzy
-    one is found as far as its seeds survive. Returns `doc_id`, `source_id`, the word numbers
-    `start` and `end` (exclusive), `source_start`, `source_end` and `edits`. Passages may overlap.
+    dropped or changed word per `words_per_edit`. Every word of an exact repeat is found. A fuzzy
+    one begins and ends with unchanged words and is found wherever its edits lie, less any ends that
+    exceed the rate by themselves or are too short for a seed beside a passage already found.
+    Returns `doc_id`, `source_id`, the word numbers `start` and `end` (exclusive), `source_start`,
+    `source_end` and `edits`. Passages may overlap.
 
     Repeats within one document do not count, and null or short texts have no passages. Repeated
     rows count once. Rows without an id, or whose id stands for several texts, take no part.
     """
     if min_words < 3 * SEED_WORDS or words_per_edit <= 1:
         raise ValueError(f"need {3 * SEED_WORDS} words a passage and more than one word an edit")
+    use_small_batches(documents.sparkSession)
     texts = texts_of(documents).where(F.isnotnull("doc_id"))
     versions = texts.select("doc_id", F.xxhash64("text")).distinct().groupBy("doc_id").count()
     ambiguous = store(versions.where("count > 1").select("doc_id"), "ambiguous-ids")
@@ -219,31 +259,26 @@ def find_repeated_passages(
     def long_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _long_seeds(batches, min_words)
 
-    anchored = _anchors(texts.mapInArrow(short_seeds, _SEEDS), SEED_WORDS)
-    anchored = store(anchored.where(F.size("anchors") > 4), "anchors")
-    sources = F.array_distinct(F.filter("anchors", lambda _, at: at % 4 == 0))
-    involved = anchored.select(F.explode(F.array_append(sources, F.col("doc_id"))).alias("doc_id"))
-    words = lookup_join(texts, store(involved.distinct(), "involved"), ["doc_id"]).distinct()
-    words = store(words.mapInArrow(hashed_words, "doc_id long, words binary"), "words")
+    anchored = store(_anchors(texts.mapInArrow(short_seeds, _SEEDS), SEED_WORDS), "anchors")
+    words = store(texts.mapInArrow(hashed_words, "doc_id long, words binary").distinct(), "words")
 
     further = _anchors(words.join(anchored, "doc_id").mapInArrow(long_seeds, _SEEDS), min_words)
     anchored = anchored.join(further.toDF("doc_id", "further"), "doc_id", "left").select(
         "doc_id", F.concat("anchors", F.coalesce("further", F.array())).alias("anchors")
     )
-    match = ", ".join(f"{field} int" for field in Match._fields)
-    layout = f"doc_id long, source_id long, chains array<array<struct<{match}>>>"
-    pairs = store(map_records(anchored, lambda batch: _chained(batch, min_words), layout), "chains")
-
     margin = MARGIN_PASSAGES * min_words
-    excerpts = salted_join(
-        pairs.join(words, "doc_id").withColumns(_excerpt("", margin)),
-        words.toDF("source_id", "source_words"),
-        ["source_id"],
-        spread_by=["doc_id"],
-        slices=slice_count(pairs, ["source_id"]),
-    ).withColumns(_excerpt("source_", margin))
-    layout = f"doc_id long, source_id long, {match}"
-    return map_records(excerpts, lambda batch: _aligned(batch, min_words, words_per_edit), layout)
+    excerpts = _excerpts(map_records(anchored, _chained, _CHAINS), words, margin)
+    close = map_records(excerpts, lambda x: _aligned(x, min_words, words_per_edit), _PASSAGES)
+    close = store(close, "close-passages")
+
+    covered = close.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("covered"))
+    heads = gapped_anchors(words, store(covered, "covered"), min_words, words_per_edit)
+    size = head_words(min_words, words_per_edit)
+    own, theirs = F.col("position"), F.col("source_position")
+    match = F.struct(own, own + size, theirs, theirs + size, F.lit(0)).cast(f"struct<{_MATCH}>")
+    matches = F.array(F.sort_array(F.collect_list(match))).alias("chains")
+    excerpts = _excerpts(heads.groupBy("doc_id", "source_id").agg(matches), words, margin)
+    return close.union(_tolerated(excerpts, min_words, words_per_edit))
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[dict]:

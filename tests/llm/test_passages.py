@@ -141,3 +141,27 @@ def test_first_holder_keeps_its_passage_and_is_marked_as_sharing_it(spark):
     marks = {doc_id: (row.n_removed, row.shares_passage) for doc_id, row in found.items()}
     assert marks == {1: (0, True), 2: (60, True), 3: (60, True), 4: (0, False), None: (0, False)}
     assert found[1].text == rows[0][1]
+
+
+def test_fuzzy_copies_are_found_up_to_the_limit_of_the_edit_rate(spark):
+    # The passages and the damage to them are made up for the test.
+    chance, rows, copies = random.Random(5), [], {}
+    plans = [(60, chance.sample(range(1, 59), edits)) for edits in (3, 4, 6, 9, 10) * 12]
+    plans += [(504, range(4, 504, 5)), (54, range(4, 54, 5)), (50, range(3, 40, 4))]
+    plans += [(60, range(24, 36)), (50, [1]), (110, range(44, 66))]
+    for n, (size, places) in enumerate(plans):
+        copy = prose(n, size)
+        for at in sorted(places, reverse=True):
+            copy[at : at + 1] = chance.choice([["x"], [], ["x", copy[at]]]) if n < 60 else ["x"]
+        rows.append((2 * n, joined(prose(1000 + n, n), prose(n, size), prose(2000 + n, n % 3))))
+        rows.append((2 * n + 1, joined(prose(3000 + n, n % 7), copy, prose(4000 + n, n % 5))))
+        copies[2 * n + 1] = len(copy)
+    found = {row.doc_id: row for row in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert {doc_id for doc_id, row in found.items() if row.n_removed} == set(copies)
+    assert found[121].n_removed == 504
+    for doc_id, size in copies.items():
+        assert 50 <= found[doc_id].n_removed <= size
+        for each in found[doc_id].passages:
+            words = words_of(rows[doc_id][1])[each.start : each.end]
+            source = words_of(rows[each.source_id][1])[each.source_start : each.source_end]
+            assert edit_distance(words, source, len(words) // 5) is not None
