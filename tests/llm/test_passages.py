@@ -165,3 +165,12 @@ def test_fuzzy_copies_are_found_up_to_the_limit_of_the_edit_rate(spark):
             words = words_of(rows[doc_id][1])[each.start : each.end]
             source = words_of(rows[each.source_id][1])[each.source_start : each.source_end]
             assert edit_distance(words, source, len(words) // 5) is not None
+
+
+def test_fuzzy_copy_is_found_when_earlier_texts_hold_the_passage_in_pieces(spark):
+    # The changed word is made up for the test; every run of 50 words contains it.
+    edited = joined(prose(19, 40), PATCHWORK[:28], ["changed"], PATCHWORK[29:], prose(20, 40))
+    rows = [*(row for row in ROWS if row[0] in (4, 5, 6)), (7, edited)]
+    found = remove_repeated_passages(frame(spark, rows)).collect()
+    passages = {row.doc_id: in_order(row.passages) for row in found}
+    assert passages == {4: [], 5: [], 6: [], 7: [(40, 96, 0, 56, 1, 6)]}
