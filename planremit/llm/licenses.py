@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planremit.llm.frames import row_key, store, whole_text
@@ -44,7 +44,7 @@ def bands_needed(similarity: Column, miss_probability: float) -> Column:
 
 
 def _prepare(templates: DataFrame, min_containment: float) -> DataFrame:
-    """Each template's distinct shingles `wanted`, how many are `needed`, and its `stride`."""
+    """Each template's shingles: all as `wording`, those `wanted` and `needed`; and its `stride`."""
     size = F.size("words")
     shingles = F.transform(F.sequence(F.lit(0), size - SHINGLE_WORDS), _shingle)
     stride = F.pow(F.lit(2), F.ceil(F.log2(size * INSERTION_ALLOWANCE))).cast("int")
@@ -55,6 +55,7 @@ def _prepare(templates: DataFrame, min_containment: float) -> DataFrame:
         .select(
             F.xxhash64("license", "words").alias("template"),
             "license",
+            shingles.alias("wording"),
             F.array_distinct(shingles).alias("wanted"),
             stride.alias("stride"),
         )
@@ -116,22 +117,90 @@ def _verified(windows: DataFrame, templates: DataFrame, classes: DataFrame) -> D
         lookup_join(candidates, templates, ["template"])
         .withColumn("found", F.array_intersect("wanted", "shingles"))
         .where(F.size("found") >= F.col("needed"))
-        .withColumn("containment", F.size("found") / F.size("wanted"))
-        .select("stride", "shingles", "template", "license", "found", "containment")
+        .select("stride", "shingles", "template", "license", "wording", "needed")
     )
 
 
-def _best_matches(matches: DataFrame) -> DataFrame:
-    """Per document, each template's best match, unless another template explains it better."""
-    found = F.filter("places", lambda place: F.array_contains("found", place["shingle"]))
+def _occurrences() -> Column:
+    """A window's `places`, cut wherever the wording starts over after enough of it for a match."""
+
+    def enough(places: Column) -> Column:
+        return F.size(F.array_distinct(places["shingle"])) >= F.col("needed")
+
+    def state(done: Column, current: Column) -> Column:
+        return F.struct(done.alias("done"), current.alias("current"))
+
+    def step(so_far: Column, place: Column) -> Column:
+        done, current = so_far["done"], so_far["current"]
+        reached = F.array_position("wording", F.try_element_at(current, F.lit(-1))["shingle"])
+        ahead = F.slice("wording", reached.cast("int") + 1, F.size("wording"))
+        starts_over = ~F.array_contains(ahead, place["shingle"]) & enough(current)
+        cut = state(F.array_append(done, current), F.array(place))
+        return F.when(starts_over, cut).otherwise(state(done, F.array_append(current, place)))
+
+    def finish(so_far: Column) -> Column:
+        done, rest = so_far["done"], so_far["current"]
+        last = F.try_element_at(done, F.lit(-1))
+        # A rest that repeats nothing is a part of the last notice that stands out of order.
+        mended = F.array_append(F.slice(done, 1, F.size(done) - 1), F.concat(last, rest))
+        return (
+            F.when(enough(rest), F.array_append(done, rest))
+            .when(F.arrays_overlap(last["shingle"], rest["shingle"]), done)
+            .otherwise(mended)
+        )
+
+    nothing = state(F.slice(F.array("places"), 1, 0), F.slice("places", 1, 0))
+    return F.aggregate("places", nothing, step, finish)
+
+
+def _located(matches: DataFrame) -> DataFrame:
+    """A `match` for each occurrence of a template in a window that holds it."""
+
+    def unrepeated(place: Column, index: Column) -> Column:
+        def uses(shingles: Column) -> Column:
+            return F.size(shingles) - F.size(F.array_remove(shingles, place["shingle"]))
+
+        from_here = F.slice("places.shingle", index + 1, F.size("places"))
+        return uses(from_here) <= uses(F.col("wording"))
+
+    wanted = F.filter("places", lambda place: F.array_contains("wording", place["shingle"]))
+    found = F.sort_array(F.array_distinct("places.shingle"))
     match = F.struct(
-        F.array_min(found["position"]).alias("start"),
-        (F.array_max(found["position"]) + SHINGLE_WORDS).alias("end"),
+        F.filter("places", unrepeated)[0]["position"].alias("start"),
+        (F.array_max("places.position") + SHINGLE_WORDS).alias("end"),
         "license",
-        "containment",
-        "found",
+        (F.size(found) / F.size(F.array_distinct("wording"))).alias("containment"),
+        found.alias("found"),
+        "template",
+    )
+    return (
+        matches.withColumn("places", F.sort_array(wanted))
+        .withColumn("places", F.explode(_occurrences()))
+        .select("row_key", match.alias("match"))
     )
 
+
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+
+def _one_per_place(matches: Column) -> Column:
+    """Of a template's matches that overlap, keep the fullest, then the shortest, then the first."""
+
+    def rank(match: Column) -> Column:
+        return F.struct(-match["containment"], match["end"] - match["start"], match.alias("match"))
+
+    def keep(kept: Column, own: Column) -> Column:
+        taken = F.exists(kept, lambda x: (x["template"] == own["template"]) & _overlap(x, own))
+        return F.when(taken, kept).otherwise(F.array_append(kept, own))
+
+    ranked = F.sort_array(F.transform(matches, rank))["match"]
+    return F.aggregate(ranked, F.slice(matches, 1, 0), keep)
+
+
+def _best_matches(matches: DataFrame) -> DataFrame:
+    """Per document, each template's match at each place, unless another explains it better."""
+
     def strength(each: Column) -> Column:
         return F.struct(each["containment"].alias("share"), F.size(each["found"]).alias("size"))
 
@@ -141,18 +210,25 @@ def _best_matches(matches: DataFrame) -> DataFrame:
             unexplained = F.size(own["found"]) - shared
             # A partial match needs more to itself than the shingles of one stray word.
             spare = F.when(own["containment"] < 1, SHINGLE_WORDS - 1).otherwise(0)
-            return (shared > 0) & (unexplained <= spare) & (strength(other) > strength(own))
+            stronger = _overlap(own, other) & (strength(other) > strength(own))
+            return stronger & (shared > 0) & (unexplained <= spare)
 
         return ~F.exists("matches", explains)
 
-    kept = F.transform(F.filter("matches", unrivalled), lambda each: each.dropFields("found"))
+    kept = F.transform(F.filter("matches", unrivalled), lambda x: x.dropFields("found", "template"))
+    # Matches are compared only within a stretch of text that they cover without a break.
+    in_order = Window.partitionBy("row_key").orderBy("match.start")
+    reached = F.max("match.end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        matches.select("row_key", "template", match.alias("match"))
-        .groupBy("row_key", "template")
-        .agg(F.min_by("match", F.struct(-F.col("match.containment"), "match")).alias("match"))
+        _located(matches)
+        .withColumn("apart", F.col("match.start") >= reached)
+        .withColumn("stretch", F.count_if("apart").over(in_order))
+        .groupBy("row_key", "stretch")
+        .agg(F.collect_set("match").alias("matches"))
+        .withColumn("matches", _one_per_place(F.col("matches")))
+        .select("row_key", F.explode(kept).alias("match"))
         .groupBy("row_key")
-        .agg(F.collect_list("match").alias("matches"))
-        .select("row_key", F.sort_array(F.array_distinct(kept)).alias("matches"))
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
     )
 
 
@@ -167,9 +243,9 @@ def scan_licenses(
     A window matches if it has `min_containment` of a template's three-word shingles, whatever the
     case and punctuation. The bands miss such a window with at most `miss_probability`. Returns for
     every row, whatever its id, `doc_id`, the sorted `licenses`, and `matches`: `start` and `end` in
-    words, `license` and `containment`. A template is reported once, at its first best place, and
-    templates that fit equally well are all reported. Null and empty texts have no notices, and a
-    template without a license or with fewer than three words finds none.
+    words, `license` and `containment`. A template is reported at each of its places that do not
+    overlap, and templates that fit a place equally well are all reported. Null and empty texts have
+    no notices, and a template without a license or with fewer than three words finds none.
     """
     pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     listed = documents.sparkSession.range(1).select(F.explode(pairs).alias("pair"))

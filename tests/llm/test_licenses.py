@@ -66,5 +66,21 @@ def test_damaged_notices_match_as_comparing_every_template_would(spark, tiny_sli
     assert 30 < sum(len(matches) for _, matches in expected) < 110
 
 
+def test_every_occurrence_of_a_notice_has_its_own_span(spark):
+    two, three = (
+        max((text for name, text in TEMPLATES if name == f"BSD-{n}-Clause"), key=len) for n in (2, 3)
+    )
+    gaps, notice = (0, 1, 4, 300), "Released under the MIT License."
+    rows = [(gap, f"{notice} {joined(prose(gap, gap))} " * 20) for gap in gaps]
+    rows += [(1000 + gap, f"{two} {joined(prose(gap, gap))} {three}") for gap in (0, 2000)]
+    found = {row.doc_id: row.matches for row in scan_licenses(frame(spark, rows)).collect()}
+    for gap in gaps:
+        starts = range(0, 20 * (5 + gap), 5 + gap)
+        assert list(map(tuple, found[gap])) == [(at, at + 5, "MIT", 1.0) for at in starts]
+    for doc_id in (1000, 3000):
+        assert [match.license for match in found[doc_id]] == ["BSD-2-Clause", "BSD-3-Clause"]
+        assert found[doc_id][0].end <= found[doc_id][1].start
+
+
 def test_empty_table_without_templates(spark):
     assert scan_licenses(frame(spark, []), templates=()).collect() == []
