@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from planremit.llm import lines
 from planremit.llm.packing import TOKENIZER_FILE
 from tests.llm.corpus import frame, in_order, joined, odd_rows, prose
 
@@ -83,3 +84,14 @@ def test_filter_on_a_computed_value_sends_each_text_to_python_once(spark, tmp_pa
 
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_line_stage_with_a_large_index_keeps_the_same_rows_unsorted(spark, monkeypatch, capsys):
+    columns = "doc_id", "text", "'en' AS lang", "'web' AS source", "0L AS n_chars"
+    documents = frame(spark, ROWS[:6]).selectExpr(*columns)
+    expected = in_order(corpus_pipeline.deduplicate_lines(spark, documents, "").collect())
+    monkeypatch.setattr(lines, "MAX_BROADCAST_LINES", 0)
+    cleaned = corpus_pipeline.deduplicate_lines(spark, documents, "")
+    cleaned.explain()
+    assert not re.search("Sort|Python", capsys.readouterr().out)
+    assert in_order(cleaned.collect()) == expected and len(expected) == 5
