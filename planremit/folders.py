@@ -73,6 +73,13 @@ def largest_file(spark: SparkSession, folder: str) -> int:
     return max((status.getLen() for status in file_system.listStatus(location)), default=0)
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all the files and folders that a path or glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, target)
     file_system.mkdirs(location.getParent())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# About one and a half million checks, which take six bytes each in Parquet and twelve in a shuffle.
+TASK_BYTES = 8 << 20
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -25,3 +30,27 @@ def build_session(
     """Start a session, or return the running one. `spark-submit` supplies an omitted `master`."""
     builder = SparkSession.builder.appName("planremit").config(map=SETTINGS | dict(overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def _lower_to(spark: SparkSession, name: str, limit: int) -> None:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    if int(number) << 10 * "bkmgtp".index(unit) > limit:
+        spark.conf.set(name, limit)
+
+
+def size_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """From now on, let a table of this size take more tasks instead of larger ones.
+
+    Nearly every posting is a group of its own per employee and pay date, and takes twenty times
+    its stored size in a task's hash table. Spark's own sizes would give a task gigabytes of them.
+    A small table changes nothing, and settings that give smaller tasks already are kept.
+    """
+    if table_bytes <= TASK_BYTES:
+        return
+    _lower_to(spark, "spark.sql.files.maxPartitionBytes", TASK_BYTES)
+    _lower_to(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 2 * TASK_BYTES)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    # Checks and deductions are often shuffled together.
+    if (needed := math.ceil(2 * table_bytes / TASK_BYTES)) > int(partitions):
+        spark.conf.set(initial, needed)

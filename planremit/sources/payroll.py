@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planremit.folders import is_file
+from planremit.folders import is_file, stored_bytes
 from planremit.functions.dates import UNDATED, dated
+from planremit.session import size_tasks
 from planremit.sources import schemas
 from planremit.sources.schemas import Table
 from planremit.window import DateRange
@@ -31,9 +32,13 @@ class Payroll:
         """Where a table is stored."""
         return f"{self.data_dir}/{table.name}.parquet"
 
+    def _open(self, table: Table) -> DataFrame:
+        size_tasks(self.spark, stored_bytes(self.spark, self.path(table)))
+        return self.spark.read.parquet(self.path(table))
+
     def read(self, table: Table, dates: DateRange | None = None) -> DataFrame:
         """A table, or its rows in a range of check dates. Other years' folders are not opened."""
-        rows = self.spark.read.parquet(self.path(table))
+        rows = self._open(table)
         if dates is None:
             return table.conform(rows)
         if YEAR_PARTITION in rows.columns:
@@ -45,7 +50,7 @@ class Payroll:
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, in which every new file is an arrival."""
         path = self.path(table)
-        table.check(self.spark.read.parquet(path))
+        table.check(self._open(table))
         reader = self.spark.readStream.schema(table.ddl)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
