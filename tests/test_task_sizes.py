@@ -12,6 +12,7 @@ SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 GROUPED_BY_PAY_DATE = [
     "contribution_changes",
     "anniversary_year_hours",
+    "stream_report_figures",
 ]
 
 
