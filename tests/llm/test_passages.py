@@ -207,7 +207,8 @@ def test_seed_that_its_first_sources_fail_meets_all_the_others(spark, pair_count
     rows = [(n, joined(copy[:8], prose(50 + n, 30), copy[38:])) for n in range(12)]
     rows += [(20, joined(original)), (21, joined(copy))]
     found = {row.doc_id: row for row in remove_repeated_passages(frame(spark, rows)).collect()}
-    assert in_order(found[21].passages) == [(0, 98, 0, 98, 10, 20), (38, 100, 38, 100, 0, 0)]
+    exact_ends = [(38, 100, 38, 100, 0, decoy) for decoy in (0, 1)]
+    assert in_order(found[21].passages) == [(0, 98, 0, 98, 10, 20), *exact_ends]
     assert len(pair_counts) == 3
 
 
