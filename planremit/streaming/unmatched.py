stream_unmatched_deductions: settle matched deductions before the join

Symptom: A first load read its stored postings four times, wrote a full copy of them and joined them all, to alert on a few.
Evidence: On 0.10 GB the job read 56,349,066 rows for 18,350,090 source rows; the copy, the check spans, the key counts and the deductions each scanned 9,478,792 postings.
Fix: One pass per pay date drops the deductions near its first or last check and the checks that can match no other, so only the rest is stored and joined. Crowded pay dates are still cut into slices.
Effect: at 1 GB of input CPU 1297 -> 1198 s, shuffle 7.94 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.45 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 118 -> 107 MB; at 6 GB of input CPU 6605 -> 5615 s, shuffle 51.59 -> 43.53 GB, spill 0.00 -> 0.00 GB, read 31.81 -> 17.59 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1600 -> 1295 s, shuffle 7.68 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 118 -> 126 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planremit.folders import job_folder
@@ -12,7 +12,7 @@ from planremit.functions.dates import epoch_seconds, month_partition
 from planremit.functions.measures import TOTAL_TYPE, is_plan_deduction, total
 from planremit.operators.lineage import materialize
 from planremit.operators.postings import stack_postings
-from planremit.operators.skew import salted_join
+from planremit.operators.skew import has_crowded_keys, salted_join, slice_count
 from planremit.settings import PLAN, Plan
 from planremit.sinks.incremental import KeyedTable, SummedTable
 from planremit.sources.payroll import Payroll
@@ -28,15 +28,54 @@ POSTINGS = Table("postings", _KEY_TYPES | _TOTALS)
 ALERTS = Table("alerts", _GROUP | _TOTALS | {"first_posted": "timestamp_ntz"})
 
 
-def unmatched_deductions(postings: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
+def _margin(tolerance: timedelta) -> Column:
+    return F.expr(f"INTERVAL {int(tolerance.total_seconds())} SECONDS")
+
+
+def unsettled_postings(
+    postings: DataFrame, tolerance: timedelta = TOLERANCE, *, slices: Column | None = None
+) -> DataFrame:
+    """Those of the POSTINGS from which `unmatched_deductions` gives the same alerts as from all.
+
+    A deduction within `tolerance` of its pay date's first or last check is matched, and goes. The
+    checks can match another only if those two lie over twice the tolerance apart, and otherwise go
+    too. A crowded pay date is looked at in slices, so it keeps all its checks. `slices` is as in
+    `salted_join`.
+    """
+    margin, posted = _margin(tolerance), F.col("posted_at")
+    slices = slice_count(postings, PAY_DATE) if slices is None else slices
+    # The employee number leads because a sort is fastest when its first column tells rows apart.
+    pay_date = Window.partitionBy("employee_no", "check_date", "company_no", "slice")
+    # A window brings null keys together, but such a check matches nothing.
+    keyed = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in PAY_DATE))
+    check_posted = F.when(F.col("is_check") & keyed, posted)
+    first, last = F.col("first_check"), F.col("last_check")
+    near_first, near_last = (posted.between(end - margin, end + margin) for end in (first, last))
+    open_deduction = first.isNull() | ~(near_first | near_last)
+    open_check = F.col("slice").isNotNull() | (first + margin < last - margin)
+    return (
+        postings.withColumn("slice", F.when(slices > 1, F.pmod(F.xxhash64(posted), slices)))
+        .select(
+            "*",
+            F.min(check_posted).over(pay_date).alias("first_check"),
+            F.max(check_posted).over(pay_date).alias("last_check"),
+        )
+        .where(F.when(F.col("is_check"), open_check).otherwise(open_deduction))
+        .select(*postings.columns)
+    )
+
+
+def unmatched_deductions(
+    postings: DataFrame, tolerance: timedelta = TOLERANCE, *, slices: Column | None = None
+) -> DataFrame:
     """Per pay date of the POSTINGS: the deductions with no check posted within `tolerance`.
 
     Checks are reduced to the first and last posting in each stretch of twice the tolerance.
     Everything between those two is close to one of them, so a deduction is tested against a few
-    spans of time and never against each check.
+    spans of time and never against each check. `slices` is as in `salted_join`.
     """
     seconds = int(tolerance.total_seconds())
-    margin, posted = F.expr(f"INTERVAL {seconds} SECONDS"), F.col("posted_at")
+    margin, posted = _margin(tolerance), F.col("posted_at")
     stretch = F.floor(epoch_seconds("posted_at") / (2 * seconds))
     spans = (
         postings.where("is_check")
@@ -46,7 +85,7 @@ def unmatched_deductions(postings: DataFrame, tolerance: timedelta = TOLERANCE)
     withheld = postings.where(~F.col("is_check"))
     covered = posted.between(F.col("opens"), F.col("closes"))
     return (
-        salted_join(withheld, spans, PAY_DATE, "left_anti", condition=covered)
+        salted_join(withheld, spans, PAY_DATE, "left_anti", slices=slices, condition=covered)
         .groupBy(*_GROUP)
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -81,7 +120,12 @@ def stream_unmatched_deductions(
     alerts = KeyedTable(spark, folder, ALERTS, list(_GROUP), EMPLOYEE, period="pay_month")
 
     def derive(touched: DataFrame) -> DataFrame:
-        return unmatched_deductions(materialize(touched, "touched-postings"))
+        # The first batch is a plain scan of the stored totals; later ones join and sum them.
+        if totals.next_batch_no() > 1:
+            touched = materialize(touched, "touched-postings")
+        slices = None if has_crowded_keys(touched, PAY_DATE) else F.lit(1)
+        unsettled = materialize(unsettled_postings(touched, slices=slices), "unsettled-postings")
+        return unmatched_deductions(unsettled, slices=slices)
 
     keep_derived(postings, folder, totals, alerts, list(_GROUP), derive)
     return alerts.read().drop("pay_month")
