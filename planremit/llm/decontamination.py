benchmark_overlap: do less work per word when scanning documents

Symptom: Finding benchmark text took 227 CPU seconds a GB, nearly all of it in the one pass over the texts.
Evidence: On 0.51 GB that pass used 108 JVM CPU seconds. It extracted each word as a regex match and built a five-word string at every position, which the Bloom filter then nearly always turned away.
Fix: Texts are split at their separators, and the filter is probed with the words themselves, so a string is built only for a shingle that passes.
Effect: at 0.6 GB of input CPU 467 -> 285 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 2972 -> 1378 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 63 -> 37 s, peak JVM execution memory of a task 292 -> 292 MB; with hot keys, at 0.6 GB of input CPU 321 -> 239 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from planremit.llm.frames import ascii_lower, row_key, store, whole_text, without_rows
 from planremit.operators.skew import lookup_join, salted_join
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java matches a list of characters faster than ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
 SHINGLE_WORDS = 5
@@ -26,7 +27,8 @@ FILTER_SLOTS = 1 << 20
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0).alias("words")
+    pieces = F.split(ascii_lower(whole_text()), f"[{SEPARATORS}]+")
+    return F.array_remove(pieces, "").alias("words")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -53,9 +55,9 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _filter_probe() -> dict[str, Column]:
-    """The `slot` of the Bloom filter that a `shingle` hashes to, and its `mask` of four bits."""
-    hashed = F.xxhash64("shingle")
+def _filter_probe(words: Column) -> dict[str, Column]:
+    """The Bloom filter's `slot` that a shingle's `words` hash to, and a `mask` of four bits."""
+    hashed = F.xxhash64(words)
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
@@ -66,15 +68,17 @@ def _scan(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """One pass over the texts: the shingles that may be the benchmark's, and a `head` per row.
 
     The filter has at most FILTER_SLOTS rows whatever the benchmark, so no text is ever shuffled.
+    It is probed with the words themselves, and only those that pass are joined into a string.
     """
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
     bloom = (
         windows.select(F.explode("shingles").alias("shingle"))
-        .withColumns(_filter_probe())
+        .withColumns(_filter_probe(F.split("shingle", " ")))
         .groupBy("slot")
         .agg(F.bit_or("mask").alias("bits"))
     )
     position, width = F.col("position"), F.col("width")
+    shingle_words = F.slice("words", position + 1, width)
     in_filter = F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")
     passes = in_filter & (position + width <= F.col("n_words"))
     head = (F.coalesce(position, F.lit(0)) == 0) & (width == widths[0])
@@ -83,8 +87,7 @@ def _scan(documents: DataFrame, windows: DataFrame) -> DataFrame:
         .select("*", F.explode(F.lit(widths)).alias("width"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("shingle", F.concat_ws(" ", F.slice("words", position + 1, width)))
-        .withColumns(_filter_probe())
+        .withColumns(_filter_probe(shingle_words))
         .join(F.broadcast(bloom), "slot", "left")
         .where(passes | head)
         .select(
@@ -92,7 +95,7 @@ def _scan(documents: DataFrame, windows: DataFrame) -> DataFrame:
             "n_words",
             width,
             position,
-            F.when(passes, F.col("shingle")).alias("shingle"),
+            F.when(passes, F.concat_ws(" ", shingle_words)).alias("shingle"),
             head.alias("head"),
         )
     )

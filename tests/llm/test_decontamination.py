@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from planremit.llm import decontamination
+from planremit.llm import decontamination, frames
 from planremit.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ascii_lower, frame, in_order, joined, odd_rows, prose
 
@@ -89,3 +89,20 @@ def test_clean_rows_stay_whole_even_with_a_full_filter_and_salted_joins(spark, m
 def test_empty_tables(spark, rows, items):
     found = find_contamination(frame(spark, rows), benchmark(spark, items))
     assert in_order(with_word_numbers(found)) == in_order(brute_force(rows, items))
+
+
+def test_every_character_parts_or_joins_words_at_either_end_too(spark):
+    marks = [*map(chr, range(256)), "\u2003", "\u212a", "😀"]
+    rows = [(n, f"{mark}Ab{mark}cd{mark}{mark}ef{mark}") for n, mark in enumerate(marks)]
+    rows += odd_rows(long_words=10)
+    items = [(1, " ab, cd ef."), (2, "kabkcdkkefk")]
+    found = find_contamination(frame(spark, rows), benchmark(spark, items))
+    assert in_order(with_word_numbers(found)) == in_order(brute_force(rows, items))
+
+
+def test_scan_splits_texts_and_builds_strings_only_after_the_filter(spark, capsys):
+    windows = frames.store(decontamination._item_windows(benchmark(spark, ITEMS), 13), "windows")
+    decontamination._scan(frames.store(frame(spark, ROWS[:3]), "texts"), windows).explain()
+    after_filter, _, before_filter = capsys.readouterr().out.partition("BroadcastHashJoin")
+    assert "concat_ws" in after_filter and "posexplode" in before_filter
+    assert not re.search("concat_ws|regexp_extract_all", before_filter)
