weekly_report_rerun: read checks and deductions once for all runs of a year

Symptom: Each run scanned the pay history and the deductions twice, so three runs read them six times.
Evidence: On 0.11 GB the job read 110,746,489 rows, in six stages of 18,350,090 rows each, most of which no run uses.
Fix: Consecutive runs of a year share one filtered reading, kept on the executors' disks and released afterwards. Every run is still computed and written in order, and a single run reads as before.
Effect: at 1 GB of input CPU 942 -> 744 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3074 -> 2488 s, shuffle 8.06 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 31.60 -> 19.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 853 -> 608 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.02 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import groupby
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planremit.folders import job_folder
-from planremit.functions.dates import posted_before, wall_clock, year_of
+from planremit.functions.dates import dated, posted_before, wall_clock, year_of
 from planremit.functions.employee import in_reported_company
-from planremit.functions.measures import TOTAL_TYPE, as_total
+from planremit.functions.measures import TOTAL_TYPE, as_total, is_plan_deduction
 from planremit.operators.matching import PERIOD_FIGURES, report_postings, reported_pay_dates
 from planremit.operators.run_calendar import join_covered, with_windows
 from planremit.operators.skew import join_records
 from planremit.plans.reports.weekly import credit_salaried, figures_of_postings, weekly_figures
 from planremit.settings import PLAN, Plan
 from planremit.sinks.parquet import WeeklyStore
-from planremit.sources.payroll import Payroll
+from planremit.sources.payroll import Payroll, Sources
 from planremit.sources.schemas import EMPLOYEE, Table
 from planremit.window import ReportWindow
 
@@ -57,6 +60,37 @@ def figures_of_run(
     return weekly_figures(master, history, deductions, ReportWindow.for_run(run.run_date), plan)
 
 
+@contextmanager
+def shared_by_runs(sources: Sources, runs: Sequence[Run], plan: Plan = PLAN) -> Iterator[Sources]:
+    """Sources that give `runs` the same figures from one reading of checks and deductions.
+
+    What the runs use is kept on the executors' disks until the block ends, in the partitions of
+    the scan, so no task gets more rows. A single run has nothing to share.
+    """
+    if len(runs) == 1:
+        yield sources
+        return
+    in_a_year = in_a_week = F.lit(False)
+    for run in runs:
+        window = ReportWindow.for_run(run.run_date)
+        seen = F.lit(True) if run.cutoff is None else posted_before(wall_clock(run.cutoff))
+        in_a_year |= dated(window.year_to_date) & seen
+        in_a_week |= dated(window.week) & seen
+    master, history, deductions = sources
+    checks = history.where(in_reported_company(plan) & in_a_year)
+    withheld = deductions.where(is_plan_deduction(plan) & in_a_year)
+    # Outside the reported weeks a deduction is only counted.
+    withheld = withheld.withColumn("amount", F.when(in_a_week, F.col("amount")))
+    try:
+        for rows in (checks, withheld):
+            # Filled now, or the first run's passes over year and week would both set about it.
+            rows.persist(StorageLevel.DISK_ONLY).count()
+        yield master, checks, withheld
+    finally:
+        for rows in (checks, withheld):
+            rows.unpersist()
+
+
 def figures_of_all_runs(
     master: DataFrame, history: DataFrame, deductions: DataFrame, runs: DataFrame, plan: Plan = PLAN
 ) -> DataFrame:
@@ -135,10 +169,14 @@ def weekly_report_rerun(
 ) -> DataFrame:
     """Redo runs in order, each replacing its own stored week and no other; return the store."""
     store = report_store(spark, output_dir)
-    for run in runs:
-        window = ReportWindow.for_run(run.run_date)
+    for _, of_one_year in groupby(runs, key=lambda run: run.run_date.year):
+        together = list(of_one_year)
+        window = ReportWindow.for_run(max(run.run_date for run in together))
         sources = Payroll(spark, data_dir).report_sources(window.year_to_date)
-        store.replace_week(window.end, figures_of_run(*sources, run, plan))
+        with shared_by_runs(sources, together, plan) as shared:
+            for run in together:
+                period_end = ReportWindow.for_run(run.run_date).end
+                store.replace_week(period_end, figures_of_run(*shared, run, plan))
     return store.read()
 
 

@@ -11,6 +11,7 @@ from planremit.plans.reports import reruns
 from planremit.plans.reports.corrected import weekly_report_all_employers
 from planremit.plans.reports.layout import read_report
 from planremit.plans.reports.reruns import Run, weekly_report_backfill, weekly_report_rerun
+from planremit.sinks.parquet import WeeklyStore
 from tests.support import check, deduction, files_under, record, rows_of, write_tables
 
 FIRST = Run(date(2021, 8, 9), datetime(2021, 8, 9, 6))
@@ -57,6 +58,48 @@ def test_rerun_without_rows_empties_its_week(spark, data_dir, empty_dir, output_
     assert money(store) == [(20210814, 20)]
 
 
+def test_runs_share_one_reading_on_disk_and_release_it(spark, data_dir, monkeypatch, capsys):
+    spark.catalog.clearCache()
+    replace_week, plans = WeeklyStore.replace_week, []
+
+    def explained(store, period_end, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        replace_week(store, period_end, rows)
+
+    monkeypatch.setattr(WeeklyStore, "replace_week", explained)
+    assert money(weekly_report_rerun(spark, data_dir)) == [(20210807, 15), (20210814, 20)]
+    # Each run takes checks and deductions for its year and for its week.
+    assert [plan.count("StorageLevel(disk, 1 replicas)") for plan in plans] == [4, 4, 4]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_runs_together_write_what_each_writes_alone(spark, tmp_path, monkeypatch):
+    days = [20201211, 20210100, 20210230, 20210806, 20210813, None]
+    keys = [(1, 1), (1, 1), (30, 1), (2, 1), (None, 1), (1, None)]
+    rows = [
+        (*key, day, posted_at)
+        for key in keys
+        for day in days
+        for posted_at in (None, FIRST.cutoff, SECOND.cutoff)
+    ]
+    data_dir = write_tables(
+        tmp_path / "payroll",
+        master=[record(1), record(1), record(2, 30, 1)],
+        history=[check(*key, reg, posted_at=at) for *key, at in rows for reg in (8, None)],
+        deductions=[deduction(*key, 401, amount, at) for *key, at in rows for amount in (3, None)],
+    )
+    written = []
+    monkeypatch.setattr(
+        WeeklyStore, "replace_week", lambda _, week, rows: written.append((week, rows_of(rows)))
+    )
+    runs = [SECOND, FIRST, Run(FIRST.run_date), Run(date(2020, 12, 14))]
+    weekly_report_rerun(spark, data_dir, runs=runs)
+    for run in runs:
+        weekly_report_rerun(spark, data_dir, runs=[run])
+    assert all(figures for _, figures in written) and written[:4] == written[4:]
+
+
 def test_backfill_after_a_partial_run_stores_each_week_once(spark, data_dir, output_dir):
     weekly_report_rerun(spark, data_dir, runs=[FIRST], output_dir=output_dir)
     for _ in range(2):
